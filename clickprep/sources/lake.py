@@ -145,6 +145,19 @@ def reprocess_days(events: DataFrame, root: str) -> None:
     _write_days(dated, root, "overwrite", dynamic=True)
 
 
+def reprocess_report(events: DataFrame, root: str) -> DataFrame:
+    """Overwrites the days present in ``events``, then reports every lake day:
+    ``(year, month, day, rows, source)`` with ``source`` = ``new`` for replaced days."""
+    spark = events.sparkSession
+    dated = add_date_parts(events) if "year" not in events.columns else events
+    reprocess_days(dated, root)
+    touched = dated.select(*DAY).distinct().withColumn("_new", F.lit(True))
+    lake = spark.read.parquet(root).select(*[F.col(c).cast("int").alias(c) for c in DAY])
+    days = lake.groupBy(*DAY).agg(F.count("*").alias("rows"))
+    return (days.join(touched, DAY, "left")
+            .select(*DAY, "rows", F.when(F.col("_new"), "new").otherwise("kept").alias("source")))
+
+
 def write_event_partitions(events: DataFrame, root: str, reprocess: bool = False) -> DataFrame | None:
     """Skip-existing append by default; with ``reprocess`` days present are overwritten."""
     if reprocess:
