@@ -222,3 +222,43 @@ def clean_users(users: DataFrame, lo: int = 0, hi: int = 100) -> DataFrame:
 
 def clean_users_funnel(users: DataFrame, lo: int = 0, hi: int = 100) -> DataFrame:
     return rule_funnel(users, user_rules(lo, hi))
+
+
+# Reference SQL (DuckDB, tables as views) for the validation funnel over ``event_lake``
+# at the standard run date: the first failed rule per row, then surplus repeats.
+CLEAN_EVENTS_DROP_COUNTS_SQL = """
+WITH e AS (
+  SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
+         CASE
+           WHEN event_type IS NULL OR event_type NOT IN
+                ('page_view','click','purchase','add_to_cart','search','login','logout','signup') THEN 'type'
+           WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'price'
+           WHEN event_time > TIMESTAMPTZ '2024-09-16 00:00:00+00' THEN 'time'
+           WHEN user_session IS NULL OR user_session = '' THEN 'session'
+         END AS reason
+  FROM event_lake
+),
+g AS (
+  SELECT reason, count(*) AS n FROM e
+  GROUP BY reason, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+),
+r AS (
+  SELECT coalesce(reason, 'kept') AS reason, sum(CASE WHEN reason IS NULL THEN 1 ELSE n END) AS rows FROM g GROUP BY 1
+  UNION ALL
+  SELECT 'duplicate', sum(n - 1) FROM g WHERE reason IS NULL
+)
+SELECT k.reason, CAST(coalesce(sum(r.rows), 0) AS BIGINT) AS rows
+FROM (VALUES ('type'), ('price'), ('time'), ('session'), ('duplicate'), ('kept')) k(reason)
+LEFT JOIN r USING (reason) GROUP BY k.reason
+"""
+
+# Reference SQL for the user funnel over the newest snapshot.
+CLEAN_USERS_DROP_COUNTS_SQL = """
+WITH u AS (SELECT * FROM user_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM user_snapshots)),
+r AS (
+  SELECT CASE WHEN id IS NULL THEN 'id' WHEN age IS NULL OR age < 0 OR age > 100 THEN 'age' ELSE 'kept' END AS reason
+  FROM u
+)
+SELECT k.reason, CAST(count(r.reason) AS BIGINT) AS rows
+FROM (VALUES ('id'), ('age'), ('kept')) k(reason) LEFT JOIN r USING (reason) GROUP BY k.reason
+"""

@@ -117,3 +117,35 @@ def snapshot_user_changes(users: DataFrame, column: str = "snapshot_date") -> Da
               .when((F.col("n_new") != F.col("n_old")) | (F.col("s_new") != F.col("s_old"))
                     | (F.col("t_new") != F.col("t_old")), "changed"))
     return digests.select("id", change.alias("change")).filter(F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB) for the product dimension derived from all lake events:
+# per attribute, the present value on the latest row, the greatest value on ties.
+BUILD_PRODUCTS_SQL = """
+WITH e AS (SELECT product_id, event_time, category_code, brand,
+                  CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+           FROM event_lake WHERE product_id IS NOT NULL)
+SELECT product_id,
+       arg_max(category_code, (event_time, category_code)) FILTER (WHERE category_code IS NOT NULL) AS category_code,
+       arg_max(brand, (event_time, brand)) FILTER (WHERE brand IS NOT NULL) AS brand,
+       arg_max(price, (event_time, price)) FILTER (WHERE price IS NOT NULL) AS price
+FROM e GROUP BY product_id
+"""
+
+# Reference SQL for distinct valid user ids of the delivered lines.
+DISTINCT_USER_IDS_SQL = """
+SELECT DISTINCT CAST(trim(user_id) AS BIGINT) AS user_id
+FROM raw_events
+WHERE regexp_full_match(trim(user_id), '-?[0-9]+') AND try_cast(trim(user_id) AS BIGINT) IS NOT NULL
+  AND user_id NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+                      '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+"""
+
+# Reference SQL for ids on several rows of the newest snapshot.
+DUPLICATE_USER_IDS_SQL = """
+WITH u AS (SELECT * EXCLUDE (snapshot_date) FROM user_snapshots
+           WHERE snapshot_date = (SELECT max(snapshot_date) FROM user_snapshots) AND id IS NOT NULL),
+r AS (SELECT id, count(*) AS rows FROM u GROUP BY id HAVING count(*) >= 2),
+p AS (SELECT id, count(*) AS profiles FROM (SELECT DISTINCT * FROM u) GROUP BY id)
+SELECT id, CAST(rows AS BIGINT) AS rows, CAST(profiles AS BIGINT) AS profiles FROM r JOIN p USING (id)
+"""

@@ -285,3 +285,96 @@ def raw_numeric_type_check(raw: DataFrame) -> DataFrame:
     )
     return wide.select(F.inline(rows))
 
+
+
+# Reference SQL (DuckDB) for missing values per lake column (NaN price counts).
+PROFILE_MISSING_EVENTS_SQL = """
+SELECT * FROM (
+  SELECT CAST(count(*) FILTER (WHERE event_time IS NULL) AS BIGINT) AS event_time,
+         CAST(count(*) FILTER (WHERE event_type IS NULL) AS BIGINT) AS event_type,
+         CAST(count(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS product_id,
+         CAST(count(*) FILTER (WHERE category_id IS NULL) AS BIGINT) AS category_id,
+         CAST(count(*) FILTER (WHERE category_code IS NULL) AS BIGINT) AS category_code,
+         CAST(count(*) FILTER (WHERE brand IS NULL) AS BIGINT) AS brand,
+         CAST(count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS BIGINT) AS price,
+         CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT) AS user_id,
+         CAST(count(*) FILTER (WHERE user_session IS NULL) AS BIGINT) AS user_session,
+         CAST(count(*) FILTER (WHERE year IS NULL) AS BIGINT) AS year,
+         CAST(count(*) FILTER (WHERE month IS NULL) AS BIGINT) AS month,
+         CAST(count(*) FILTER (WHERE day IS NULL) AS BIGINT) AS day
+  FROM event_lake
+) UNPIVOT (missing FOR "column" IN (COLUMNS(*)))
+"""
+
+# Reference SQL for surplus copies in the three tables.
+PROFILE_DUPLICATES_SQL = """
+SELECT 'events_full_duplicates' AS metric,
+       CAST((SELECT count(*) FROM event_lake) - (SELECT count(*) FROM (SELECT DISTINCT * FROM event_lake)) AS BIGINT) AS value
+UNION ALL
+SELECT 'users_duplicate_ids',
+       CAST(count(*) - count(DISTINCT coalesce(CAST(id AS VARCHAR), '<null>')) AS BIGINT)
+FROM user_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM user_snapshots)
+UNION ALL
+SELECT 'products_duplicate_ids', CAST(count(*) - count(DISTINCT product_id) AS BIGINT) FROM product_catalog
+"""
+
+# Reference SQL for event types outside the allowed set.
+INVALID_EVENT_TYPES_SQL = """
+SELECT event_type, CAST(count(*) AS BIGINT) AS rows FROM event_lake
+WHERE event_type IS NULL OR event_type NOT IN
+      ('page_view','click','purchase','add_to_cart','search','login','logout','signup')
+GROUP BY event_type
+"""
+
+# Reference SQL for the four range checks at the standard run date.
+PROFILE_RANGES_SQL = """
+SELECT 'events' AS "table", 'invalid_price_count' AS metric,
+       CAST(count(*) FILTER (WHERE price <= 0 AND NOT isnan(price)) AS BIGINT) AS value FROM event_lake
+UNION ALL SELECT 'events', 'future_event_count',
+       CAST(count(*) FILTER (WHERE event_time > TIMESTAMPTZ '2024-09-16 00:00:00+00') AS BIGINT) FROM event_lake
+UNION ALL SELECT 'events', 'empty_session_count',
+       CAST(count(*) FILTER (WHERE user_session IS NULL OR user_session = '') AS BIGINT) FROM event_lake
+UNION ALL SELECT 'users', 'invalid_age_count', CAST(count(*) FILTER (WHERE age < 0 OR age > 100) AS BIGINT)
+FROM user_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM user_snapshots)
+"""
+
+# Reference SQL for per-day quality counts.
+DAILY_QUALITY_COUNTS_SQL = """
+WITH g AS (SELECT year, month, day, event_type, price, event_time, user_session, count(*) AS n
+           FROM event_lake GROUP BY ALL)
+SELECT year, month, day,
+  CAST(sum(n) AS BIGINT) AS rows,
+  CAST(coalesce(sum(n) FILTER (WHERE event_type IS NULL OR event_type NOT IN
+       ('page_view','click','purchase','add_to_cart','search','login','logout','signup')), 0) AS BIGINT) AS invalid_type,
+  CAST(coalesce(sum(n) FILTER (WHERE price IS NULL OR isnan(price) OR price <= 0), 0) AS BIGINT) AS bad_price,
+  CAST(coalesce(sum(n) FILTER (WHERE event_time > TIMESTAMPTZ '2024-09-16 00:00:00+00'), 0) AS BIGINT) AS future,
+  CAST(coalesce(sum(n) FILTER (WHERE user_session IS NULL OR user_session = ''), 0) AS BIGINT) AS empty_session,
+  CAST((SELECT count(*) FROM event_lake x WHERE x.year = g.year AND x.month = g.month AND x.day = g.day)
+       - (SELECT count(*) FROM (SELECT DISTINCT * FROM event_lake x
+                                WHERE x.year = g.year AND x.month = g.month AND x.day = g.day)) AS BIGINT) AS duplicates
+FROM g GROUP BY year, month, day
+"""
+
+# Reference SQL for per-day volumes.
+LAKE_DAY_COUNTS_SQL = """
+SELECT year, month, day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(DISTINCT user_session) AS BIGINT) AS sessions
+FROM event_lake GROUP BY year, month, day
+"""
+
+# Reference SQL for the raw numeric-type check.
+RAW_NUMERIC_TYPE_CHECK_SQL = """
+WITH m AS (
+  SELECT
+    price IS NOT NULL AND price NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+        '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') AS p_present,
+    regexp_full_match(trim(price), '-?[0-9]+(\\.[0-9]+)?') AS p_ok,
+    user_id IS NOT NULL AND user_id NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+        '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') AS u_present,
+    regexp_full_match(trim(user_id), '-?[0-9]+') AND try_cast(trim(user_id) AS BIGINT) IS NOT NULL AS u_ok
+  FROM raw_events
+),
+c AS (SELECT count(*) FILTER (WHERE p_present AND NOT p_ok) AS p, count(*) FILTER (WHERE u_present AND NOT u_ok) AS u FROM m)
+SELECT 'price_not_numeric' AS metric, CAST(p > 0 AS INTEGER) AS flag, CAST(p AS BIGINT) AS bad_rows FROM c
+UNION ALL SELECT 'user_id_not_integer', CAST(u > 0 AS INTEGER), CAST(u AS BIGINT) FROM c
+"""
