@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickprep.functions.parsing import (
-    null_if_missing, parse_decimal, parse_event_time, parse_long,
+    event_time_fixed, null_if_missing, parse_decimal, parse_long, timestamp_from_fixed,
 )
 from clickprep.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
@@ -41,13 +41,14 @@ def parse_raw_events(raw: DataFrame) -> DataFrame:
     ``event_time`` an ISO date and clock with an optional zone; anything else is null.
     Extra columns (``source_file``, ``arrived_at``) pass through.
     """
+    extra = [c for c in raw.columns if c not in EVENT_COLUMNS]
+    staged = raw.select(*EVENT_COLUMNS, *extra, event_time_fixed("event_time").alias("_time_fixed"))
     typed = {
-        "event_time": parse_event_time("event_time"),
+        "event_time": timestamp_from_fixed("_time_fixed"),
         "price": parse_decimal("price"),
         "user_id": parse_long("user_id"),
     }
     for c in _TEXT_COLUMNS:
         typed[c] = null_if_missing(c)
     cols = [typed[c].alias(c) for c in EVENT_COLUMNS]
-    extra = [c for c in raw.columns if c not in EVENT_COLUMNS]
-    return raw.select(*cols, *extra)
+    return staged.select(*cols, *extra)
