@@ -14,9 +14,15 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All times in this package are UTC instants; pin the session zone accordingly."""
+    """All times in this package are UTC instants kept to the microsecond.
+
+    Pins the session zone to UTC and has Parquet store timestamps as microsecond
+    integers (the default INT96 is a legacy nanosecond layout).
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickprep.functions.parsing import as_date
 from clickprep.schemas import DATE_PART_COLUMNS
-from clickprep.session import path_exists
+from clickprep.session import ensure_utc, path_exists
 
 DAY = DATE_PART_COLUMNS
 
@@ -78,6 +78,7 @@ def _path_parts(df: DataFrame) -> DataFrame:
 
 
 def _write_days(df: DataFrame, root: str, mode: str, dynamic: bool = False) -> None:
+    ensure_utc(df.sparkSession)
     w = (_path_parts(df).hint("rebalance", *DAY).write.mode(mode)
          .option("maxRecordsPerFile", 5_000_000))
     if dynamic:
@@ -179,6 +180,7 @@ def write_user_snapshot(users: DataFrame, root: str, as_of) -> bool:
     path = snapshot_path(root, as_of)
     if path_exists(spark, path):
         return False
+    ensure_utc(spark)
     users.drop("snapshot_date").write.mode("errorifexists").parquet(path)
     return True
 
