@@ -61,39 +61,23 @@ def parse_long(c: str | Column) -> Column:
     return F.when(t.rlike(_INTEGER_RE), t.try_cast("bigint"))
 
 
-def event_time_fixed(c: str | Column) -> Column:
-    """Event time text rewritten to fixed positions, or null when its shape is wrong.
-
-    ``YYYY-MM-DDTHH:MM:SS.<fraction padded with zeros>|<zone as given>``: one match
-    checks the shape and one rewrite moves the parts.
-    """
-    t = F.trim(null_if_missing(c))
-    return F.when(t.rlike(_TIME_RE), F.regexp_replace(t, _TIME_RE, "$1T$2.$4000000|$5"))
-
-
-def timestamp_from_fixed(fixed: str | Column) -> Column:
-    """The UTC instant of a text made by ``event_time_fixed``.
-
-    Fixed-offset slicing and Spark's ISO cast, which rejects dates and clocks that do
-    not exist. Reference ``fixed`` as a column computed in an earlier projection: it
-    is used several times here.
-    """
-    fixed = _col(fixed)
-    frac = F.substring(F.substring_index(fixed, "|", 1), 21, 6)
-    zone = F.substring_index(fixed, "|", -1)
-    offset = F.when((zone == "") | (zone == "Z") | (zone == " UTC"), F.lit("+00:00")).otherwise(zone)
-    return F.concat(F.substring(fixed, 1, 20), frac, offset).try_cast("timestamp")
-
-
 def parse_event_time(c: str | Column) -> Column:
     """Event time text to a UTC timestamp.
 
     Accepts ``YYYY-MM-DD[ T]HH:MM:SS[.f{1,6}][Z| UTC|+HH:MM|-HH:MM]``; a missing zone
     means UTC and offsets are converted. The date and the clock must exist, anything
-    else (a time alone, day-first dates, epoch numbers, words) gives null. Over many
-    rows prefer ``event_time_fixed`` and ``timestamp_from_fixed`` in two projections.
+    else (a time alone, day-first dates, epoch numbers, words) gives null.
+
+    The text is rewritten to ``YYYY-MM-DDTHH:MM:SS.ffffff+HH:MM`` by a chain of three
+    replacements, each reading the previous result once, and then read by Spark's ISO
+    cast, which rejects dates and clocks that do not exist. A linear chain keeps the
+    cost per row fixed even when the optimizer copies the expression into a filter.
     """
-    return timestamp_from_fixed(event_time_fixed(c))
+    t = F.trim(null_if_missing(c))
+    spread = F.regexp_replace(t, _TIME_RE, "$1T$2.$4000000|$5")
+    utc = F.regexp_replace(spread, r"^(.{26})[0-9]*\|(Z| UTC)?$", "$1+00:00")
+    canonical = F.regexp_replace(utc, r"^(.{26})[0-9]*\|", "$1")
+    return F.when(t.rlike(_TIME_RE), canonical.try_cast("timestamp"))
 
 
 def strip_unicode(c: str | Column) -> Column:
