@@ -378,3 +378,29 @@ c AS (SELECT count(*) FILTER (WHERE p_present AND NOT p_ok) AS p, count(*) FILTE
 SELECT 'price_not_numeric' AS metric, CAST(p > 0 AS INTEGER) AS flag, CAST(p AS BIGINT) AS bad_rows FROM c
 UNION ALL SELECT 'user_id_not_integer', CAST(u > 0 AS INTEGER), CAST(u AS BIGINT) FROM c
 """
+
+# Reference SQL for the report headline: rows read, kept and dropped, at the standard run date.
+QUALITY_SUMMARY_SQL = """
+WITH ev AS (
+  SELECT (SELECT count(*) FROM event_lake) AS original,
+         (SELECT count(*) FROM (SELECT DISTINCT event_time, event_type, product_id, category_id, category_code,
+                                       brand, price, user_id, user_session FROM event_lake
+                                WHERE event_type IN ('page_view','click','purchase','add_to_cart','search','login','logout','signup')
+                                  AND price > 0 AND NOT isnan(price)
+                                  AND event_time <= TIMESTAMPTZ '2024-09-16 00:00:00+00'
+                                  AND user_session <> '')) AS cleaned
+),
+u AS (
+  SELECT count(*) AS original, count(*) FILTER (WHERE id IS NOT NULL AND age BETWEEN 0 AND 100) AS cleaned
+  FROM user_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM user_snapshots)
+),
+t AS (
+  SELECT 'events' AS "table", original, cleaned FROM ev
+  UNION ALL SELECT 'users', original, cleaned FROM u
+  UNION ALL SELECT 'total', (SELECT original FROM ev) + (SELECT original FROM u), (SELECT cleaned FROM ev) + (SELECT cleaned FROM u)
+)
+SELECT "table", CAST(original AS BIGINT) AS original, CAST(cleaned AS BIGINT) AS cleaned,
+       CAST(original - cleaned AS BIGINT) AS dropped,
+       CASE WHEN original = 0 THEN 0.0 ELSE 100.0 * (original - cleaned) / original END AS drop_pct
+FROM t
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("daily_quality_counts", jobs.daily_quality_counts, quality.DAILY_QUALITY_COUNTS_SQL),
     ("lake_day_counts", jobs.lake_day_counts, quality.LAKE_DAY_COUNTS_SQL),
     ("raw_numeric_type_check", jobs.raw_numeric_type_check, quality.RAW_NUMERIC_TYPE_CHECK_SQL),
+    ("quality_summary", jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
 ]
 
 
