@@ -62,10 +62,13 @@ def event_groups(events: DataFrame) -> DataFrame:
 
 
 def event_quality(events: DataFrame, as_of, allowed: Sequence[str] = ALLOWED_EVENT_TYPES,
-                  table: str = "events") -> DataFrame:
-    """Event metrics of the quality results, from one grouping of the events."""
+                  table: str = "events", groups: DataFrame | None = None) -> DataFrame:
+    """Event metrics of the quality results, from one grouping of the events.
+
+    ``groups`` may pass a grouping already made by ``event_groups`` of ``events``.
+    """
     events = drop_partition_columns(events)
-    g = event_groups(events)
+    g = event_groups(events) if groups is None else groups
     n = F.col(_N)
     keep = F.lit(True)
     for _, k in validation_event_rules(as_of, allowed):
@@ -150,16 +153,18 @@ def product_quality(products: DataFrame, table: str = "products") -> DataFrame:
 
 
 def quality_results(events: DataFrame, users: DataFrame, as_of, products: DataFrame | None = None,
-                    allowed: Sequence[str] = ALLOWED_EVENT_TYPES) -> DataFrame:
+                    allowed: Sequence[str] = ALLOWED_EVENT_TYPES, groups: DataFrame | None = None) -> DataFrame:
     """All quality results as ``(section, table, metric, value)``.
 
     Products default to ``build_products`` over the uncleaned events, derived from the
-    same grouping of the events that the event profile uses.
+    same grouping of the events that the event profile uses (``groups``, made here
+    when not given).
     """
     events = drop_partition_columns(events)
+    g = event_groups(events) if groups is None else groups
     if products is None:
-        products = build_products(event_groups(events))
-    return (event_quality(events, as_of, allowed)
+        products = build_products(g)
+    return (event_quality(events, as_of, allowed, groups=g)
             .unionByName(user_quality(users))
             .unionByName(product_quality(products)))
 

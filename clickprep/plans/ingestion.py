@@ -1,21 +1,22 @@
 """Batch ingestion of delivered event files and of the user dimension.
 
 Cleaning order is price, then time, then exact repeats. The funnel is recorded with
-the cleaned table: per-rule counts come from a narrow aggregate over the scan, and
-the kept count from the written table, so recording it adds no second shuffle.
+the cleaned table: per-rule counts are observed (``DataFrame.observe``) during the
+write itself, and the kept count comes from the written table, so recording it adds
+neither a second scan nor a second shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickprep.functions.parsing import parse_decimal, parse_event_time, utc_instant
 from clickprep.functions.profiles import synthesize_user_profiles
 from clickprep.operators.cleaning import (
-    apply_rules, drop_funnel, first_failed_rule, ingestion_rules, long_counts,
+    apply_rules, drop_funnel, first_failed_rule, ingestion_rules,
 )
 from clickprep.operators.dimensions import distinct_user_ids
 from clickprep.schemas import EVENT_COLUMNS, USER_SCHEMA
@@ -62,20 +63,27 @@ def ingest_events(raw: DataFrame, output: str, as_of, funnel_output: str | None
                   quarantine_output: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleans delivered lines and replaces the table at ``output``.
 
-    Returns the written events (read back) and the funnel, which is also written as
-    JSON to ``funnel_output`` when given. Rejected lines go to ``quarantine_output``.
+    The per-rule counts are observed while the cleaned table is written (one scan of
+    the input); ``kept`` is the written row count and ``duplicate`` the rest of the
+    lines that passed both rules. Returns the written events (read back) and the
+    funnel, which is also written as JSON to ``funnel_output`` when given. Rejected
+    lines go to ``quarantine_output`` verbatim.
     """
     spark = raw.sparkSession
-    parsed = parse_raw_events(raw)
-    clean_ingested(parsed, as_of).write.mode("overwrite").parquet(output)
-    written = spark.read.parquet(output)
     reason = first_failed_rule(ingestion_rules(as_of))
-    rules = parsed.agg(F.count_if(reason == "price").alias("price"),
-                       F.count_if(reason == "time").alias("time"),
-                       F.count_if(reason.isNull()).alias("passed"))
-    kept = written.select(F.count("*")).scalar()
-    wide = rules.withColumn("kept", kept).withColumn("duplicate", F.col("passed") - F.col("kept"))
-    funnel = long_counts(wide, ["price", "time", "duplicate", "kept"], "reason", "rows")
+    observed = Observation("ingest_funnel")
+    parsed = parse_raw_events(raw).select(*EVENT_COLUMNS).observe(
+        observed,
+        F.count_if(reason == "price").alias("price"),
+        F.count_if(reason == "time").alias("time"),
+        F.count_if(reason.isNull()).alias("passed"))
+    apply_rules(parsed, ingestion_rules(as_of)).dropDuplicates().write.mode("overwrite").parquet(output)
+    counts = observed.get
+    written = spark.read.parquet(output)
+    kept = written.count()
+    rows = [("price", counts["price"]), ("time", counts["time"]),
+            ("duplicate", counts["passed"] - kept), ("kept", kept)]
+    funnel = spark.createDataFrame(rows, "reason string, rows bigint")
     if funnel_output:
         funnel.coalesce(1).write.mode("overwrite").json(funnel_output)
         funnel = spark.read.schema("reason string, rows bigint").json(funnel_output)

@@ -6,14 +6,16 @@ wrote read back from storage, which also cuts the lineage for whatever runs next
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickprep.operators.cleaning import clean_events, clean_users, drop_partition_columns
+from clickprep.operators.cleaning import apply_rules, clean_users, drop_partition_columns, validation_event_rules
 from clickprep.operators.dimensions import build_products
 from clickprep.operators.features import prepare_features
 from clickprep.operators.quality import event_groups, quality_results
-from clickprep.sources.files import load_quality_results, save_quality_results, write_csv
+from clickprep.schemas import PRODUCT_SCHEMA
+from clickprep.sources.files import load_quality_results, read_csv, save_quality_results, write_csv
 from clickprep.sources.lake import (
     DAY, add_date_parts, append_new_days, day_list, days_written_since, snapshot_path, write_user_snapshot,
 )
@@ -48,15 +50,25 @@ def run_validation(events: DataFrame, users: DataFrame, as_of, output: str) -> D
     still set a product's attributes. Validated tables go to ``output/events``,
     ``output/users`` and ``output/products`` as CSV (nested user fields as JSON
     text); the results go to ``output/quality_results`` as JSON.
+
+    The events are grouped by all their columns once and kept (memory, then disk)
+    for the job: the products, every event metric and the cleaned events all derive
+    from those distinct rows, so the event table is read and shuffled once.
     """
+    spark = events.sparkSession
     events = drop_partition_columns(events)
-    products = build_products(event_groups(events))
-    results = quality_results(events, users, as_of, products=products)
-    save_quality_results(results, f"{output}/quality_results")
-    write_csv(clean_events(events, as_of), f"{output}/events")
+    groups = event_groups(events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_csv(build_products(groups), f"{output}/products")
+        products = read_csv(spark, f"{output}/products", PRODUCT_SCHEMA)
+        results = quality_results(events, users, as_of, products=products, groups=groups)
+        save_quality_results(results, f"{output}/quality_results")
+        clean = apply_rules(groups, validation_event_rules(as_of)).select(*events.columns)
+        write_csv(clean, f"{output}/events")
+    finally:
+        groups.unpersist()
     write_csv(clean_users(users), f"{output}/users")
-    write_csv(products, f"{output}/products")
-    return load_quality_results(events.sparkSession, f"{output}/quality_results")
+    return load_quality_results(spark, f"{output}/quality_results")
 
 
 def write_features(events: DataFrame, products: DataFrame, output: str, fmt: str = "parquet") -> DataFrame:
