@@ -13,9 +13,10 @@ itself, which makes the output identical for any batching and across restarts:
 * the carried state is three timestamps per batch (last arrival time, greatest
   event time at it, greatest event time before it), stored per batch id;
 * within a batch, each arrival time's bound is a running maximum over the batch's
-  arrival times (one row per delivered file group, bounded by the trigger size);
-* repeats are removed against rows kept by earlier batches, reading only the days
-  the bound still admits, so that lookup stays within the lateness window.
+  arrival times (one value per delivered file group, bounded by the trigger size);
+* repeats are removed against the kept rows still inside the lateness window, which
+  each batch carries forward as a small table; a row older than that bound would be
+  late anyway, so older output is never read again.
 
 Every write is keyed by the batch id (overwrite of that batch's folders), so a batch
 replayed after a failure replaces its own output instead of duplicating it.
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,14 +49,20 @@ def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet", files_
 
 
 class EventBatchWriter:
-    """``foreachBatch`` handler doing the cleaning, lateness, de-duplication and writes."""
+    """``foreachBatch`` handler doing the cleaning, lateness, de-duplication and writes.
+
+    Per batch id it writes: the new rows into ``events`` (partitioned by day and batch),
+    the funnel counts, hourly partial counts, the carried bound state, and the *recent*
+    kept rows - those still inside the lateness window - which the next batch checks
+    repeats against. Nothing reads the whole output.
+    """
 
     def __init__(self, output: str, as_of, lateness: _dt.timedelta):
         self.output = output.rstrip("/")
         self.as_of = as_of
+        self.lateness = lateness
         self.lateness_us = int(lateness / _dt.timedelta(microseconds=1))
 
-    # Folders below the output.
     @property
     def events_dir(self):
         return f"{self.output}/events"
@@ -63,13 +70,14 @@ class EventBatchWriter:
     def _batch_dir(self, kind: str, batch_id: int) -> str:
         return f"{self.output}/_{kind}/batch={batch_id}"
 
-    def _previous_state(self, spark: SparkSession, batch_id: int):
+    def _previous(self, spark: SparkSession, batch_id: int):
+        """The newest state row of an earlier batch and that batch's id."""
         root = f"{self.output}/_state"
         if not path_exists(spark, root):
-            return None
+            return None, None
         rows = (spark.read.parquet(root).filter(F.col("batch") < batch_id)
                 .orderBy(F.desc("batch")).limit(1).collect())
-        return rows[0] if rows else None
+        return (rows[0], rows[0]["batch"]) if rows else (None, None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,84 +89,77 @@ class EventBatchWriter:
             parsed.unpersist()
 
     def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
-        prev = self._previous_state(spark, batch_id)
-        passing = parsed.filter(F.col("_reason").isNull())
+        prev, prev_id = self._previous(spark, batch_id)
+        before = prev["max_before"] if prev is not None else None
 
-        # Greatest passing event time per arrival time, merged with the carried last group.
-        groups = passing.groupBy("arrived_at").agg(F.max("event_time").alias("gmax"))
+        # Greatest passing event time per arrival time in this batch, plus the carried
+        # last group: one row per delivered file group, bounded by the trigger size.
+        groups = {r["arrived_at"]: r["gmax"] for r in parsed.filter(F.col("_reason").isNull())
+                  .groupBy("arrived_at").agg(F.max("event_time").alias("gmax")).collect()}
         if prev is not None and prev["last_arrived"] is not None:
-            carried = spark.createDataFrame([(prev["last_arrived"], prev["max_at_last"])],
-                                            "arrived_at timestamp, gmax timestamp")
-            groups = groups.unionByName(carried).groupBy("arrived_at").agg(F.max("gmax").alias("gmax"))
-        before = prev["max_before"] if prev is not None else None
-        earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("gmax").over(earlier)
-        if before is not None:
-            prior = F.greatest(prior, F.lit(before))
-        bounds = groups.select("arrived_at", "gmax", prior.alias("_prior")).persist()
+            last = prev["last_arrived"]
+            groups[last] = max(v for v in (groups.get(last), prev["max_at_last"]) if v is not None)
+        bounds, running = [], before
+        for arrived in sorted(groups):
+            bounds.append((arrived, running))
+            running = groups[arrived] if running is None else max(running, groups[arrived])
 
         # Lateness per line.
-        bound_at = F.broadcast(bounds.select("arrived_at", "_prior"))
-        lines = parsed.join(bound_at, "arrived_at", "left")
+        bound_rows = spark.createDataFrame(bounds, "arrived_at timestamp, _prior timestamp")
+        lines = parsed.join(F.broadcast(bound_rows), "arrived_at", "left")
         late = F.unix_micros("event_time") < F.unix_micros("_prior") - F.lit(self.lateness_us)
         lines = lines.withColumn("_reason", F.coalesce(F.col("_reason"), F.when(late, F.lit("late"))))
-        candidates = lines.filter(F.col("_reason").isNull()).select(*EVENT_COLUMNS)
-
-        # Repeats within the batch and against earlier batches' output.
-        fresh = candidates.dropDuplicates()
-        if path_exists(spark, self.events_dir):
-            kept = spark.read.parquet(self.events_dir).filter(F.col("batch") < batch_id)
-            if before is not None:
-                low = (before - _dt.timedelta(microseconds=self.lateness_us)).date()
-                kept = kept.filter(F.make_date("year", "month", "day") >= F.lit(low))
-            kept = kept.select(*EVENT_COLUMNS)
-            cond = [fresh[c].eqNullSafe(kept[c]) for c in EVENT_COLUMNS]
-            fresh = fresh.join(kept, cond, "left_anti")
-
-        dated = fresh.withColumns({
-            "year": F.year("event_time").cast("string"),
-            "month": F.lpad(F.month("event_time").cast("string"), 2, "0"),
-            "day": F.lpad(F.dayofmonth("event_time").cast("string"), 2, "0"),
-            "batch": F.lit(batch_id),
-        })
-        (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
-
-        if path_exists(spark, self.events_dir):
-            written = spark.read.parquet(self.events_dir).filter(F.col("batch") == batch_id)
-        else:
-            written = spark.createDataFrame([], "event_time timestamp, event_type string")
-        kept_n = written.count()
-        c = lines.agg(
-            F.count_if(F.col("_reason") == "price").alias("price"),
-            F.count_if(F.col("_reason") == "time").alias("time"),
-            F.count_if(F.col("_reason") == "late").alias("late"),
-            F.count_if(F.col("_reason").isNull()).alias("candidates"),
-        ).first()
-        funnel = [("price", c["price"]), ("time", c["time"]), ("late", c["late"]),
-                  ("duplicate", c["candidates"] - kept_n), ("kept", kept_n)]
-        spark.createDataFrame(funnel, "reason string, rows bigint").coalesce(1).write.mode("overwrite") \
-            .parquet(self._batch_dir("funnel", batch_id))
-
-        hourly = (written.select(F.date_trunc("hour", "event_time").alias("window_start"),
-                                 F.lower(strip_unicode("event_type")).alias("event_type"))
-                  .filter(F.col("event_type").isNotNull())
-                  .groupBy("window_start", "event_type").agg(F.count("*").alias("events")))
-        hourly.write.mode("overwrite").parquet(self._batch_dir("hourly", batch_id))
-
-        # The state carried to the next batch.
-        s = bounds.agg(F.max("arrived_at").alias("last")).first()
-        last = s["last"]
-        if last is None:
-            state = (prev["last_arrived"], prev["max_at_last"], prev["max_before"]) if prev is not None else (None, None, None)
-        else:
-            at_last = bounds.filter(F.col("arrived_at") == F.lit(last)).agg(F.max("gmax")).first()[0]
-            older = bounds.filter(F.col("arrived_at") < F.lit(last)).agg(F.max("gmax")).first()[0]
-            mb = [v for v in (older, before) if v is not None]
-            state = (last, at_last, max(mb) if mb else None)
-        bounds.unpersist()
-        (spark.createDataFrame([state], "last_arrived timestamp, max_at_last timestamp, max_before timestamp")
-         .coalesce(1).write.mode("overwrite").parquet(self._batch_dir("state", batch_id)))
+        counted = Observation(f"ingest_batch_{batch_id}")
+        lines = lines.observe(counted,
+                              F.count_if(F.col("_reason") == "price").alias("price"),
+                              F.count_if(F.col("_reason") == "time").alias("time"),
+                              F.count_if(F.col("_reason") == "late").alias("late"),
+                              F.count_if(F.col("_reason").isNull()).alias("candidates"))
+        fresh = lines.filter(F.col("_reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates()
+
+        # Repeats of rows kept by earlier batches: only the recent rows can match.
+        recent_prev = None
+        if prev_id is not None and path_exists(spark, self._batch_dir("recent", prev_id)):
+            recent_prev = spark.read.parquet(self._batch_dir("recent", prev_id)).select(*EVENT_COLUMNS)
+            cond = [fresh[c].eqNullSafe(recent_prev[c]) for c in EVENT_COLUMNS]
+            fresh = fresh.join(recent_prev, cond, "left_anti")
+        fresh = fresh.persist()
+        try:
+            dated = fresh.withColumns({
+                "year": F.year("event_time").cast("string"),
+                "month": F.lpad(F.month("event_time").cast("string"), 2, "0"),
+                "day": F.lpad(F.dayofmonth("event_time").cast("string"), 2, "0"),
+                "batch": F.lit(batch_id),
+            })
+            (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
+            c = counted.get
+            kept_n = fresh.count()
+            funnel = [("price", c["price"]), ("time", c["time"]), ("late", c["late"]),
+                      ("duplicate", c["candidates"] - kept_n), ("kept", kept_n)]
+            (spark.createDataFrame(funnel, "reason string, rows bigint").coalesce(1)
+             .write.mode("overwrite").parquet(self._batch_dir("funnel", batch_id)))
+            (fresh.select(F.date_trunc("hour", "event_time").alias("window_start"),
+                          F.lower(strip_unicode("event_type")).alias("event_type"))
+             .filter(F.col("event_type").isNotNull())
+             .groupBy("window_start", "event_type").agg(F.count("*").alias("events"))
+             .write.mode("overwrite").parquet(self._batch_dir("hourly", batch_id)))
+
+            # The state carried to the next batch.
+            if groups:
+                last = max(groups)
+                older = [v for k, v in groups.items() if k < last] + ([before] if before is not None else [])
+                state = (last, groups[last], max(older) if older else None)
+            else:
+                state = (prev["last_arrived"], prev["max_at_last"], before) if prev is not None else (None, None, None)
+            recent = fresh if recent_prev is None else fresh.unionByName(recent_prev)
+            if state[2] is not None:
+                recent = recent.filter(F.col("event_time") >= F.lit(state[2] - self.lateness))
+            recent.write.mode("overwrite").parquet(self._batch_dir("recent", batch_id))
+            (spark.createDataFrame([state], "last_arrived timestamp, max_at_last timestamp, max_before timestamp")
+             .coalesce(1).write.mode("overwrite").parquet(self._batch_dir("state", batch_id)))
+        finally:
+            fresh.unpersist()
 
 
 def start_event_ingestion(spark: SparkSession, landing: str, output: str, checkpoint: str, as_of,
