@@ -108,3 +108,65 @@ def require_inputs(spark, paths: Sequence[str]) -> None:
     missing = [p for p in paths if not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+
+
+# Reference SQL (DuckDB) for the batch-ingestion funnel at the standard run date. The
+# delivered text is parsed as in ``parse_raw_events``: missing tokens are null, numbers
+# must be plain after trimming, times are ISO with an optional zone and read as UTC.
+_MISSING_SQL = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+                "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'")
+PARSED_RAW_EVENTS_SQL = f"""
+WITH s AS (
+  SELECT *,
+    CASE WHEN event_time IS NULL OR event_time IN ({_MISSING_SQL}) THEN NULL ELSE trim(event_time) END AS t_txt,
+    CASE WHEN price IS NULL OR price IN ({_MISSING_SQL}) THEN NULL ELSE trim(price) END AS p_txt,
+    CASE WHEN user_id IS NULL OR user_id IN ({_MISSING_SQL}) THEN NULL ELSE trim(user_id) END AS u_txt
+  FROM raw_events
+),
+m AS (
+  SELECT *, regexp_extract(t_txt,
+      '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[ T]([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})(\\.([0-9]{{1,6}}))?(Z| UTC|[+-][0-9]{{2}}:[0-9]{{2}})?$',
+      ['d', 'c', 'f0', 'f', 'z']) AS tm
+  FROM s
+),
+z AS (
+  SELECT *,
+    CASE WHEN tm.d = '' THEN NULL
+         ELSE try_strptime(tm.d || ' ' || tm.c, '%Y-%m-%d %H:%M:%S')
+              + to_microseconds(CAST(rpad(tm.f, 6, '0') AS BIGINT)) END AS local_t,
+    CASE WHEN tm.z IN ('', 'Z', ' UTC') THEN 0
+         ELSE (CASE WHEN tm.z[1] = '-' THEN -1 ELSE 1 END)
+              * (CAST(tm.z[2:3] AS INTEGER) * 60 + CAST(tm.z[5:6] AS INTEGER)) END AS off_min
+  FROM m
+)
+SELECT local_t - to_minutes(off_min) AS event_time,
+  CASE WHEN event_type IN ({_MISSING_SQL}) THEN NULL ELSE event_type END AS event_type,
+  CASE WHEN product_id IN ({_MISSING_SQL}) THEN NULL ELSE product_id END AS product_id,
+  CASE WHEN category_id IN ({_MISSING_SQL}) THEN NULL ELSE category_id END AS category_id,
+  CASE WHEN category_code IN ({_MISSING_SQL}) THEN NULL ELSE category_code END AS category_code,
+  CASE WHEN brand IN ({_MISSING_SQL}) THEN NULL ELSE brand END AS brand,
+  CASE WHEN regexp_full_match(p_txt, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(p_txt AS DOUBLE) END AS price,
+  CASE WHEN regexp_full_match(u_txt, '-?[0-9]+') THEN try_cast(u_txt AS BIGINT) END AS user_id,
+  CASE WHEN user_session IN ({_MISSING_SQL}) THEN NULL ELSE user_session END AS user_session,
+  source_file, arrived_at
+FROM z
+"""
+
+INGEST_DROP_COUNTS_SQL = f"""
+WITH p AS ({PARSED_RAW_EVENTS_SQL}),
+r AS (
+  SELECT *, CASE WHEN price IS NULL OR price <= 0 THEN 'price'
+                 WHEN event_time IS NULL OR event_time > TIMESTAMP '2024-09-16 00:00:00' THEN 'time' END AS reason
+  FROM p
+),
+g AS (
+  SELECT reason, count(*) AS n FROM r
+  GROUP BY reason, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+),
+c AS (
+  SELECT coalesce(reason, 'kept') AS reason, sum(CASE WHEN reason IS NULL THEN 1 ELSE n END) AS rows FROM g GROUP BY 1
+  UNION ALL SELECT 'duplicate', sum(n - 1) FROM g WHERE reason IS NULL
+)
+SELECT k.reason, CAST(coalesce(sum(c.rows), 0) AS BIGINT) AS rows
+FROM (VALUES ('price'), ('time'), ('duplicate'), ('kept')) k(reason) LEFT JOIN c USING (reason) GROUP BY k.reason
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from clickprep.operators import cleaning, dimensions, quality
-from clickprep.plans import jobs
+from clickprep.plans import ingestion, jobs
 
 from .conftest import data_dir
 from .helpers import duck_rows, rows_of
@@ -22,6 +22,8 @@ CASES = [
     ("lake_day_counts", jobs.lake_day_counts, quality.LAKE_DAY_COUNTS_SQL),
     ("raw_numeric_type_check", jobs.raw_numeric_type_check, quality.RAW_NUMERIC_TYPE_CHECK_SQL),
     ("quality_summary", jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
+    ("ingest_drop_counts", jobs.ingest_drop_counts, ingestion.INGEST_DROP_COUNTS_SQL),
+    ("parse_raw_events", jobs.parse_raw_events, ingestion.PARSED_RAW_EVENTS_SQL),
 ]
 
 
