@@ -149,3 +149,32 @@ r AS (SELECT id, count(*) AS rows FROM u GROUP BY id HAVING count(*) >= 2),
 p AS (SELECT id, count(*) AS profiles FROM (SELECT DISTINCT * FROM u) GROUP BY id)
 SELECT id, CAST(rows AS BIGINT) AS rows, CAST(profiles AS BIGINT) AS profiles FROM r JOIN p USING (id)
 """
+
+# Reference SQL for valid delivered ids that no user snapshot carries.
+NEW_USER_IDS_SQL = """
+WITH r AS (
+  SELECT CASE WHEN user_id IS NULL OR user_id IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN',
+              '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+              THEN NULL ELSE trim(user_id) END AS u, arrived_at
+  FROM raw_events
+),
+v AS (SELECT try_cast(u AS BIGINT) AS user_id, arrived_at FROM r
+      WHERE regexp_full_match(u, '-?[0-9]+') AND try_cast(u AS BIGINT) IS NOT NULL)
+SELECT user_id, CAST(count(*) AS BIGINT) AS lines, min(arrived_at) AS first_arrived FROM v
+WHERE user_id NOT IN (SELECT id FROM user_snapshots WHERE id IS NOT NULL)
+GROUP BY user_id
+"""
+
+# Reference SQL for ids added, removed or changed between the two newest snapshots.
+SNAPSHOT_USER_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT snapshot_date FROM user_snapshots ORDER BY 1 DESC LIMIT 2),
+nw AS (SELECT DISTINCT * EXCLUDE (snapshot_date) FROM user_snapshots
+       WHERE id IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM d)),
+od AS (SELECT DISTINCT * EXCLUDE (snapshot_date) FROM user_snapshots
+       WHERE id IS NOT NULL AND snapshot_date = (SELECT min(snapshot_date) FROM d)),
+diff AS (SELECT id FROM (SELECT * FROM nw EXCEPT SELECT * FROM od)
+         UNION SELECT id FROM (SELECT * FROM od EXCEPT SELECT * FROM nw))
+SELECT id, CASE WHEN id NOT IN (SELECT id FROM od) THEN 'added'
+                WHEN id NOT IN (SELECT id FROM nw) THEN 'removed' ELSE 'changed' END AS change
+FROM diff
+"""

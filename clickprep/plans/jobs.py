@@ -322,3 +322,29 @@ def quality_findings(spark, data_dir):
 
 def duplicate_user_ids(spark, data_dir):
     return dimensions.duplicate_user_ids(_latest_users(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the categories drawing the most valid events: products
+# from all lake events, valid events from validation cleaning, ties by category.
+TOP_CATEGORIES_VALID_EVENTS_SQL = """
+WITH p AS ({products}),
+c AS (SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+      FROM event_lake
+      WHERE event_type IN ('page_view','click','purchase','add_to_cart','search','login','logout','signup')
+        AND price > 0 AND NOT isnan(price) AND event_time <= TIMESTAMPTZ '2024-09-16 00:00:00+00'
+        AND user_session <> '')
+SELECT coalesce(p.category_code, 'unknown') AS category_code, CAST(count(*) AS BIGINT) AS events
+FROM c LEFT JOIN p ON c.product_id = p.product_id
+GROUP BY 1 ORDER BY events DESC, category_code LIMIT 10
+""".format(products=dimensions.BUILD_PRODUCTS_SQL)
+
+# Reference SQL for the per-file ingestion counts.
+INGEST_DROP_COUNTS_BY_FILE_SQL = """
+WITH p AS ({parsed})
+SELECT source_file, max(arrived_at) AS arrived_at, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE price IS NULL OR price <= 0) AS BIGINT) AS bad_price,
+       CAST(count(*) FILTER (WHERE NOT (price IS NULL OR price <= 0)
+                               AND (event_time IS NULL OR event_time > TIMESTAMP '2024-09-16 00:00:00')) AS BIGINT) AS bad_time,
+       CAST(count(*) FILTER (WHERE price > 0 AND event_time <= TIMESTAMP '2024-09-16 00:00:00') AS BIGINT) AS passed
+FROM p GROUP BY source_file
+""".format(parsed=ingestion.PARSED_RAW_EVENTS_SQL)
