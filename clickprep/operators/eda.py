@@ -167,3 +167,4 @@ def top_missing_columns(df: DataFrame, k: int = 10) -> DataFrame:
 
 def grid_frame(spark: SparkSession, n: int, name: str) -> DataFrame:
     return spark.range(n).select(F.col("id").cast("int").alias(name))
+

@@ -225,3 +225,62 @@ def prepare_features(events: DataFrame, products: DataFrame, approx_median: bool
 def scaling_parameters(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:
     """The fitted imputation and scaling parameters: rows, imputed, median, min and max."""
     return price_statistics(feature_base(events, products), approx=approx_median)
+
+
+# Reference SQL (DuckDB) for the prepared rows before imputation: lake events joined
+# to the latest listing (greatest listed_at, then greatest values with null lowest),
+# null times dropped,
+# types trimmed of Unicode white space and lower-cased, unknowns filled, NaN prices null.
+FEATURE_BASE_SQL = """
+WITH l AS (
+  SELECT product_id, k.c AS category_code, k.b AS brand, k.p AS price FROM (
+    SELECT product_id, max({t: listed_at, cn: category_code IS NOT NULL, c: category_code,
+                            bn: brand IS NOT NULL, b: brand, pn: price IS NOT NULL, p: price}) AS k
+    FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id)
+)
+SELECT e.user_id, e.product_id, e.event_time, e.user_session,
+       lower(regexp_replace(e.event_type, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')) AS event_type,
+       coalesce(l.category_code, 'unknown') AS category_code, coalesce(l.brand, 'unknown') AS brand,
+       CASE WHEN isnan(l.price) THEN NULL ELSE l.price END AS price,
+       hour(e.event_time) AS hour_of_day
+FROM event_lake e LEFT JOIN l ON e.product_id = l.product_id
+WHERE e.event_time IS NOT NULL
+"""
+
+# Reference SQL for the frequency tables behind the encodings.
+FREQUENCY_ENCODING_SQL = """
+WITH b AS ({base}), n AS (SELECT count(*) AS total FROM b)
+SELECT 'category_code' AS feature, category_code AS value, CAST(count(*) AS BIGINT) AS rows,
+       count(*) / (SELECT total FROM n) AS share FROM b GROUP BY category_code
+UNION ALL
+SELECT 'brand', brand, CAST(count(*) AS BIGINT), count(*) / (SELECT total FROM n) FROM b GROUP BY brand
+""".replace("{base}", FEATURE_BASE_SQL)
+
+# Reference SQL for the fitted imputation and scaling parameters.
+FEATURE_SCALING_PARAMETERS_SQL = """
+WITH b AS ({base}), m AS (SELECT median(price) AS med FROM b)
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS imputed,
+       (SELECT med FROM m) AS price_median,
+       min(coalesce(price, (SELECT med FROM m))) AS price_min, max(coalesce(price, (SELECT med FROM m))) AS price_max
+FROM b
+""".replace("{base}", FEATURE_BASE_SQL)
+
+# Reference SQL for prepared events per hour, all 24 hours present.
+PREPARED_HOURLY_ACTIVITY_SQL = """
+WITH b AS ({base})
+SELECT CAST(h.hour AS INTEGER) AS hour, CAST(count(b.hour_of_day) AS BIGINT) AS events
+FROM range(24) h(hour) LEFT JOIN b ON b.hour_of_day = h.hour GROUP BY h.hour
+""".replace("{base}", FEATURE_BASE_SQL)
+
+# Reference SQL for prepared events per normalised type.
+PREPARED_EVENT_TYPE_COUNTS_SQL = """
+WITH b AS ({base})
+SELECT event_type, CAST(count(*) AS BIGINT) AS rows FROM b WHERE event_type IS NOT NULL GROUP BY event_type
+""".replace("{base}", FEATURE_BASE_SQL)
+
+# Reference SQL for the ten most frequent prepared categories, ties by category.
+PREPARED_TOP_CATEGORIES_SQL = """
+WITH b AS ({base})
+SELECT category_code, CAST(count(*) AS BIGINT) AS rows FROM b GROUP BY category_code
+ORDER BY rows DESC, category_code LIMIT 10
+""".replace("{base}", FEATURE_BASE_SQL)

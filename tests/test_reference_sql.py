@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickprep.operators import cleaning, dimensions, quality
+from clickprep.operators import cleaning, dimensions, features, quality
 from clickprep.plans import ingestion, jobs
 
 from .conftest import data_dir
@@ -28,6 +28,11 @@ CASES = [
     ("snapshot_user_changes", jobs.snapshot_user_changes, dimensions.SNAPSHOT_USER_CHANGES_SQL),
     ("top_categories_valid_events", jobs.top_categories_valid_events, jobs.TOP_CATEGORIES_VALID_EVENTS_SQL),
     ("ingest_drop_counts_by_file", jobs.ingest_drop_counts_by_file, jobs.INGEST_DROP_COUNTS_BY_FILE_SQL),
+    ("frequency_encoding", jobs.frequency_encoding, features.FREQUENCY_ENCODING_SQL),
+    ("feature_scaling_parameters", jobs.feature_scaling_parameters, features.FEATURE_SCALING_PARAMETERS_SQL),
+    ("hourly_activity", jobs.hourly_activity, features.PREPARED_HOURLY_ACTIVITY_SQL),
+    ("event_type_counts", jobs.event_type_counts, features.PREPARED_EVENT_TYPE_COUNTS_SQL),
+    ("top_categories", jobs.top_categories, features.PREPARED_TOP_CATEGORIES_SQL),
 ]
 
 
