@@ -262,3 +262,15 @@ r AS (
 SELECT k.reason, CAST(count(r.reason) AS BIGINT) AS rows
 FROM (VALUES ('id'), ('age'), ('kept')) k(reason) LEFT JOIN r USING (reason) GROUP BY k.reason
 """
+
+# Reference SQL for the validation-cleaned lake events.
+CLEAN_EVENTS_SQL = """
+SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM event_lake
+WHERE event_type IN ('page_view','click','purchase','add_to_cart','search','login','logout','signup')
+  AND price > 0 AND NOT isnan(price) AND event_time <= TIMESTAMPTZ '2024-09-16 00:00:00+00'
+  AND user_session <> ''
+"""
+
+# Reference SQL for the lake events without exact repeats.
+DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM event_lake"

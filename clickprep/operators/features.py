@@ -284,3 +284,31 @@ WITH b AS ({base})
 SELECT category_code, CAST(count(*) AS BIGINT) AS rows FROM b GROUP BY category_code
 ORDER BY rows DESC, category_code LIMIT 10
 """.replace("{base}", FEATURE_BASE_SQL)
+
+# Reference SQL for lake events joined to their latest listing (row count unchanged).
+ENRICH_WITH_PRODUCTS_SQL = """
+WITH l AS (
+  SELECT product_id, k.c AS category_code, k.b AS brand, k.p AS price FROM (
+    SELECT product_id, max({t: listed_at, cn: category_code IS NOT NULL, c: category_code,
+                            bn: brand IS NOT NULL, b: brand, pn: price IS NOT NULL, p: price}) AS k
+    FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id)
+)
+SELECT e.event_time, e.event_type, e.product_id, e.category_id, l.category_code, l.brand, l.price,
+       e.user_id, e.user_session
+FROM event_lake e LEFT JOIN l ON e.product_id = l.product_id
+"""
+
+# Reference SQL for lake events left without a price by the product join.
+UNMATCHED_PRODUCT_EVENTS_SQL = """
+WITH j AS ({enriched_listing_flags})
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE NOT listed) AS BIGINT) AS unlisted,
+       CAST(count(*) FILTER (WHERE listed AND (price IS NULL OR isnan(price))) AS BIGINT) AS null_price,
+       CAST(count(*) FILTER (WHERE NOT listed OR price IS NULL OR isnan(price)) AS BIGINT) AS missing_price
+FROM j
+""".replace("{enriched_listing_flags}", """
+  SELECT e.product_id, l.product_id IS NOT NULL AS listed, l.price
+  FROM event_lake e LEFT JOIN (
+    SELECT product_id, max({t: listed_at, cn: category_code IS NOT NULL, c: category_code,
+                            bn: brand IS NOT NULL, b: brand, pn: price IS NOT NULL, p: price}).p AS price
+    FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id) l ON e.product_id = l.product_id
+""")

@@ -409,3 +409,22 @@ SELECT "table", CAST(original AS BIGINT) AS original, CAST(cleaned AS BIGINT) AS
        CASE WHEN original = 0 THEN 0.0 ELSE 100.0 * (original - cleaned) / original END AS drop_pct
 FROM t
 """
+
+
+def _missing_users_sql() -> str:
+    """Missing values per user column of the newest snapshot, from the declared schema."""
+    from clickprep.schemas import USER_SCHEMA
+
+    parts = []
+    for f in USER_SCHEMA.fields:
+        cond = f'"{f.name}" IS NULL'
+        if isinstance(f.dataType, T.DoubleType):
+            cond += f' OR isnan("{f.name}")'
+        parts.append(f"SELECT '{f.name}' AS \"column\", CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS missing FROM u")
+    parts.append("SELECT 'city_from_address', CAST(count(*) FILTER (WHERE coalesce(address.city, '') = '') AS BIGINT) FROM u")
+    latest = "u AS (SELECT * FROM user_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM user_snapshots))"
+    return f"WITH {latest}\n" + "\nUNION ALL ".join(parts)
+
+
+# Reference SQL for missing values per column of the newest users.
+PROFILE_MISSING_USERS_SQL = _missing_users_sql()

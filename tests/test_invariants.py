@@ -81,3 +81,23 @@ def test_cleaning_is_idempotent_on_lake(spark):
     once = cleaning.clean_events(jobs.table(spark, folder, "event_lake"), jobs.AS_OF)
     twice = cleaning.clean_events(once, jobs.AS_OF)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_users_json_reads_back_to_the_source_rows(spark):
+    from clickprep.schemas import USER_SCHEMA
+
+    folder = data_dir("odd")
+    docs = jobs.export_users_json(spark, folder)
+    back = docs.select(F.from_json("json", USER_SCHEMA).alias("u")).select("u.*")
+    source = jobs.latest_user_snapshot(spark, folder)
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+    assert docs.filter(F.col("json").contains('"maidenName"')).count() == docs.count()
+
+
+def test_quarantine_matches_funnel(spark):
+    folder = data_dir("odd")
+    funnel = counts(jobs.ingest_drop_counts(spark, folder))
+    q = counts(jobs.quarantined_raw_events(spark, folder).groupBy("reason").count())
+    assert q == {"price": funnel["price"], "time": funnel["time"]}
+    raw_cols = spark.read.parquet(f"{folder}/raw_events.parquet").columns
+    assert jobs.quarantined_raw_events(spark, folder).columns == [*raw_cols, "reason"]

@@ -33,6 +33,11 @@ CASES = [
     ("hourly_activity", jobs.hourly_activity, features.PREPARED_HOURLY_ACTIVITY_SQL),
     ("event_type_counts", jobs.event_type_counts, features.PREPARED_EVENT_TYPE_COUNTS_SQL),
     ("top_categories", jobs.top_categories, features.PREPARED_TOP_CATEGORIES_SQL),
+    ("clean_events", jobs.clean_events, cleaning.CLEAN_EVENTS_SQL),
+    ("distinct_events", jobs.distinct_events, cleaning.DISTINCT_EVENTS_SQL),
+    ("profile_missing_users", jobs.profile_missing_users, quality.PROFILE_MISSING_USERS_SQL),
+    ("enrich_with_products", jobs.enrich_with_products, features.ENRICH_WITH_PRODUCTS_SQL),
+    ("unmatched_product_events", jobs.unmatched_product_events, features.UNMATCHED_PRODUCT_EVENTS_SQL),
 ]
 
 
