@@ -169,6 +169,29 @@ def quality_results(events: DataFrame, users: DataFrame, as_of, products: DataFr
             .unionByName(product_quality(products)))
 
 
+def row_counts(events: DataFrame, users: DataFrame, as_of,
+               allowed: Sequence[str] = ALLOWED_EVENT_TYPES) -> DataFrame:
+    """Only the ``row_counts`` section for events and users, without the full profile.
+
+    Events: all rows, and distinct rows passing the validation rules; users: all rows
+    of the given snapshot and those with an id and a plausible age.
+    """
+    events = drop_partition_columns(events)
+    keep = F.lit(True)
+    for _, k in validation_event_rules(as_of, allowed):
+        keep = keep & k
+    distinct_kept = F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in events.columns]))
+    ev = events.agg(F.count("*").alias("o")).withColumn(
+        "c", events.filter(keep).select(distinct_kept).scalar())
+    ukeep = F.lit(True)
+    for _, k in user_rules():
+        ukeep = ukeep & k
+    us = users.agg(F.count("*").alias("o"), F.count_if(ukeep).alias("c"))
+    return (_long(ev, [("row_counts", "events", "events_original", "o"), ("row_counts", "events", "events_cleaned", "c")])
+            .unionByName(_long(us, [("row_counts", "users", "users_original", "o"),
+                                    ("row_counts", "users", "users_cleaned", "c")])))
+
+
 def quality_summary(results: DataFrame) -> DataFrame:
     """Rows read, kept and dropped for events, users and both, with the drop percentage."""
     rc = results.filter(F.col("section") == "row_counts")

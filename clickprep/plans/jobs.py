@@ -311,7 +311,8 @@ def distinct_events(spark, data_dir):
 
 
 def quality_summary(spark, data_dir):
-    return quality.quality_summary(_results(spark, data_dir))
+    counts = quality.row_counts(_lake_events(spark, data_dir), _latest_users(spark, data_dir), AS_OF)
+    return quality.quality_summary(counts)
 
 
 def quality_findings(spark, data_dir):
