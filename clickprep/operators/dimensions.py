@@ -57,11 +57,6 @@ def latest_listings(catalog: DataFrame) -> DataFrame:
             .select("product_id", *[F.col(f"_r.{c}").alias(c) for c in others], F.col("_r.listed_at").alias("listed_at")))
 
 
-def user_ids_of(raw_events: DataFrame, column: str = "user_id") -> DataFrame:
-    """Each delivered line's user id as a 64-bit integer, null when it is not one."""
-    return raw_events.select(parse_long(column).alias("user_id"), *[c for c in raw_events.columns if c != column])
-
-
 def distinct_user_ids(raw_events: DataFrame, column: str = "user_id") -> DataFrame:
     """Distinct valid user ids of delivered lines, before any cleaning."""
     return (raw_events.select(parse_long(column).alias("user_id"))

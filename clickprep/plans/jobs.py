@@ -36,13 +36,18 @@ SCAN_START, SCAN_END = "2024-03-01", "2024-03-31"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of ``data_dir``; pins the session zone to UTC first."""
+    """One input table of ``data_dir``; fails when it is missing. Pins the session to UTC."""
     ensure_utc(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    ingestion.require_inputs(spark, [path])
+    return spark.read.parquet(path)
 
 
 def _raw(spark, data_dir):
-    return raw.read_raw_events(spark, f"{data_dir.rstrip('/')}/raw_events.parquet")
+    path = f"{data_dir.rstrip('/')}/raw_events.parquet"
+    ensure_utc(spark)
+    ingestion.require_inputs(spark, [path])
+    return raw.read_raw_events(spark, path)
 
 
 def _lake(spark, data_dir):

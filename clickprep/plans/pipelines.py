@@ -17,9 +17,8 @@ from clickprep.operators.quality import event_groups, quality_results
 from clickprep.schemas import PRODUCT_SCHEMA
 from clickprep.sources.files import load_quality_results, read_csv, save_quality_results, write_csv
 from clickprep.sources.lake import (
-    DAY, add_date_parts, append_new_days, day_list, days_written_since, snapshot_path, write_user_snapshot,
+    append_new_days, day_list, days_written_since, snapshot_path, write_user_snapshot,
 )
-from clickprep.session import path_exists
 
 
 def publish_lake(events: DataFrame, users: DataFrame, lake_root: str, users_root: str, as_of) -> DataFrame:
@@ -79,14 +78,3 @@ def write_features(events: DataFrame, products: DataFrame, output: str, fmt: str
         return feats.sparkSession.read.option("header", True).csv(output)
     feats.write.mode("overwrite").parquet(output)
     return events.sparkSession.read.parquet(output)
-
-
-def lake_summary_days(spark, root: str) -> DataFrame:
-    """Rows per day of a lake."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], "year int, month int, day int, rows bigint")
-    lake = spark.read.parquet(root)
-    return lake.groupBy(*[F.col(c).cast("int").alias(c) for c in DAY]).agg(F.count("*").alias("rows"))
-
-
-__all__ = ["publish_lake", "run_validation", "write_features", "lake_summary_days", "add_date_parts"]

@@ -9,8 +9,6 @@ and merge light ones, instead of one task (and one file) per day.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def add_date_parts(df: DataFrame, column: str = "event_time") -> DataFrame:
     return df.withColumns({"year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t)})
 
 
-def day_date(df_or_none=None) -> Column:
+def day_date() -> Column:
     """The date made of the ``year``, ``month`` and ``day`` columns."""
     return F.make_date(F.col("year"), F.col("month"), F.col("day"))
 
@@ -133,13 +131,6 @@ def skipped_rows(events: DataFrame, lake: DataFrame) -> DataFrame:
     return dated.join(days, DAY, "left_semi").groupBy(*DAY).agg(F.count("*").alias("rows"))
 
 
-def new_day_rows(events: DataFrame, lake: DataFrame) -> DataFrame:
-    """Per day absent from the lake, the new event rows an append writes (no write)."""
-    days = lake.select(*DAY).distinct()
-    dated = add_date_parts(events)
-    return dated.join(days, DAY, "left_anti").groupBy(*DAY).agg(F.count("*").alias("rows"))
-
-
 def reprocess_days(events: DataFrame, root: str) -> None:
     """Replaces exactly the lake days present in ``events``; other days stay as they are."""
     dated = add_date_parts(events) if "year" not in events.columns else events
@@ -198,7 +189,3 @@ def stage_user_lake(users: DataFrame, root: str) -> None:
 def stage_event_lake(events: DataFrame, root: str) -> None:
     """Writes a table carrying ``year, month, day`` as an event lake."""
     _write_days(events, root, "overwrite")
-
-
-def today_utc() -> _dt.date:
-    return _dt.datetime.now(_dt.timezone.utc).date()
