@@ -20,7 +20,7 @@ from clickprep.operators import approx, eda
 from clickprep.operators.cleaning import (
     clean_events_funnel, clean_users_funnel, drop_partition_columns,
 )
-from clickprep.operators import cleaning, dimensions, features, quality
+from clickprep.operators import cleaning, dimensions, features, lateness, quality
 from clickprep.plans import ingestion, pipelines
 from clickprep.plans.report import write_quality_report
 from clickprep.schemas import EVENT_COLUMNS, USER_COLUMNS
@@ -202,6 +202,10 @@ def ingest_drop_counts_by_file(spark, data_dir):
     return ingestion.funnel_by_file(_raw(spark, data_dir), AS_OF)
 
 
+def late_lines_by_file(spark, data_dir):
+    return lateness.late_lines_by_file(_raw(spark, data_dir), AS_OF)
+
+
 def new_user_ids(spark, data_dir):
     return dimensions.new_user_ids(_raw(spark, data_dir), table(spark, data_dir, "user_snapshots"))
 
