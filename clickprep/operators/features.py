@@ -312,3 +312,31 @@ FROM j
                             bn: brand IS NOT NULL, b: brand, pn: price IS NOT NULL, p: price}).p AS price
     FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id) l ON e.product_id = l.product_id
 """)
+
+# Reference SQL for the final feature rows: encodings are shares of the prepared rows,
+# missing prices take the exact median, prices are min-max scaled over filled values,
+# and exact repeats are dropped last.
+PREPARE_FEATURES_SQL = """
+WITH b AS ({base}),
+n AS (SELECT count(*) AS total, median(price) AS med FROM b),
+fc AS (SELECT category_code, count(*) / (SELECT total FROM n) AS enc FROM b GROUP BY category_code),
+fb AS (SELECT brand, count(*) / (SELECT total FROM n) AS enc FROM b GROUP BY brand),
+p AS (SELECT b.*, coalesce(b.price, (SELECT med FROM n)) AS filled FROM b),
+mm AS (SELECT min(filled) AS lo, max(filled) AS hi FROM p)
+SELECT DISTINCT p.user_id, p.product_id, p.event_time, p.event_type,
+       CAST(CASE WHEN p.event_type = 'purchase' THEN 3 WHEN p.event_type IN ('add_to_cart', 'cart') THEN 2 ELSE 1 END
+            AS TINYINT) AS event_weight,
+       p.category_code, fc.enc AS category_code_encoded, p.brand, fb.enc AS brand_encoded,
+       p.filled AS price,
+       CASE WHEN (SELECT hi FROM mm) = (SELECT lo FROM mm) THEN 0.0
+            ELSE (p.filled - (SELECT lo FROM mm)) / ((SELECT hi FROM mm) - (SELECT lo FROM mm)) END AS price_normalized,
+       CAST(p.hour_of_day AS TINYINT) AS hour_of_day, p.hour_of_day / 23.0 AS hour_normalized, p.user_session,
+       CAST(dayname(p.event_time) = 'Friday' AS TINYINT) AS day_of_week_Friday,
+       CAST(dayname(p.event_time) = 'Monday' AS TINYINT) AS day_of_week_Monday,
+       CAST(dayname(p.event_time) = 'Saturday' AS TINYINT) AS day_of_week_Saturday,
+       CAST(dayname(p.event_time) = 'Sunday' AS TINYINT) AS day_of_week_Sunday,
+       CAST(dayname(p.event_time) = 'Thursday' AS TINYINT) AS day_of_week_Thursday,
+       CAST(dayname(p.event_time) = 'Tuesday' AS TINYINT) AS day_of_week_Tuesday,
+       CAST(dayname(p.event_time) = 'Wednesday' AS TINYINT) AS day_of_week_Wednesday
+FROM p JOIN fc ON p.category_code = fc.category_code JOIN fb ON p.brand = fb.brand
+""".replace("{base}", FEATURE_BASE_SQL)

@@ -101,3 +101,35 @@ def test_quarantine_matches_funnel(spark):
     assert q == {"price": funnel["price"], "time": funnel["time"]}
     raw_cols = spark.read.parquet(f"{folder}/raw_events.parquet").columns
     assert jobs.quarantined_raw_events(spark, folder).columns == [*raw_cols, "reason"]
+
+
+def test_validation_results_agree_with_the_single_profiles(spark):
+    folder = data_dir("odd")
+    res = {(r.section, r.table, r.metric): r.value for r in jobs.run_validation(spark, folder).collect()}
+    lake_missing = counts(jobs.profile_missing_events(spark, folder))
+    for c in ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price",
+              "user_id", "user_session"]:
+        assert res[("missing_values", "events", c)] == lake_missing[c]
+    for c, v in counts(jobs.profile_missing_users(spark, folder)).items():
+        assert res[("missing_values", "users", c)] == v
+    ranges = {(r.table, r.metric): r.value for r in jobs.profile_ranges(spark, folder).collect()}
+    for (t, m), v in ranges.items():
+        assert res[("range_issues", t, m)] == v
+    dups = counts(jobs.profile_duplicates(spark, folder))
+    assert res[("duplicates", "users", "users_duplicate_ids")] == dups["users_duplicate_ids"]
+    lake = jobs.table(spark, folder, "event_lake").drop("year", "month", "day")
+    assert res[("duplicates", "events", "events_full_duplicates")] == lake.count() - lake.distinct().count()
+    assert res[("schema_issues", "events", "invalid_event_type_count")] == sum(
+        counts(jobs.invalid_event_types(spark, folder)).values())
+    assert res[("row_counts", "events", "events_cleaned")] == jobs.clean_events(spark, folder).count()
+    assert res[("row_counts", "users", "users_cleaned")] == jobs.clean_users(spark, folder).count()
+    assert res[("row_counts", "products", "products")] == jobs.build_products(spark, folder).count()
+    assert res[("schema_issues", "events", "price_not_numeric")] == 0
+    findings = {(r.section, r.table, r.metric): r.finding for r in jobs.quality_findings(spark, folder).collect()}
+    for key, value in res.items():
+        if key[0] == "row_counts" or (key[0] == "missing_values" and value == 0):
+            assert key not in findings
+        elif key[2] in ("price_not_numeric", "age_not_numeric"):
+            assert findings[key] == ("Yes" if value == 1 else "No")
+        else:
+            assert findings[key] == ("None found" if value == 0 else str(value))

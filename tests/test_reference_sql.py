@@ -38,6 +38,7 @@ CASES = [
     ("profile_missing_users", jobs.profile_missing_users, quality.PROFILE_MISSING_USERS_SQL),
     ("enrich_with_products", jobs.enrich_with_products, features.ENRICH_WITH_PRODUCTS_SQL),
     ("unmatched_product_events", jobs.unmatched_product_events, features.UNMATCHED_PRODUCT_EVENTS_SQL),
+    ("prepare_features", jobs.prepare_features, features.PREPARE_FEATURES_SQL),
 ]
 
 
