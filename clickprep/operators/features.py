@@ -323,7 +323,7 @@ fc AS (SELECT category_code, count(*) / (SELECT total FROM n) AS enc FROM b GROU
 fb AS (SELECT brand, count(*) / (SELECT total FROM n) AS enc FROM b GROUP BY brand),
 p AS (SELECT b.*, coalesce(b.price, (SELECT med FROM n)) AS filled FROM b),
 mm AS (SELECT min(filled) AS lo, max(filled) AS hi FROM p)
-SELECT DISTINCT p.user_id, p.product_id, p.event_time, p.event_type,
+SELECT DISTINCT p.user_id, p.product_id, timezone('UTC', p.event_time) AS event_time, p.event_type,
        CAST(CASE WHEN p.event_type = 'purchase' THEN 3 WHEN p.event_type IN ('add_to_cart', 'cart') THEN 2 ELSE 1 END
             AS TINYINT) AS event_weight,
        p.category_code, fc.enc AS category_code_encoded, p.brand, fb.enc AS brand_encoded,
