@@ -170,3 +170,21 @@ c AS (
 SELECT k.reason, CAST(coalesce(sum(c.rows), 0) AS BIGINT) AS rows
 FROM (VALUES ('price'), ('time'), ('duplicate'), ('kept')) k(reason) LEFT JOIN c USING (reason) GROUP BY k.reason
 """
+
+# Reference SQL for the cleaned delivered events (price, time, then distinct rows).
+INGEST_EVENTS_SQL = f"""
+SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM ({PARSED_RAW_EVENTS_SQL})
+WHERE price > 0 AND event_time <= TIMESTAMP '2024-09-16 00:00:00'
+"""
+
+# Reference SQL for the quarantined lines: raw text kept, first failed rule as reason.
+QUARANTINED_RAW_EVENTS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rn, * FROM ({PARSED_RAW_EVENTS_SQL})),
+r AS (SELECT row_number() OVER () AS rn, * FROM raw_events)
+SELECT r.event_time, r.event_type, r.product_id, r.category_id, r.category_code, r.brand, r.price, r.user_id,
+       r.user_session, r.source_file, r.arrived_at,
+       CASE WHEN p.price IS NULL OR p.price <= 0 THEN 'price' ELSE 'time' END AS reason
+FROM r JOIN p USING (rn)
+WHERE p.price IS NULL OR p.price <= 0 OR p.event_time IS NULL OR p.event_time > TIMESTAMP '2024-09-16 00:00:00'
+"""

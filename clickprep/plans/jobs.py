@@ -358,3 +358,36 @@ SELECT source_file, max(arrived_at) AS arrived_at, CAST(count(*) AS BIGINT) AS l
        CAST(count(*) FILTER (WHERE price > 0 AND event_time <= TIMESTAMP '2024-09-16 00:00:00') AS BIGINT) AS passed
 FROM p GROUP BY source_file
 """.format(parsed=ingestion.PARSED_RAW_EVENTS_SQL)
+
+# Reference SQL for cleaned rows of days the lake already holds, per day.
+SKIPPED_LATE_ROWS_SQL = """
+WITH i AS ({ingested}),
+d AS (SELECT DISTINCT year, month, day FROM event_lake)
+SELECT CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
+       CAST(day(event_time) AS INTEGER) AS day, CAST(count(*) AS BIGINT) AS rows
+FROM i WHERE (year(event_time), month(event_time), day(event_time)) IN (SELECT (year, month, day) FROM d)
+GROUP BY 1, 2, 3
+""".format(ingested=ingestion.INGEST_EVENTS_SQL)
+
+# Reference SQL for the March 2024 partition scan.
+SCAN_EVENT_DAYS_SQL = """
+SELECT * FROM event_lake WHERE make_date(year, month, day) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+# Reference SQL for the current listing per product (greatest listed_at, then
+# greatest values with null lowest).
+LATEST_CATALOG_PRODUCTS_SQL = """
+SELECT product_id, k.c AS category_code, k.b AS brand, k.p AS price, k.t AS listed_at FROM (
+  SELECT product_id, max({t: listed_at, cn: category_code IS NOT NULL, c: category_code,
+                          bn: brand IS NOT NULL, b: brand, pn: price IS NOT NULL, p: price}) AS k
+  FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id)
+"""
+
+# Reference SQL for features from validated events and the products derived from events.
+VALIDATED_FEATURES_SQL = features.PREPARE_FEATURES_SQL.replace(
+    "FROM event_lake e LEFT JOIN l ON e.product_id = l.product_id",
+    "FROM ({clean}) e LEFT JOIN l ON e.product_id = l.product_id".format(clean=cleaning.CLEAN_EVENTS_SQL),
+).replace(
+    features.FEATURE_BASE_SQL[features.FEATURE_BASE_SQL.index("WITH l AS ("):features.FEATURE_BASE_SQL.index(")\nSELECT e.user_id") + 1],
+    "WITH l AS ({products})".format(products=dimensions.BUILD_PRODUCTS_SQL),
+)

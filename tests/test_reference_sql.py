@@ -39,6 +39,12 @@ CASES = [
     ("enrich_with_products", jobs.enrich_with_products, features.ENRICH_WITH_PRODUCTS_SQL),
     ("unmatched_product_events", jobs.unmatched_product_events, features.UNMATCHED_PRODUCT_EVENTS_SQL),
     ("prepare_features", jobs.prepare_features, features.PREPARE_FEATURES_SQL),
+    ("ingest_events", jobs.ingest_events, ingestion.INGEST_EVENTS_SQL),
+    ("quarantined_raw_events", jobs.quarantined_raw_events, ingestion.QUARANTINED_RAW_EVENTS_SQL),
+    ("skipped_late_rows", jobs.skipped_late_rows, jobs.SKIPPED_LATE_ROWS_SQL),
+    ("scan_event_days", jobs.scan_event_days, jobs.SCAN_EVENT_DAYS_SQL),
+    ("latest_catalog_products", jobs.latest_catalog_products, jobs.LATEST_CATALOG_PRODUCTS_SQL),
+    ("validated_features", jobs.validated_features, jobs.VALIDATED_FEATURES_SQL),
 ]
 
 

@@ -86,3 +86,14 @@ def test_approximate_queries_within_bounds(spark):
     assert len(top) == 20
     assert all(abs(r.events - counts[r.product_id]) <= 0.001 * total for r in top)
     assert all(p in listed for p, c in counts.items() if c > twentieth + 0.002 * total)
+
+
+def test_top_missing_feature_columns(spark):
+    folder = data_dir("odd")
+    feats = jobs.prepare_features(spark, folder)
+    rows = feats.collect()
+    missing = {c: sum(1 for r in rows if r[c] is None or (isinstance(r[c], float) and math.isnan(r[c])))
+               for c in feats.columns}
+    expected = sorted(missing.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r.column, r.missing) for r in jobs.top_missing_feature_columns(spark, folder).collect()]
+    assert sorted(got, key=lambda kv: (-kv[1], kv[0])) == expected
