@@ -161,9 +161,10 @@ def drop_funnel(df: DataFrame, rules: Sequence[Rule], dedup_columns: Sequence[st
     """
     if dedup_columns is None:
         dedup_columns = list(df.columns)
-    reason = first_failed_rule(rules)
-    keys = [F.when(reason.isNull(), F.col(c)).alias(f"_k{i}") for i, c in enumerate(dedup_columns)]
-    groups = df.select(reason.alias("_reason"), *keys).groupBy("_reason", *[f"_k{i}" for i in range(len(dedup_columns))]).count()
+    reasoned = df.select(first_failed_rule(rules).alias("_reason"), *[F.col(f"`{c}`") for c in dedup_columns])
+    keys = [F.when(F.col("_reason").isNull(), F.col(f"`{c}`")).alias(f"_k{i}") for i, c in enumerate(dedup_columns)]
+    groups = (reasoned.select("_reason", *keys)
+              .groupBy("_reason", *[f"_k{i}" for i in range(len(dedup_columns))]).count())
     names = [name for name, _ in rules]
     aggs = [F.sum(F.when(F.col("_reason") == n, F.col("count")).otherwise(0)).alias(n) for n in names]
     aggs.append(F.sum(F.when(F.col("_reason").isNull(), F.col("count") - 1).otherwise(0)).alias(duplicate_reason))

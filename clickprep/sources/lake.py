@@ -84,22 +84,39 @@ def _write_days(df: DataFrame, root: str, mode: str, dynamic: bool = False) -> N
     w.partitionBy(*DAY).parquet(root)
 
 
-def lake_days(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ``(year, month, day)`` already in the lake; empty when there is no lake."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], "year int, month int, day int")
-    return spark.read.parquet(root).select(*[F.col(c).cast("int").alias(c) for c in DAY]).distinct()
+def day_list(spark: SparkSession, root: str) -> list[tuple[int, int, int]]:
+    """The ``(year, month, day)`` folders of the lake, from a directory listing.
 
+    Only folder names are read (one entry per day held, like Spark's own partition
+    discovery), so the cost does not grow with the files inside each day.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/year=*/month=*/day=*")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    days = set()
+    for st in statuses:
+        if not st.isDirectory():
+            continue
+        path = st.getPath()
+        d, m, y = path.getName(), path.getParent().getName(), path.getParent().getParent().getName()
+        days.add((int(y.split("=", 1)[1]), int(m.split("=", 1)[1]), int(d.split("=", 1)[1])))
+    return sorted(days)
 
-def day_list(spark: SparkSession, root: str) -> list[tuple[int, int, int]]:
-    # One row per calendar day held: bounded metadata, like a partition listing.
-    return [tuple(r) for r in lake_days(spark, root).collect()]
+
+def lake_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``(year, month, day)`` already in the lake; empty when there is no lake."""
+    return _days_frame(spark, day_list(spark, root))
 
 
 def _days_frame(spark: SparkSession, days: list[tuple[int, int, int]]) -> DataFrame:
     return spark.createDataFrame(days, "year int, month int, day int")
 
 
+def _day_key() -> Column:
+    return F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+
+
 def append_new_days(events: DataFrame, root: str) -> DataFrame:
     """Appends the events of days the lake lacks; days it already holds are skipped whole.
 
@@ -110,6 +127,7 @@ def append_new_days(events: DataFrame, root: str) -> DataFrame:
     spark = events.sparkSession
     before = day_list(spark, root)
     dated = add_date_parts(events) if "year" not in events.columns else events
+    # One row per calendar day held: a small table whose size is bounded by the calendar.
     existing = F.broadcast(_days_frame(spark, before))
     fresh = dated.join(existing, DAY, "left_anti")
     _write_days(fresh, root, "append")
@@ -117,11 +135,16 @@ def append_new_days(events: DataFrame, root: str) -> DataFrame:
 
 
 def days_written_since(spark: SparkSession, root: str, before: list[tuple[int, int, int]]) -> DataFrame:
+    """Rows per day of the days that were not in ``before``.
+
+    The day test is a partition filter, so only the new day folders are opened.
+    """
     if not path_exists(spark, root):
         return spark.createDataFrame([], "year int, month int, day int, rows bigint")
-    lake = spark.read.parquet(root).select(*[F.col(c).cast("int").alias(c) for c in DAY])
-    new = lake.join(F.broadcast(_days_frame(spark, before)), DAY, "left_anti")
-    return new.groupBy(*DAY).agg(F.count("*").alias("rows"))
+    lake = spark.read.parquet(root)
+    if before:
+        lake = lake.filter(~_day_key().isin([y * 10000 + m * 100 + d for y, m, d in before]))
+    return lake.groupBy(*[F.col(c).cast("int").alias(c) for c in DAY]).agg(F.count("*").alias("rows"))
 
 
 def skipped_rows(events: DataFrame, lake: DataFrame) -> DataFrame:
