@@ -69,14 +69,18 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def makedirs(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def move_file(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -> None:
+    """Moves a file on any Hadoop file system, optionally setting its modification time."""
+    sp, fs = _fs(spark, src)
+    dp, _ = _fs(spark, dst)
+    fs.mkdirs(dp.getParent())
+    if not fs.rename(sp, dp):
+        raise OSError(f"could not move {src} to {dst}")
+    if mtime_ms is not None:
+        fs.setTimes(dp, int(mtime_ms), -1)
