@@ -71,7 +71,16 @@ class EventBatchWriter:
         return f"{self.output}/_{kind}/batch={batch_id}"
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        """The newest state row of an earlier batch and that batch's id."""
+        """The state row of the latest earlier batch and that batch's id.
+
+        Micro-batch ids are consecutive, so the previous batch's folder is read
+        directly; only when it is missing are the state folders listed.
+        """
+        if batch_id == 0:
+            return None, None
+        direct = self._batch_dir("state", batch_id - 1)
+        if path_exists(spark, direct):
+            return spark.read.parquet(direct).first(), batch_id - 1
         root = f"{self.output}/_state"
         if not path_exists(spark, root):
             return None, None
