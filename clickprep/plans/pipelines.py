@@ -6,7 +6,6 @@ wrote read back from storage, which also cuts the lineage for whatever runs next
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,22 +49,21 @@ def run_validation(events: DataFrame, users: DataFrame, as_of, output: str) -> D
     ``output/users`` and ``output/products`` as CSV (nested user fields as JSON
     text); the results go to ``output/quality_results`` as JSON.
 
-    The events are grouped by all their columns once and kept (memory, then disk)
-    for the job: the products, every event metric and the cleaned events all derive
-    from those distinct rows, so the event table is read and shuffled once.
+    The events are grouped by all their columns once and the distinct rows, with
+    their counts, are written to ``output/_event_groups``: the products, every event
+    metric and the cleaned events are all read from that table, so the event table
+    is read and shuffled once, and a lost executor costs a re-read, not a recompute.
     """
     spark = events.sparkSession
     events = drop_partition_columns(events)
-    groups = event_groups(events).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_csv(build_products(groups), f"{output}/products")
-        products = read_csv(spark, f"{output}/products", PRODUCT_SCHEMA)
-        results = quality_results(events, users, as_of, products=products, groups=groups)
-        save_quality_results(results, f"{output}/quality_results")
-        clean = apply_rules(groups, validation_event_rules(as_of)).select(*events.columns)
-        write_csv(clean, f"{output}/events")
-    finally:
-        groups.unpersist()
+    event_groups(events).write.mode("overwrite").parquet(f"{output}/_event_groups")
+    groups = spark.read.parquet(f"{output}/_event_groups")
+    write_csv(build_products(groups), f"{output}/products")
+    products = read_csv(spark, f"{output}/products", PRODUCT_SCHEMA)
+    results = quality_results(events, users, as_of, products=products, groups=groups)
+    save_quality_results(results, f"{output}/quality_results")
+    clean = apply_rules(groups, validation_event_rules(as_of)).select(*events.columns)
+    write_csv(clean, f"{output}/events")
     write_csv(clean_users(users), f"{output}/users")
     return load_quality_results(spark, f"{output}/quality_results")
 
