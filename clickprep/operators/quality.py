@@ -23,15 +23,19 @@ from clickprep.operators.cleaning import (
     ALLOWED_EVENT_TYPES, drop_partition_columns, validation_event_rules, user_rules,
 )
 from clickprep.operators.dimensions import build_products
-from clickprep.operators.eda import missing_counts
 from clickprep.schemas import DATE_PART_COLUMNS
 
 _N = "_n"
 
 
+# Columns where a NaN counts as missing, like a null.
+NAN_MISSING_COLUMNS = ("price",)
+
+
 def _missing(field: T.StructField) -> Column:
+    """Null; for a price column also NaN. A struct counts only when it is null as a whole."""
     c = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+    if field.name in NAN_MISSING_COLUMNS and isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
 
@@ -225,8 +229,9 @@ def quality_findings(results: DataFrame) -> DataFrame:
 
 
 def profile_missing(df: DataFrame) -> DataFrame:
-    """``(column, missing)``: nulls per top-level column, NaN counted for doubles."""
-    return missing_counts(df)
+    """``(column, missing)``: nulls per top-level column; a NaN price counts too."""
+    aggs = [F.count_if(_missing(f)).alias(f.name) for f in df.schema.fields]
+    return df.agg(*aggs).unpivot([], [f"`{f.name}`" for f in df.schema.fields], "column", "missing")
 
 
 def profile_missing_users(users: DataFrame) -> DataFrame:
@@ -441,8 +446,6 @@ def _missing_users_sql() -> str:
     parts = []
     for f in USER_SCHEMA.fields:
         cond = f'"{f.name}" IS NULL'
-        if isinstance(f.dataType, T.DoubleType):
-            cond += f' OR isnan("{f.name}")'
         parts.append(f"SELECT '{f.name}' AS \"column\", CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS missing FROM u")
     parts.append("SELECT 'city_from_address', CAST(count(*) FILTER (WHERE coalesce(address.city, '') = '') AS BIGINT) FROM u")
     latest = "u AS (SELECT * FROM user_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM user_snapshots))"
