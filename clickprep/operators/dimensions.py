@@ -7,7 +7,7 @@ its rows, so a product on a tenth of all events costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickprep.functions.parsing import parse_long
@@ -114,6 +114,33 @@ def snapshot_user_changes(users: DataFrame, column: str = "snapshot_date") -> Da
     return digests.select("id", change.alias("change")).filter(F.col("change").isNotNull())
 
 
+
+def snapshot_growth(users: DataFrame, column: str = "snapshot_date") -> DataFrame:
+    """Per snapshot date: users present, ids added and ids removed since the previous date.
+
+    Rows with a null id are ignored. Works on distinct ``(id, date)`` pairs: each
+    date is paired with its predecessor (one row per date), and the pairs present at
+    one date but not the other are found with anti joins on ``(id, date)``.
+    """
+    pairs = users.filter(F.col("id").isNotNull()).select("id", F.col(column).alias("d")).distinct()
+    dates = users.select(F.col(column).alias("d")).distinct()
+    order = Window.orderBy("d")
+    steps = dates.select("d", F.lag("d").over(order).alias("prev"))
+    present = pairs.groupBy("d").agg(F.count("*").alias("users"))
+    # Pairs of the current date whose id was absent at the previous date, and the reverse.
+    cur = pairs.join(steps, "d").filter(F.col("prev").isNotNull())
+    prev_pairs = pairs.select("id", F.col("d").alias("prev"))
+    added = (cur.join(prev_pairs, ["id", "prev"], "left_anti").groupBy("d").agg(F.count("*").alias("added")))
+    old = pairs.join(steps.select(F.col("prev").alias("d"), F.col("d").alias("next")), "d")
+    next_pairs = pairs.select("id", F.col("d").alias("next"))
+    removed = (old.join(next_pairs, ["id", "next"], "left_anti").groupBy("next")
+               .agg(F.count("*").alias("removed")).withColumnRenamed("next", "d"))
+    return (steps.join(present, "d", "left").join(added, "d", "left").join(removed, "d", "left")
+            .select(F.col("d").alias(column), F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
+                    F.coalesce("added", F.when(F.col("prev").isNull(), F.col("users")).otherwise(0)).cast("bigint").alias("added"),
+                    F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed")))
+
+
 # Reference SQL (DuckDB) for the product dimension derived from all lake events:
 # per attribute, the present value on the latest row, the greatest value on ties.
 BUILD_PRODUCTS_SQL = """
@@ -173,3 +200,17 @@ SELECT id, CASE WHEN id NOT IN (SELECT id FROM od) THEN 'added'
                 WHEN id NOT IN (SELECT id FROM nw) THEN 'removed' ELSE 'changed' END AS change
 FROM diff
 """
+
+# Reference SQL for users present, added and removed at each snapshot date.
+SNAPSHOT_GROWTH_SQL = """
+WITH p AS (SELECT DISTINCT id, snapshot_date AS d FROM user_snapshots WHERE id IS NOT NULL),
+s AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM (SELECT DISTINCT snapshot_date AS d FROM user_snapshots))
+SELECT s.d AS snapshot_date,
+       CAST((SELECT count(*) FROM p WHERE p.d = s.d) AS BIGINT) AS users,
+       CAST((SELECT count(*) FROM p WHERE p.d = s.d
+             AND (s.prev IS NULL OR p.id NOT IN (SELECT id FROM p q WHERE q.d = s.prev))) AS BIGINT) AS added,
+       CAST(CASE WHEN s.prev IS NULL THEN 0 ELSE
+            (SELECT count(*) FROM p WHERE p.d = s.prev AND p.id NOT IN (SELECT id FROM p q WHERE q.d = s.d)) END
+            AS BIGINT) AS removed
+FROM s
+"""

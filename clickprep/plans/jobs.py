@@ -240,6 +240,10 @@ def lake_day_counts(spark, data_dir):
     return quality.lake_day_counts(_lake(spark, data_dir))
 
 
+def snapshot_growth(spark, data_dir):
+    return dimensions.snapshot_growth(table(spark, data_dir, "user_snapshots"))
+
+
 def snapshot_user_changes(spark, data_dir):
     return dimensions.snapshot_user_changes(table(spark, data_dir, "user_snapshots"))
 

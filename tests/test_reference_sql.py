@@ -26,6 +26,7 @@ CASES = [
     ("parse_raw_events", jobs.parse_raw_events, ingestion.PARSED_RAW_EVENTS_SQL),
     ("new_user_ids", jobs.new_user_ids, dimensions.NEW_USER_IDS_SQL),
     ("snapshot_user_changes", jobs.snapshot_user_changes, dimensions.SNAPSHOT_USER_CHANGES_SQL),
+    ("snapshot_growth", jobs.snapshot_growth, dimensions.SNAPSHOT_GROWTH_SQL),
     ("top_categories_valid_events", jobs.top_categories_valid_events, jobs.TOP_CATEGORIES_VALID_EVENTS_SQL),
     ("ingest_drop_counts_by_file", jobs.ingest_drop_counts_by_file, jobs.INGEST_DROP_COUNTS_BY_FILE_SQL),
     ("frequency_encoding", jobs.frequency_encoding, features.FREQUENCY_ENCODING_SQL),
