@@ -140,7 +140,8 @@ class EventBatchWriter:
                 "day": F.lpad(F.dayofmonth("event_time").cast("string"), 2, "0"),
                 "batch": F.lit(batch_id),
             })
-            (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (dated.hint("rebalance", *DATE_PART_COLUMNS)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
             c = counted.get
             kept_n = fresh.count()
