@@ -77,75 +77,92 @@ def _prepared(spark, data_dir):
 # ---- approximate statistics -------------------------------------------------------
 
 def approx_distinct_users_daily(spark, data_dir):
+    """Distinct users per lake day from a sketch, small days recounted exactly."""
     return approx.approx_distinct_users_daily(_lake(spark, data_dir))
 
 
 def approx_price_quantiles(spark, data_dir):
+    """Approximate price quantiles of valid lake events (1/5/25/50/75/95/99%)."""
     return approx.approx_price_quantiles(_lake(spark, data_dir))
 
 
 def approx_top_products(spark, data_dir):
+    """The twenty products with most lake events."""
     return approx.approx_top_products(_lake(spark, data_dir))
 
 
 # ---- feature preparation and its statistics ---------------------------------------
 
 def feature_summary_stats(spark, data_dir):
+    """Min, max and mean of raw and scaled price and hour over the prepared rows."""
     return eda.summary_stats(_prepared(spark, data_dir))
 
 
 def price_histogram(spark, data_dir):
+    """Fifty equal-width bins of prepared prices, empty bins included."""
     return eda.histogram(_prepared(spark, data_dir), "price", 50)
 
 
 def price_density(spark, data_dir):
+    """Gaussian kernel density of prepared prices on 200 points, with its histogram overlay."""
     return eda.kde(_prepared(spark, data_dir), "price", 200, 50)
 
 
 def hourly_activity(spark, data_dir):
+    """Prepared events per UTC hour, all 24 hours present."""
     return eda.hourly_activity(_prepared(spark, data_dir))
 
 
 def event_type_counts(spark, data_dir):
+    """Prepared events per normalised event type."""
     return eda.event_type_counts(_prepared(spark, data_dir))
 
 
 def top_categories(spark, data_dir):
+    """The ten most frequent categories of the prepared rows."""
     return eda.top_categories(_prepared(spark, data_dir), 10)
 
 
 def feature_correlations(spark, data_dir):
+    """Pearson correlations between five prepared numeric features, long form."""
     return eda.correlation_matrix(_prepared(spark, data_dir))
 
 
 def top_missing_feature_columns(spark, data_dir):
+    """The ten feature columns with most missing values in the final features."""
     feats = features.prepare_features(_lake_events(spark, data_dir), _listings(spark, data_dir))
     return eda.top_missing_columns(feats, 10)
 
 
 def prepare_features(spark, data_dir):
+    """Writes the feature table for the recommender and returns it."""
     out = new_run_dir(spark, "features")
     return pipelines.write_features(_lake_events(spark, data_dir), _listings(spark, data_dir), out)
 
 
 def enrich_with_products(spark, data_dir):
+    """Lake events with category, brand and price taken from their current listing."""
     return features.enrich_with_products(_lake(spark, data_dir), _listings(spark, data_dir))
 
 
 def latest_catalog_products(spark, data_dir):
+    """The current listing of each catalogued product."""
     return _listings(spark, data_dir)
 
 
 def frequency_encoding(spark, data_dir):
+    """Each category and brand value's share of the prepared rows."""
     base = features.feature_base(_lake_events(spark, data_dir), _listings(spark, data_dir))
     return features.frequency_tables(base)
 
 
 def feature_scaling_parameters(spark, data_dir):
+    """The fitted median, minimum and maximum of the feature preparation."""
     return features.scaling_parameters(_lake_events(spark, data_dir), _listings(spark, data_dir))
 
 
 def top_categories_valid_events(spark, data_dir):
+    """Categories drawing the most validated events, by the products derived from events."""
     events = _lake_events(spark, data_dir)
     products = dimensions.build_products(events)
     valid = cleaning.clean_events(events, AS_OF)
@@ -155,6 +172,7 @@ def top_categories_valid_events(spark, data_dir):
 
 
 def validated_features(spark, data_dir):
+    """Writes features built from validated events and derived products, and returns them."""
     events = _lake_events(spark, data_dir)
     products = dimensions.build_products(events)
     valid = cleaning.clean_events(events, AS_OF)
@@ -165,10 +183,12 @@ def validated_features(spark, data_dir):
 # ---- ingestion -------------------------------------------------------------------
 
 def parse_raw_events(spark, data_dir):
+    """Delivered lines with their text typed and missing tokens nulled."""
     return raw.parse_raw_events(_raw(spark, data_dir))
 
 
 def ingest_events(spark, data_dir):
+    """Cleans delivered lines, writes the events table with its funnel, returns the events."""
     run = new_run_dir(spark, "ingest_events")
     events, _ = ingestion.ingest_events(_raw(spark, data_dir), f"{run}/events", AS_OF,
                                         funnel_output=f"{run}/funnel")
@@ -176,41 +196,50 @@ def ingest_events(spark, data_dir):
 
 
 def ingest_drop_counts(spark, data_dir):
+    """Delivered lines per first failed ingestion rule, surplus repeats and kept lines."""
     return ingestion.ingest_funnel(raw.parse_raw_events(_raw(spark, data_dir)), AS_OF)
 
 
 def quarantined_raw_events(spark, data_dir):
+    """Writes and returns the delivered lines rejected for price or time, verbatim."""
     out = new_run_dir(spark, "quarantine")
     ingestion.quarantine(_raw(spark, data_dir), AS_OF).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def distinct_user_ids(spark, data_dir):
+    """Valid user ids of the delivered lines, before any cleaning."""
     return dimensions.distinct_user_ids(_raw(spark, data_dir))
 
 
 def ingest_users(spark, data_dir):
+    """Writes one synthetic profile per delivered user id as JSON and returns them."""
     out = new_run_dir(spark, "users")
     return ingestion.ingest_users(_raw(spark, data_dir), out, PROFILE_SEED, AS_OF)
 
 
 def raw_numeric_type_check(spark, data_dir):
+    """Delivered lines whose price or user id text is present but not a number."""
     return quality.raw_numeric_type_check(_raw(spark, data_dir))
 
 
 def ingest_drop_counts_by_file(spark, data_dir):
+    """Per delivered file: lines and lines failing the price or time rule."""
     return ingestion.funnel_by_file(_raw(spark, data_dir), AS_OF)
 
 
 def late_lines_by_file(spark, data_dir):
+    """Per delivered file: lines dropped as late under the arrival-order bound."""
     return lateness.late_lines_by_file(_raw(spark, data_dir), AS_OF)
 
 
 def new_user_ids(spark, data_dir):
+    """Delivered user ids without a profile in any snapshot, with line counts."""
     return dimensions.new_user_ids(_raw(spark, data_dir), table(spark, data_dir, "user_snapshots"))
 
 
 def export_users_json(spark, data_dir):
+    """Writes the newest users as JSON documents (nulls kept) and returns them."""
     out = new_run_dir(spark, "users_json")
     files.users_as_json(_latest_users(spark, data_dir)).write.mode("overwrite").text(out)
     return spark.read.text(out).withColumnRenamed("value", "json")
@@ -219,36 +248,44 @@ def export_users_json(spark, data_dir):
 # ---- the lake --------------------------------------------------------------------
 
 def publish_lake(spark, data_dir):
+    """Publishes cleaned events by day and users as a dated snapshot; reports what was written."""
     run = new_run_dir(spark, "publish_lake")
     return pipelines.publish_lake(_ingested(spark, data_dir), _latest_users(spark, data_dir),
                                   f"{run}/events", f"{run}/users", AS_OF)
 
 
 def skipped_late_rows(spark, data_dir):
+    """Cleaned rows a skip-existing lake load loses, per day already held."""
     return lake.skipped_rows(_ingested(spark, data_dir), _lake(spark, data_dir))
 
 
 def latest_user_snapshot(spark, data_dir):
+    """The rows of the newest user snapshot."""
     return _latest_users(spark, data_dir).select(*USER_COLUMNS)
 
 
 def scan_event_days(spark, data_dir):
+    """Lake events of March 2024, read through the day columns."""
     return lake.filter_days(_lake(spark, data_dir), SCAN_START, SCAN_END)
 
 
 def lake_day_counts(spark, data_dir):
+    """Per lake day: rows, distinct users and distinct sessions."""
     return quality.lake_day_counts(_lake(spark, data_dir))
 
 
 def snapshot_growth(spark, data_dir):
+    """Per snapshot date: users present, added and removed since the previous date."""
     return dimensions.snapshot_growth(table(spark, data_dir, "user_snapshots"))
 
 
 def snapshot_user_changes(spark, data_dir):
+    """Ids added, removed or changed between the two newest snapshots."""
     return dimensions.snapshot_user_changes(table(spark, data_dir, "user_snapshots"))
 
 
 def export_validated_csv(spark, data_dir):
+    """Writes the validated events, users and products as CSV folders; returns their row counts."""
     run = new_run_dir(spark, "validated_csv")
     pipelines.run_validation(_lake_events(spark, data_dir), _latest_users(spark, data_dir), AS_OF, run)
     return (spark.read.option("header", True).csv(f"{run}/events")
@@ -262,35 +299,43 @@ def export_validated_csv(spark, data_dir):
 # ---- profiling and validation -----------------------------------------------------
 
 def profile_missing_events(spark, data_dir):
+    """Missing values per lake column."""
     return quality.profile_missing(_lake(spark, data_dir))
 
 
 def profile_missing_users(spark, data_dir):
+    """Missing values per column of the newest users, plus unusable cities."""
     return quality.profile_missing_users(_latest_users(spark, data_dir))
 
 
 def profile_duplicates(spark, data_dir):
+    """Surplus repeated event rows, user ids and catalogue product ids."""
     return quality.profile_duplicates(_lake(spark, data_dir), _latest_users(spark, data_dir),
                                       table(spark, data_dir, "product_catalog"))
 
 
 def invalid_event_types(spark, data_dir):
+    """Event type values outside the allowed set, with their row counts."""
     return quality.invalid_event_types(_lake(spark, data_dir))
 
 
 def profile_ranges(spark, data_dir):
+    """Non-positive prices, impossible ages, future events and empty sessions."""
     return quality.profile_ranges(_lake(spark, data_dir), _latest_users(spark, data_dir), AS_OF)
 
 
 def daily_quality_counts(spark, data_dir):
+    """Per lake day: rows, rule failures and surplus repeats."""
     return quality.daily_quality_counts(_lake(spark, data_dir), AS_OF)
 
 
 def unmatched_product_events(spark, data_dir):
+    """Lake events left without a price by the product join."""
     return features.unmatched_product_events(_lake(spark, data_dir), _listings(spark, data_dir))
 
 
 def run_validation(spark, data_dir):
+    """Profiles, cleans and saves events, users and products; returns the quality results."""
     run = new_run_dir(spark, "validation")
     return pipelines.run_validation(_lake_events(spark, data_dir), _latest_users(spark, data_dir), AS_OF, run)
 
@@ -300,41 +345,50 @@ def _results(spark, data_dir):
 
 
 def clean_events(spark, data_dir):
+    """Validation-cleaned lake events."""
     return cleaning.clean_events(_lake(spark, data_dir), AS_OF).select(*EVENT_COLUMNS)
 
 
 def clean_events_drop_counts(spark, data_dir):
+    """Lake events per first failed validation rule, surplus repeats and kept rows."""
     return clean_events_funnel(_lake(spark, data_dir), AS_OF)
 
 
 def clean_users(spark, data_dir):
+    """Validation-cleaned newest users with their city."""
     return cleaning.clean_users(_latest_users(spark, data_dir))
 
 
 def clean_users_drop_counts(spark, data_dir):
+    """Newest users per first failed rule and kept rows."""
     return clean_users_funnel(_latest_users(spark, data_dir))
 
 
 def build_products(spark, data_dir):
+    """The product dimension derived from all lake events."""
     return dimensions.build_products(_lake(spark, data_dir))
 
 
 def distinct_events(spark, data_dir):
+    """Lake events without exact repeats."""
     return cleaning.dedup_rows(_lake(spark, data_dir))
 
 
 def quality_summary(spark, data_dir):
+    """Rows read, kept and dropped for events, users and both."""
     counts = quality.row_counts(_lake_events(spark, data_dir), _latest_users(spark, data_dir), AS_OF)
     return quality.quality_summary(counts)
 
 
 def quality_findings(spark, data_dir):
+    """Writes the quality report and returns its findings."""
     results = _results(spark, data_dir)
     run = new_run_dir(spark, "quality_report")
     return write_quality_report(results, run)
 
 
 def duplicate_user_ids(spark, data_dir):
+    """Ids on several rows of the newest snapshot, with their count of distinct profiles."""
     return dimensions.duplicate_user_ids(_latest_users(spark, data_dir))
 
 
