@@ -51,6 +51,7 @@ def session_rule(name: str = "session", column: str = "user_session") -> Rule:
 
 
 def id_rule(name: str = "id", column: str = "id") -> Rule:
+    """Keeps rows with a non-null id."""
     return name, F.col(column).isNotNull()
 
 
@@ -91,30 +92,37 @@ def first_failed_rule(rules: Sequence[Rule]) -> Column:
 
 
 def filter_valid_price(df: DataFrame) -> DataFrame:
+    """Keeps prices above 0; null and NaN are dropped."""
     return apply_rules(df, [price_rule()])
 
 
 def filter_valid_time(df: DataFrame, column: str = "event_time") -> DataFrame:
+    """Drops rows whose time is missing or did not parse."""
     return df.filter(F.col(column).isNotNull())
 
 
 def filter_not_future(df: DataFrame, as_of) -> DataFrame:
+    """Keeps times not after ``as_of``; null times are dropped."""
     return apply_rules(df, [time_rule(as_of)])
 
 
 def filter_event_types(df: DataFrame, allowed: Sequence[str] = ALLOWED_EVENT_TYPES) -> DataFrame:
+    """Keeps allowed event types, compared exactly; null is dropped."""
     return apply_rules(df, [event_type_rule(allowed)])
 
 
 def filter_nonempty_session(df: DataFrame) -> DataFrame:
+    """Drops null and empty sessions; blank text stays."""
     return apply_rules(df, [session_rule()])
 
 
 def filter_id_present(df: DataFrame) -> DataFrame:
+    """Drops users without an id."""
     return df.dropna(subset=["id"])
 
 
 def filter_age_range(df: DataFrame, lo: int = 0, hi: int = 100) -> DataFrame:
+    """Keeps ages in ``[lo, hi]``; null ages are dropped."""
     return apply_rules(df, [age_rule(lo, hi)])
 
 
@@ -195,6 +203,7 @@ def clean_events(events: DataFrame, as_of, allowed: Sequence[str] = ALLOWED_EVEN
 
 
 def clean_events_funnel(events: DataFrame, as_of, allowed: Sequence[str] = ALLOWED_EVENT_TYPES) -> DataFrame:
+    """Validation funnel of lake events: type, price, time, session, duplicate, kept."""
     events = drop_partition_columns(events)
     return drop_funnel(events, validation_event_rules(as_of, allowed))
 
@@ -208,6 +217,7 @@ def extract_city(users: DataFrame, unknown: str = "unknown") -> DataFrame:
 
 
 def fill_unknown(df: DataFrame, columns: Sequence[str], value: str = "unknown") -> DataFrame:
+    """Fills nulls of the given text columns (those present) with ``value``."""
     present = [c for c in columns if c in df.columns]
     return df.fillna(value, subset=present) if present else df
 
@@ -222,6 +232,7 @@ def clean_users(users: DataFrame, lo: int = 0, hi: int = 100) -> DataFrame:
 
 
 def clean_users_funnel(users: DataFrame, lo: int = 0, hi: int = 100) -> DataFrame:
+    """User funnel: rows without id, rows with an implausible age, kept rows."""
     return rule_funnel(users, user_rules(lo, hi))
 
 

@@ -108,6 +108,7 @@ def value_counts(df: DataFrame, column: str, name: str = "rows", keep_null: bool
 
 
 def event_type_counts(df: DataFrame) -> DataFrame:
+    """Rows per non-null event type."""
     return value_counts(df, "event_type")
 
 
@@ -117,6 +118,7 @@ def top_values(df: DataFrame, column: str, k: int = 10, name: str = "rows") -> D
 
 
 def top_categories(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent categories, ties by category."""
     return top_values(df, "category_code", k)
 
 

@@ -70,6 +70,7 @@ def normalize_event_type(df: DataFrame, column: str = "event_type") -> DataFrame
 
 
 def event_weight(column: str = "event_type", weights: dict[str, int] | None = None, default: int = 1) -> Column:
+    """Interaction weight per event type as ``tinyint``; unlisted and null types get ``default``."""
     weights = EVENT_WEIGHTS if weights is None else weights
     expr = F.lit(default)
     by_weight: dict[int, list[str]] = {}
@@ -214,6 +215,7 @@ def feature_columns(df: DataFrame) -> list[str]:
 
 
 def select_features(df: DataFrame) -> DataFrame:
+    """Projects the feature columns in their fixed order."""
     return df.select(*feature_columns(df))
 
 

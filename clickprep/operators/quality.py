@@ -143,6 +143,7 @@ def user_quality(users: DataFrame, lo: int = 0, hi: int = 100, table: str = "use
 
 
 def product_quality(products: DataFrame, table: str = "products") -> DataFrame:
+    """Product metrics of the quality results: missing values, repeated ids, row count."""
     aggs, entries = [], []
     for f in products.schema.fields:
         aggs.append(F.count_if(_missing(f)).alias(f"miss_{f.name}"))

@@ -48,6 +48,7 @@ def write_users_json(users: DataFrame, path: str) -> None:
 
 
 def read_users_json(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Reads user documents with the declared nested schema (JSON Lines unless ``multi_line``)."""
     return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
@@ -63,4 +64,5 @@ def save_quality_results(results: DataFrame, path: str) -> None:
 
 
 def load_quality_results(spark: SparkSession, path: str) -> DataFrame:
+    """Reads stored quality results with their declared schema."""
     return spark.read.schema(QUALITY_SCHEMA).json(path)

@@ -63,6 +63,7 @@ def latest_snapshot(users: DataFrame, column: str = "snapshot_date") -> DataFram
 
 
 def scan_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Reads only the newest snapshot of a user lake, without its date column."""
     return latest_snapshot(spark.read.parquet(root))
 
 
@@ -182,6 +183,7 @@ def write_event_partitions(events: DataFrame, root: str, reprocess: bool = False
 
 
 def snapshot_path(root: str, as_of) -> str:
+    """The folder of the snapshot dated ``as_of`` below ``root``."""
     return f"{root.rstrip('/')}/snapshot_date={as_date(as_of).isoformat()}"
 
 

@@ -45,6 +45,7 @@ class _SnapshotWriter:
 def start_quality_counts(spark: SparkSession, landing: str, output: str, checkpoint: str, as_of,
                          fmt: str = "parquet", files_per_batch: int = 64,
                          available_now: bool = True) -> StreamingQuery:
+    """Starts the running quality counts over ``landing``; results go to ``output`` per batch."""
     counts = quality_counts(read_landing(spark, landing, fmt, files_per_batch), as_of)
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_SnapshotWriter(output))
               .option("checkpointLocation", checkpoint))

@@ -36,4 +36,5 @@ def start_user_refresh(spark: SparkSession, landing: str, output: str, checkpoin
 
 
 def read_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """The profiles appended so far by the user refresh stream."""
     return spark.read.schema(USER_SCHEMA).parquet(output)
