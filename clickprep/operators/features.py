@@ -81,6 +81,12 @@ def event_weight(column: str = "event_type", weights: dict[str, int] | None = No
     return expr.cast("tinyint")
 
 
+def encode_event_weight(df: DataFrame, column: str = "event_type", weights: dict[str, int] | None = None,
+                        default: int = 1) -> DataFrame:
+    """Adds ``event_weight`` from the event type (purchase 3, cart additions 2, else 1)."""
+    return df.withColumn("event_weight", event_weight(column, weights, default))
+
+
 def add_time_features(df: DataFrame, column: str = "event_time") -> DataFrame:
     """Full English weekday name and hour 0-23, in the session zone (UTC)."""
     return df.withColumns({
@@ -161,9 +167,9 @@ def feature_base(events: DataFrame, products: DataFrame) -> DataFrame:
     df = enrich_with_products(events, products).filter(F.col("event_time").isNotNull())
     df = normalize_event_type(df)
     df = fill_unknown(df, list(ENCODED_COLUMNS))
-    df = df.withColumn("price", F.when(~F.isnan("price"), F.col("price")))
+    df = coerce_numeric(df, "price")
     df = add_time_features(df)
-    return df.withColumn("event_weight", event_weight())
+    return encode_event_weight(df)
 
 
 def fit_price_parameters(base: DataFrame, approx_median: bool = False) -> dict:
@@ -178,18 +184,38 @@ def fit_price_parameters(base: DataFrame, approx_median: bool = False) -> dict:
     return params
 
 
+def coerce_numeric(df: DataFrame, column: str = "price") -> DataFrame:
+    """The column as a double; text that is not a number becomes null (NaN too)."""
+    c = F.col(column).try_cast("double")
+    return df.withColumn(column, F.when(~F.isnan(c), c))
+
+
+def impute_median(df: DataFrame, column: str, median: float) -> DataFrame:
+    """Fills nulls of ``column`` with a fitted median."""
+    return df.withColumn(column, F.coalesce(F.col(column), F.lit(median).cast("double")))
+
+
+def minmax_scale(df: DataFrame, column: str, lo: float | None, hi: float | None,
+                 output: str | None = None) -> DataFrame:
+    """``(x - lo) / (hi - lo)`` into ``output`` (default ``<column>_normalized``); a
+    constant column (``hi == lo``) scales to 0."""
+    output = output or f"{column}_normalized"
+    if lo is None or hi is None or hi == lo:
+        return df.withColumn(output, F.lit(0.0))
+    return df.withColumn(output, (F.col(column) - F.lit(float(lo))) / F.lit(float(hi) - float(lo)))
+
+
+def fixed_range_scale(df: DataFrame, column: str, hi: float = HOUR_SCALE, output: str | None = None) -> DataFrame:
+    """``x / hi`` into ``output``: a fixed range, whatever values occur."""
+    output = output or column.replace("_of_day", "") + "_normalized"
+    return df.withColumn(output, F.col(column) / F.lit(float(hi)))
+
+
 def impute_and_scale(base: DataFrame, params: dict) -> DataFrame:
     """Fills null prices with the fitted median, min-max scales price, scales the hour."""
-    median, lo, hi = params["price_median"], params["price_min"], params["price_max"]
-    df = base.withColumn("price", F.coalesce(F.col("price"), F.lit(median).cast("double")))
-    if lo is None or hi is None or hi == lo:
-        scaled = F.lit(0.0)
-    else:
-        scaled = (F.col("price") - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
-    return df.withColumns({
-        "price_normalized": scaled,
-        "hour_normalized": F.col("hour_of_day") / F.lit(HOUR_SCALE),
-    })
+    df = impute_median(base, "price", params["price_median"])
+    df = minmax_scale(df, "price", params["price_min"], params["price_max"])
+    return fixed_range_scale(df, "hour_of_day", HOUR_SCALE, "hour_normalized")
 
 
 def prepared_rows(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:

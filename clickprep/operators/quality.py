@@ -243,15 +243,41 @@ def profile_missing_users(users: DataFrame) -> DataFrame:
     return users.agg(*aggs).unpivot([], names, "column", "missing")
 
 
+def profile_missing_city(users: DataFrame) -> DataFrame:
+    """One row: users whose address is absent or whose city is null or empty text."""
+    return users.agg(F.count_if(city_from_address_missing()).alias("city_from_address"))
+
+
+def profile_duplicate_rows(df: DataFrame) -> DataFrame:
+    """One row: surplus copies of whole rows (three equal rows count 2); nulls compare equal."""
+    every = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.agg((F.count("*") - F.count_distinct(every)).alias("duplicates"))
+
+
+def profile_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: surplus rows per key value; a null key is a value like any other."""
+    return df.agg((F.count("*") - F.count_distinct(F.struct(*keys))).alias("duplicates"))
+
+
+def profile_invalid_types(events: DataFrame, allowed: Sequence[str] = ALLOWED_EVENT_TYPES) -> DataFrame:
+    """One row: events whose type is not exactly an allowed one, null included."""
+    return events.agg(F.count_if(_invalid_type(allowed)).alias("invalid_event_type_count"))
+
+
+def profile_numeric_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, not_numeric)``: 1 when the column's declared type is not numeric."""
+    rows = [(c, 0 if isinstance(df.schema[c].dataType, T.NumericType) else 1) for c in columns]
+    return df.sparkSession.createDataFrame(rows, "column string, not_numeric int")
+
+
 def profile_duplicates(events: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
     """Surplus copies: whole event rows, user ids and catalogue product ids (null is a key)."""
-    ev = events.agg(F.count("*").alias("r"), F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in events.columns])).alias("d"))
-    us = users.agg(F.count("*").alias("r"), F.count_distinct(F.struct("id")).alias("d"))
-    pr = catalog.agg(F.count("*").alias("r"), F.count_distinct(F.struct("product_id")).alias("d"))
-    parts = [("events_full_duplicates", ev), ("users_duplicate_ids", us), ("products_duplicate_ids", pr)]
+    parts = [("events_full_duplicates", profile_duplicate_rows(events)),
+             ("users_duplicate_ids", profile_duplicate_keys(users, ["id"])),
+             ("products_duplicate_ids", profile_duplicate_keys(catalog, ["product_id"]))]
     out = None
     for name, w in parts:
-        row = w.select(F.lit(name).alias("metric"), (F.col("r") - F.col("d")).cast("bigint").alias("value"))
+        row = w.select(F.lit(name).alias("metric"), F.col("duplicates").cast("bigint").alias("value"))
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -31,14 +31,25 @@ def publish_lake(events: DataFrame, users: DataFrame, lake_root: str, users_root
     before = day_list(spark, lake_root)
     append_new_days(events, lake_root)
     days = days_written_since(spark, lake_root, before)
-    ev = days.agg(F.count("*").alias("partitions"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
     wrote = write_user_snapshot(users, users_root, as_of)
     user_rows = spark.read.parquet(snapshot_path(users_root, as_of)).count() if wrote else 0
-    us = spark.createDataFrame([("users", 1 if wrote else 0, user_rows)], "table string, partitions bigint, rows bigint")
+    return write_summary(days, 1 if wrote else 0, user_rows)
+
+
+def write_summary(event_days: DataFrame, user_partitions: int, user_rows: int) -> DataFrame:
+    """``(table, partitions, rows)`` for events, users and the total.
+
+    ``event_days`` holds one row per day partition newly written with its ``rows``;
+    days and snapshots that were skipped count 0.
+    """
+    spark = event_days.sparkSession
+    ev = event_days.agg(F.count("*").cast("bigint").alias("partitions"),
+                        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"))
+    us = spark.createDataFrame([("users", user_partitions, user_rows)], "table string, partitions bigint, rows bigint")
     parts = ev.select(F.lit("events").alias("table"), "partitions", "rows").unionByName(us)
-    typed = parts.select("table", F.col("partitions").cast("bigint"), F.col("rows").cast("bigint"))
-    total = typed.agg(F.lit("total").alias("table"), F.sum("partitions").alias("partitions"), F.sum("rows").alias("rows"))
-    return typed.unionByName(total.select("table", F.col("partitions").cast("bigint"), F.col("rows").cast("bigint")))
+    total = parts.agg(F.lit("total").alias("table"), F.sum("partitions").cast("bigint").alias("partitions"),
+                      F.sum("rows").cast("bigint").alias("rows"))
+    return parts.unionByName(total)
 
 
 def run_validation(events: DataFrame, users: DataFrame, as_of, output: str) -> DataFrame:

@@ -47,7 +47,7 @@ def filter_days(df: DataFrame, start=None, end=None) -> DataFrame:
     return df.filter(cond)
 
 
-def scan_event_days(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+def scan_event_partitions(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Reads the lake's events for the days in ``[start, end]``, all columns unchanged."""
     return filter_days(spark.read.parquet(root), start, end)
 

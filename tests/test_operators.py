@@ -63,7 +63,7 @@ def test_dedup_by_key_keeps_first_in_order(spark):
 def test_day_range_scan_prunes_lake_folders(spark):
     root = f"{new_run_dir(spark, 'scan_test')}/events"
     lake.stage_event_lake(jobs.table(spark, data_dir("sf0.001"), "event_lake"), root)
-    scanned = lake.scan_event_days(spark, root, "2024-03-01", "2024-03-31")
+    scanned = lake.scan_event_partitions(spark, root, "2024-03-01", "2024-03-31")
     rows = scanned.collect()
     march_days = {(r.year, r.month, r.day) for r in rows}
     assert scan_partitions(scanned) == len(march_days)
@@ -99,3 +99,35 @@ def test_reprocess_overwrites_only_present_days(spark):
     assert after.filter((F.col("year") == 2024) & (F.col("month") == 3) & (F.col("day") == 5)).count() == 1
     others = base.filter(~((F.col("year") == 2024) & (F.col("month") == 3) & (F.col("day") == 5))).count()
     assert after.count() == others + 1
+
+
+def test_named_feature_steps(spark):
+    from clickprep.operators import features
+
+    df = spark.createDataFrame([("1.5", 10), ("abc", 23), (None, 0), ("NaN", 5)], "price string, hour_of_day int")
+    coerced = features.coerce_numeric(df, "price")
+    assert [r.price for r in coerced.collect()] == [1.5, None, None, None]
+    filled = features.impute_median(coerced, "price", 2.0)
+    assert [r.price for r in filled.collect()] == [1.5, 2.0, 2.0, 2.0]
+    scaled = features.minmax_scale(filled, "price", 1.5, 2.0)
+    assert [r.price_normalized for r in scaled.collect()] == [0.0, 1.0, 1.0, 1.0]
+    constant = features.minmax_scale(filled, "price", 2.0, 2.0)
+    assert {r.price_normalized for r in constant.collect()} == {0.0}
+    hours = features.fixed_range_scale(df, "hour_of_day", 23.0, "hour_normalized")
+    assert [r.hour_normalized for r in hours.collect()] == [10 / 23, 1.0, 0.0, 5 / 23]
+    weights = features.encode_event_weight(spark.createDataFrame([("purchase",), ("cart",), (None,)], "event_type string"))
+    assert [r.event_weight for r in weights.collect()] == [3, 2, 1]
+
+
+def test_named_profiles(spark):
+    from clickprep.operators import quality
+
+    users = jobs.latest_user_snapshot(spark, data_dir("odd"))
+    city = quality.profile_missing_city(users).first()[0]
+    assert city == dict((r.column, r.missing) for r in jobs.profile_missing_users(spark, data_dir("odd")).collect())[
+        "city_from_address"]
+    flags = {r.column: r.not_numeric for r in quality.profile_numeric_types(users, ["age", "gender"]).collect()}
+    assert flags == {"age": 0, "gender": 1}
+    lake_events = jobs.table(spark, data_dir("odd"), "event_lake")
+    assert quality.profile_invalid_types(lake_events).first()[0] == sum(
+        r.rows for r in jobs.invalid_event_types(spark, data_dir("odd")).collect())
