@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickprep.functions.parsing import strip_unicode
 from clickprep.operators.cleaning import drop_partition_columns, fill_unknown, require_columns
 from clickprep.schemas import EVENT_COLUMNS
+from clickprep.session import new_run_dir
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 # Interaction weights: purchases count three times, cart additions twice, the rest once.
@@ -122,13 +123,15 @@ def frequency_tables(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, to
     return frequency_counts(df, columns).withColumn("share", share)
 
 
-def frequency_encode(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, total: int | None = None) -> DataFrame:
+def frequency_encode(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, total: int | None = None,
+                     table: DataFrame | None = None) -> DataFrame:
     """Adds ``<col>_encoded``: the share of rows carrying the row's value (0.0 for no match).
 
     Null values never match; fill them first when they should count as a value. The
-    frequency tables are joined back; adaptive execution broadcasts them when small.
+    frequency tables (``table``, computed when not given) are joined back; adaptive
+    execution broadcasts them when small.
     """
-    table = frequency_tables(df, columns, total)
+    table = frequency_tables(df, columns, total) if table is None else table
     out = df
     for c in columns:
         enc = table.filter(F.col("feature") == c).select(F.col("value").alias(c), F.col("share").alias(f"{c}_encoded"))
@@ -172,18 +175,6 @@ def feature_base(events: DataFrame, products: DataFrame) -> DataFrame:
     return encode_event_weight(df)
 
 
-def fit_price_parameters(base: DataFrame, approx_median: bool = False) -> dict:
-    """Fits the imputation and scaling parameters: one aggregate, one row to the driver.
-
-    Fails when rows exist but no valid price remains to take a median from.
-    """
-    row = price_statistics(base, approx=approx_median).first()
-    params = row.asDict()
-    if params["rows"] and params["price_median"] is None:
-        raise ValueError("no valid price remains to impute missing prices")
-    return params
-
-
 def coerce_numeric(df: DataFrame, column: str = "price") -> DataFrame:
     """The column as a double; text that is not a number becomes null (NaN too)."""
     c = F.col(column).try_cast("double")
@@ -218,15 +209,46 @@ def impute_and_scale(base: DataFrame, params: dict) -> DataFrame:
     return fixed_range_scale(df, "hour_of_day", HOUR_SCALE, "hour_normalized")
 
 
+def fit_feature_statistics(base: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS,
+                           approx_median: bool = False) -> tuple[dict, DataFrame]:
+    """Fits the price parameters and the frequency tables of ``base`` in one job.
+
+    The frequency counts of all encoded columns (each row counted under its value of
+    every column) and the one-row price statistics are written together to a fresh
+    folder below the shared folder; the statistics row has a null feature. Both
+    encodings then join that small table instead of recounting, and the parameters
+    are read from it. Fails when rows exist but no valid price remains.
+    """
+    spark = base.sparkSession
+    keys = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns]
+    counts = (base.select(F.explode(F.array(*keys)).alias("_k")).select("_k.feature", "_k.value")
+              .groupBy("feature", "value").agg(F.count("*").alias("rows")))
+    stats = price_statistics(base, approx=approx_median).select(
+        F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("value"), "*")
+    for c in ("imputed", "price_median", "price_min", "price_max"):
+        counts = counts.withColumn(c, F.lit(None).cast(stats.schema[c].dataType))
+    fit_dir = new_run_dir(spark, "feature_fit")
+    counts.unionByName(stats).write.parquet(fit_dir)
+    fitted = spark.read.parquet(fit_dir)
+    params = fitted.filter(F.col("feature").isNull()).drop("feature", "value").first().asDict()
+    if params["rows"] and params["price_median"] is None:
+        raise ValueError("no valid price remains to impute missing prices")
+    n = params["rows"]
+    share = F.col("rows") / F.lit(float(n)) if n else F.lit(None).cast("double")
+    tables = fitted.filter(F.col("feature").isNotNull()).select("feature", "value", "rows", share.alias("share"))
+    return params, tables
+
+
 def prepared_rows(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:
     """All feature columns, before the final de-duplication, plus ``day_of_week``.
 
     This is the frame the fitted statistics and the exploratory tables describe. The
-    price parameters are fitted here (one small job); the result stays lazy.
+    price parameters and frequency tables are fitted first (one small job); the
+    result stays lazy.
     """
     base = feature_base(events, products)
-    params = fit_price_parameters(base, approx_median)
-    df = frequency_encode(base, total=params["rows"])
+    params, tables = fit_feature_statistics(base, approx_median=approx_median)
+    df = frequency_encode(base, table=tables)
     df = impute_and_scale(df, params)
     return one_hot(df, "day_of_week", WEEKDAYS)
 
