@@ -86,7 +86,6 @@ def ingest_events(raw: DataFrame, output: str, as_of, funnel_output: str | None
     funnel = spark.createDataFrame(rows, "reason string, rows bigint")
     if funnel_output:
         funnel.coalesce(1).write.mode("overwrite").json(funnel_output)
-        funnel = spark.read.schema("reason string, rows bigint").json(funnel_output)
     if quarantine_output:
         quarantine(raw, as_of).write.mode("overwrite").parquet(quarantine_output)
     return written, funnel
