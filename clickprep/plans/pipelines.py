@@ -13,8 +13,7 @@ from clickprep.operators.cleaning import apply_rules, clean_users, drop_partitio
 from clickprep.operators.dimensions import build_products
 from clickprep.operators.features import prepare_features
 from clickprep.operators.quality import event_groups, quality_results
-from clickprep.schemas import PRODUCT_SCHEMA
-from clickprep.sources.files import load_quality_results, read_csv, save_quality_results, write_csv
+from clickprep.sources.files import load_quality_results, save_quality_results, write_csv
 from clickprep.sources.lake import (
     append_new_days, day_list, days_written_since, snapshot_path, write_user_snapshot,
 )
@@ -69,8 +68,8 @@ def run_validation(events: DataFrame, users: DataFrame, as_of, output: str) -> D
     events = drop_partition_columns(events)
     event_groups(events).write.mode("overwrite").parquet(f"{output}/_event_groups")
     groups = spark.read.parquet(f"{output}/_event_groups")
-    write_csv(build_products(groups), f"{output}/products")
-    products = read_csv(spark, f"{output}/products", PRODUCT_SCHEMA)
+    products = build_products(groups)
+    write_csv(products, f"{output}/products")
     results = quality_results(events, users, as_of, products=products, groups=groups)
     save_quality_results(results, f"{output}/quality_results")
     clean = apply_rules(groups, validation_event_rules(as_of)).select(*events.columns)
