@@ -39,13 +39,14 @@ def _range_stats(df: DataFrame, column: str) -> dict:
                   F.stddev_samp(x).alias("s")).first().asDict()
 
 
-def histogram(df: DataFrame, column: str = "price", bins: int = 50) -> DataFrame:
+def histogram(df: DataFrame, column: str = "price", bins: int = 50, stats: dict | None = None) -> DataFrame:
     """Equal-width bins from min to max, the last bin closed; empty bins included.
 
-    A constant column gets bins spanning ``value - 0.5`` to ``value + 0.5``.
+    A constant column gets bins spanning ``value - 0.5`` to ``value + 0.5``. ``stats``
+    may pass the column's known ``lo`` and ``hi`` (and ``n``, ``s``) to save a pass.
     """
     spark = df.sparkSession
-    st = _range_stats(df, column)
+    st = _range_stats(df, column) if stats is None else stats
     if st["lo"] is None:
         lo_v, hi_v = 0.0, 1.0
     elif st["hi"] == st["lo"]:
@@ -64,14 +65,17 @@ def histogram(df: DataFrame, column: str = "price", bins: int = 50) -> DataFrame
                     F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
 
 
-def kde(df: DataFrame, column: str = "price", points: int = 200, bins: int = 50) -> DataFrame:
+def kde(df: DataFrame, column: str = "price", points: int = 200, bins: int = 50,
+        stats: dict | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced from min to max.
 
     Bandwidth is Scott's rule, ``stddev * n^(-1/5)``. ``overlay`` rescales the density
     to the count scale of a ``bins``-bin histogram. A constant column has no curve.
+    ``stats`` may pass the column's known ``lo``, ``hi``, ``n`` (non-null count) and
+    ``s`` (sample standard deviation) to save a pass.
     """
     spark = df.sparkSession
-    st = _range_stats(df, column)
+    st = _range_stats(df, column) if stats is None else stats
     schema = "point int, x double, density double, overlay double"
     if st["lo"] is None or st["hi"] == st["lo"] or not st["s"]:
         return spark.createDataFrame([], schema)

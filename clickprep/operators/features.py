@@ -151,15 +151,35 @@ def price_statistics(df: DataFrame, column: str = "price", approx: bool = False)
         median.alias("price_median"),
         F.min(p).alias("_min"),
         F.max(p).alias("_max"),
+        F.avg(p).alias("_mean"),
+        F.var_samp(p).alias("_var"),
     )
     has_null = F.col("imputed") > 0
     return base.select(
         "rows", "imputed", "price_median",
         F.when(has_null, F.least("_min", "price_median")).otherwise(F.col("_min")).alias("price_min"),
         F.when(has_null, F.greatest("_max", "price_median")).otherwise(F.col("_max")).alias("price_max"),
+        F.col("_mean").alias("present_mean"), F.col("_var").alias("present_var"),
     )
 
 
+def filled_price_stddev(params: dict) -> float | None:
+    """Sample standard deviation of the prices after imputation, from fitted moments.
+
+    The filled prices are the present ones plus ``imputed`` copies of the median, so
+    their variance follows from the present prices' mean and variance.
+    """
+    n, k, med = params["rows"], params["imputed"], params["price_median"]
+    m = n - k
+    if n is None or n < 2 or med is None:
+        return None
+    mean_p = params["present_mean"] if m else 0.0
+    var_p = params["present_var"] if m > 1 and params["present_var"] is not None else 0.0
+    mean_f = (m * mean_p + k * med) / n
+    ss = (m - 1) * var_p + m * (mean_p - mean_f) ** 2 + k * (med - mean_f) ** 2
+    return max(ss / (n - 1), 0.0) ** 0.5
+
+
 def feature_base(events: DataFrame, products: DataFrame) -> DataFrame:
     """Joined, timed, normalised, filled and weighted rows; not encoded, prices not imputed.
 
@@ -225,7 +245,7 @@ def fit_feature_statistics(base: DataFrame, columns: Sequence[str] = ENCODED_COL
               .groupBy("feature", "value").agg(F.count("*").alias("rows")))
     stats = price_statistics(base, approx=approx_median).select(
         F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("value"), "*")
-    for c in ("imputed", "price_median", "price_min", "price_max"):
+    for c in ("imputed", "price_median", "price_min", "price_max", "present_mean", "present_var"):
         counts = counts.withColumn(c, F.lit(None).cast(stats.schema[c].dataType))
     fit_dir = new_run_dir(spark, "feature_fit")
     counts.unionByName(stats).write.parquet(fit_dir)
@@ -239,6 +259,18 @@ def fit_feature_statistics(base: DataFrame, columns: Sequence[str] = ENCODED_COL
     return params, tables
 
 
+def prepared_rows_with_parameters(events: DataFrame, products: DataFrame,
+                                  approx_median: bool = False) -> tuple[DataFrame, dict]:
+    """``prepared_rows`` and its fitted parameters, the filled prices' range, count and
+    standard deviation included, so statistics over the prices need no extra pass."""
+    base = feature_base(events, products)
+    params, tables = fit_feature_statistics(base, approx_median=approx_median)
+    params["price_stddev"] = filled_price_stddev(params)
+    df = frequency_encode(base, table=tables)
+    df = impute_and_scale(df, params)
+    return one_hot(df, "day_of_week", WEEKDAYS), params
+
+
 def prepared_rows(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:
     """All feature columns, before the final de-duplication, plus ``day_of_week``.
 
@@ -246,11 +278,7 @@ def prepared_rows(events: DataFrame, products: DataFrame, approx_median: bool =
     price parameters and frequency tables are fitted first (one small job); the
     result stays lazy.
     """
-    base = feature_base(events, products)
-    params, tables = fit_feature_statistics(base, approx_median=approx_median)
-    df = frequency_encode(base, table=tables)
-    df = impute_and_scale(df, params)
-    return one_hot(df, "day_of_week", WEEKDAYS)
+    return prepared_rows_with_parameters(events, products, approx_median)[0]
 
 
 def feature_columns(df: DataFrame) -> list[str]:
@@ -274,7 +302,8 @@ def prepare_features(events: DataFrame, products: DataFrame, approx_median: bool
 
 def scaling_parameters(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:
     """The fitted imputation and scaling parameters: rows, imputed, median, min and max."""
-    return price_statistics(feature_base(events, products), approx=approx_median)
+    stats = price_statistics(feature_base(events, products), approx=approx_median)
+    return stats.select("rows", "imputed", "price_median", "price_min", "price_max")
 
 
 # Reference SQL (DuckDB) for the prepared rows before imputation: lake events joined

@@ -98,14 +98,22 @@ def feature_summary_stats(spark, data_dir):
     return eda.summary_stats(_prepared(spark, data_dir))
 
 
+def _prepared_prices(spark, data_dir):
+    df, params = features.prepared_rows_with_parameters(_lake_events(spark, data_dir), _listings(spark, data_dir))
+    stats = {"lo": params["price_min"], "hi": params["price_max"], "n": params["rows"], "s": params["price_stddev"]}
+    return df, stats
+
+
 def price_histogram(spark, data_dir):
     """Fifty equal-width bins of prepared prices, empty bins included."""
-    return eda.histogram(_prepared(spark, data_dir), "price", 50)
+    df, stats = _prepared_prices(spark, data_dir)
+    return eda.histogram(df, "price", 50, stats)
 
 
 def price_density(spark, data_dir):
     """Gaussian kernel density of prepared prices on 200 points, with its histogram overlay."""
-    return eda.kde(_prepared(spark, data_dir), "price", 200, 50)
+    df, stats = _prepared_prices(spark, data_dir)
+    return eda.kde(df, "price", 200, 50, stats)
 
 
 def hourly_activity(spark, data_dir):
