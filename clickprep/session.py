@@ -38,7 +38,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="clickprep-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, path)
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 
