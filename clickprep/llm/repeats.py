@@ -210,16 +210,16 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     names = docs.columns
     blocks = B.block_count(docs, text, block_bytes)
     block = B.block_of([doc_id, text], blocks).alias("block")
-    narrow = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("id"), block)
-    wide = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("id"), block,
-                       *[F.col(c).alias(f"_{c}") for c in names if c != text])
+    # Both steps that need the texts take the same columns, so that Spark shuffles them once.
+    texts = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("id"), block,
+                        *[F.col(c).alias(f"_{c}") for c in names if c != text])
 
-    halves = (narrow.select("text", "block").mapInArrow(_send_halves(window_words, blocks), B.MESSAGE)
+    halves = (texts.select("text", "block").mapInArrow(_send_halves(window_words, blocks), B.MESSAGE)
               .groupBy("target").applyInArrow(_confirm_halves, B.MESSAGE))
-    windows = (narrow.groupBy("block").cogroup(halves.groupBy("target"))
+    windows = (texts.groupBy("block").cogroup(halves.groupBy("target"))
                .applyInArrow(_send_windows(window_words, blocks), B.MESSAGE)
                .groupBy("target").applyInArrow(_confirm_windows, B.MESSAGE))
     schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == text else f.dataType) for f in docs.schema]
                           + [T.StructField(c, T.LongType()) for c in RESULT_COLUMNS])
-    return (wide.groupBy("block").cogroup(windows.groupBy("target"))
+    return (texts.groupBy("block").cogroup(windows.groupBy("target"))
             .applyInArrow(_remove(window_words, text, names), schema))
