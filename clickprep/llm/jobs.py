@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickprep.llm import bpe, packing, private, repeats, rules
+from clickprep.llm import bpe, near_copies, packing, private, repeats, rules, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,13 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether the quality rules keep it."""
     judged = rules.judge_quality(_documents(spark, data_dir).select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of the same label: links, components and which vectors to keep."""
+    return vectors.link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of copies and near copies that each document belongs to, and which one stays."""
+    return near_copies.group_near_copies(_documents(spark, data_dir))
