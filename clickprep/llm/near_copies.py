@@ -28,9 +28,6 @@ SKETCHES = 10
 # Documents with a common sketch are compared in parts of this size.
 PART_ROWS = 256
 
-# Pairs whose smallest hashes agree in fewer places than this are not aligned. A pair at a
-# similarity of 0.8 falls below it less than once in a million cases.
-_SIGNATURE, _LEAST_AGREEMENT = 64, 0.55
 _SEEDS = mix(np.arange(1, 129, dtype=np.uint64))
 
 
@@ -126,18 +123,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARI
     return common / (total - common)
 
 
-def _signatures(shingles: list[np.ndarray]) -> np.ndarray:
-    starts = np.cumsum([0, *map(len, shingles)])[:-1]
-    together = np.concatenate(shingles)
-    return np.stack([np.minimum.reduceat(mix(together ^ seed), starts) for seed in _SEEDS[-_SIGNATURE:]], axis=1)
-
-
 def _compare(least: float):
     def compare(group: pa.Table) -> pa.Table:
         """Links that join the documents of one group into components, not every similar pair."""
         ids, component, stray = (group[c].to_numpy() for c in ("id", "component", "stray"))
         shingles = [window_hashes(np.frombuffer(w, dtype=np.uint16).astype(np.uint64), SHINGLE_WORDS) for w in group["words"].to_pylist()]
-        signs, sizes = _signatures(shingles), np.array([len(s) for s in shingles])
+        sizes = np.array([len(s) for s in shingles])
+        starts = np.cumsum(sizes) - sizes
+        distinct, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
         group_of = {int(c): int(c) for c in component}
 
         def find(x: int) -> int:
@@ -146,12 +139,15 @@ def _compare(least: float):
             return x
 
         links = []
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            likely = (signs[i] == signs[rest]).mean(axis=1) >= _LEAST_AGREEMENT
-            likely &= np.minimum(sizes[i], sizes[rest]) >= least * np.maximum(sizes[i], sizes[rest])
-            likely &= stray[i] | stray[rest]
-            for j in (np.flatnonzero(likely) + i + 1).tolist():
+        for i in np.flatnonzero(stray).tolist():
+            # What each text has in common with this one in any order bounds what it has in the same order.
+            here = np.zeros(len(distinct), dtype=bool)
+            here[numbers[starts[i]:starts[i] + sizes[i]]] = True
+            common = np.minimum(np.add.reduceat(here[numbers], starts, dtype=np.int64), sizes[i])
+            likely = common >= least * (sizes + sizes[i] - common) - 1e-6
+            likely[:i] &= ~stray[:i]
+            likely[i] = False
+            for j in np.flatnonzero(likely).tolist():
                 one, other = find(int(component[i])), find(int(component[j]))
                 if one != other and aligned_similarity(shingles[i], shingles[j], least) >= least:
                     group_of[max(one, other)] = min(one, other)
