@@ -7,13 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickprep.llm import bpe, near_copies, packing, private, repeats, rules, vectors
+from clickprep.llm import bpe, main_text, near_copies, packing, perplexity, private, repeats, rules, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = main_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def judge_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of all documents labelled good and not toxic."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return perplexity.judge_by_perplexity(_documents(spark, data_dir), labels.where("quality = 1 and toxic = 0"))
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that stand in a 13-word passage of an earlier document, and a digest of what is left."""
     cut = repeats.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
