@@ -24,7 +24,9 @@ from pyspark.sql import types as T
 from clickprep.llm.words import hash_ranges, mix, text_slices
 
 # Distinct merged pre-tokens that a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+# Text encoded at once: splitting takes some 80 bytes for each byte of it.
+_SLICE_BYTES = 1 << 19
 
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 # White space by its Unicode property, as the split pattern's \s means it.
@@ -246,7 +248,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text") -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(text)):
+            for texts in text_slices(batch.column(text), _SLICE_BYTES):
                 ids, bounds = _encoder(name).encode(texts.data, texts.offsets)
                 part = batch.slice(texts.first_row, len(texts))
                 ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
