@@ -31,11 +31,15 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         moved = joined.select("b", "least").union(joined.select("a", "least")).toDF("a", "b")
-    return saved(moved.where("a > b").distinct())
+    moved = moved.where("a > b")
+    return saved(moved if large else moved.distinct())
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum(F.xxhash64("b", "a") % 998_244_353)).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either leads to one other node or is led to, but not both."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("leads"), F.lit(0).alias("led"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("leads").alias("leads"), F.max("led").alias("led"))
+    return ends.where("leads > 1 or (leads > 0 and led > 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,9 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component, which takes a number of rounds logarithmic in the size of a component.
     """
     edges = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while (now := _fingerprint(edges)) != before and now[0]:
-        before = now
+    while not _only_stars(edges):
         edges = _star(_star(edges, large=True), large=False)
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", "node"))

@@ -125,8 +125,8 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARI
 
 def _compare(least: float):
     def compare(group: pa.Table) -> pa.Table:
-        """Links that join the documents of one group into components, not every similar pair."""
-        ids, component, stray = (group[c].to_numpy() for c in ("id", "component", "stray"))
+        """Links between the components that one group's documents belong to, not every similar pair."""
+        component, stray = group["component"].to_numpy(), group["stray"].to_numpy()
         shingles = [window_hashes(np.frombuffer(w, dtype=np.uint16).astype(np.uint64), SHINGLE_WORDS) for w in group["words"].to_pylist()]
         sizes = np.array([len(s) for s in shingles])
         starts = np.cumsum(sizes) - sizes
@@ -151,7 +151,7 @@ def _compare(least: float):
                 one, other = find(int(component[i])), find(int(component[j]))
                 if one != other and aligned_similarity(shingles[i], shingles[j], least) >= least:
                     group_of[max(one, other)] = min(one, other)
-                    links.append((int(ids[i]), int(ids[j])))
+                    links.append((one, other))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return compare
@@ -172,7 +172,7 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     id: ``class_id``, the smallest id that its links lead to, and ``kept``, whether that is
     the document itself. Texts without words are copies of each other; texts of fewer than
     five words have exact copies only. Documents without an id are left out. Rows that
-    repeat an id are one document: its texts are all compared, and share a class.
+    repeat an id are one document; if their texts differ, the smallest of their classes counts.
 
     Documents with a common sketch are first compared within parts of ``part_rows``. Where
     a sketch has several parts, those that did not join its largest component are then
@@ -203,10 +203,11 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("all")).where("most.count < all"))
     split = large.join(saved(main.select("bucket", F.col("most.component").alias("main"))), "bucket").withColumn("stray", F.col("component") != F.col("main"))
     everywhere = F.when(F.col("stray"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array("part"))
-    bridges = _link(split.withColumn("part", F.explode(everywhere)), texts, min_similarity)
+    bridges = connected_components(_link(split.withColumn("part", F.explode(everywhere)), texts, min_similarity))
 
-    copies = features.join(exact, ["digest", "check"]).select(F.col("id").alias("a"), F.col("first").alias("b")).where("a != b")
-    classes = connected_components(links.union(bridges).union(copies))
-    return (rows.select("id").distinct().join(classes, F.col("id") == F.col("node"), "left")
-            .select(F.col("id").alias(doc_id), F.coalesce("component", "id").alias("class_id"))
+    copies = features.join(exact, ["digest", "check"]).select("id", "first")
+    joined = copies.join(found, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("class_id"))
+    return (joined.join(bridges, F.col("class_id") == F.col("node"), "left")
+            .groupBy("id").agg(F.min(F.coalesce("component", "class_id")).alias("class_id"))
+            .select(F.col("id").alias(doc_id), "class_id")
             .withColumn("kept", F.col(doc_id) == F.col("class_id")))
