@@ -20,14 +20,14 @@ MISSING_TOKENS = (
 )
 
 # A plain decimal number: optional minus, digits, optional dot and digits.
-_DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional minus and digits.
-_INTEGER_RE = r"^-?[0-9]+$"
+_INTEGER_RE = r"^-?[0-9]+\z"
 # ISO-like event times: date, space or T, clock, optional fraction of 1-6 digits,
 # then optionally Z, " UTC" or a +HH:MM / -HH:MM offset.
 _TIME_RE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.([0-9]{1,6}))?(Z| UTC|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.([0-9]{1,6}))?(Z| UTC|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 _WS = r"(?U)^\s+|\s+$"

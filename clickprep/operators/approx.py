@@ -1,7 +1,6 @@
 """Sketch-based statistics over the event lake, for volumes where exact answers cost a full sort.
 
-* distinct users per day: HyperLogLog++ (``approx_count_distinct``), 1% relative error,
-  with small days recounted exactly;
+* distinct users per day: one HyperLogLog sketch per day;
 * price quantiles: Greenwald-Khanna (``percentile_approx``) with rank error 1/accuracy;
 * heaviest products: per-product counts with map-side combining, then a top-k that
   keeps only ``k`` rows per task; counts are exact, hence within any error bound.
@@ -19,21 +18,14 @@ from clickprep.schemas import DATE_PART_COLUMNS
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def approx_distinct_users_daily(lake: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
+def approx_distinct_users_daily(lake: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null ``user_id`` per lake day (0 for a day without ids).
 
-    A HyperLogLog++ sketch per day gives the estimate. Days whose estimate is below
-    ``exact_below`` are recounted exactly: there a single register collision would be
-    a large relative error, and their distinct (day, user) pairs are few, so the
-    recount is a small shuffle restricted to those days by a semi join. Above the
-    threshold the sketch's relative standard error is ``rsd``.
+    One HyperLogLog sketch per day with ``2**lg_k`` registers: small days come out exact or
+    nearly so, large ones within about 2%.
     """
-    est = lake.groupBy(*DATE_PART_COLUMNS).agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select(*DATE_PART_COLUMNS)
-    exact = (lake.join(small, DATE_PART_COLUMNS, "left_semi").groupBy(*DATE_PART_COLUMNS)
-             .agg(F.count_distinct("user_id").alias("exact")))
-    return (est.join(exact, DATE_PART_COLUMNS, "left")
-            .select(*DATE_PART_COLUMNS, F.coalesce("exact", "est").cast("bigint").alias("users")))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
+    return lake.groupBy(*DATE_PART_COLUMNS).agg(F.coalesce(users, F.lit(0)).cast("bigint").alias("users"))
 
 
 def approx_price_quantiles(lake: DataFrame, quantiles: Sequence[float] = QUANTILES,

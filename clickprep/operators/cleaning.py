@@ -144,17 +144,17 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """One row per key: the first row in ``order_by`` order.
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], keep: str = "first") -> DataFrame:
+    """One row per key: the first row in ``order_by`` order, or the last with ``keep="last"``.
 
-    Expressed as ``max_by`` over a struct of the remaining columns rather than a
+    Expressed as ``min_by`` or ``max_by`` over a struct of the remaining columns rather than a
     window, so the key shuffle carries partial aggregates instead of every row.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(list(keys))
     rank = F.struct(*[o for o in order_by])
-    picked = F.min_by(F.struct(*others), rank).alias("_row")
+    picked = {"first": F.min_by, "last": F.max_by}[keep](F.struct(*others), rank).alias("_row")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 

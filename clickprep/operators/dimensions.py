@@ -88,9 +88,8 @@ def duplicate_user_ids(users: DataFrame) -> DataFrame:
 def snapshot_user_changes(users: DataFrame, column: str = "snapshot_date") -> DataFrame:
     """Ids added, removed or changed between the two newest snapshots.
 
-    Each id's profile set (its distinct rows) is summarised by an order-independent
-    digest: the count of distinct rows and the sum of their 64-bit hashes. Sets that
-    agree in both are treated as equal, so no id's rows are gathered in one place.
+    An id has changed if any of its distinct rows is in one of the snapshots only. Rows are
+    compared by all their values, in one aggregation by row and one by id.
     """
     # The two newest snapshot dates: two values to the driver.
     top = [r[0] for r in users.select(column).distinct().orderBy(F.desc(column)).limit(2).collect()]
@@ -98,21 +97,11 @@ def snapshot_user_changes(users: DataFrame, column: str = "snapshot_date") -> Da
     second = F.lit(top[1]) if len(top) > 1 else F.lit(None).cast(users.schema[column].dataType)
     body = [c for c in users.columns if c != column]
     two = users.filter(F.col("id").isNotNull() & ((F.col(column) == newest) | (F.col(column) == second)))
-    distinct_rows = two.select(F.when(F.col(column) == newest, "new").otherwise("old").alias("side"), *body).distinct()
-    digests = (distinct_rows.select("side", "id", F.xxhash64(*body).alias("h"), F.hash(*body).alias("h2"))
-               .groupBy("id").agg(
-                   F.count_if(F.col("side") == "new").alias("n_new"),
-                   F.count_if(F.col("side") == "old").alias("n_old"),
-                   F.sum(F.when(F.col("side") == "new", F.col("h").cast("decimal(38,0)"))).alias("s_new"),
-                   F.sum(F.when(F.col("side") == "old", F.col("h").cast("decimal(38,0)"))).alias("s_old"),
-                   F.sum(F.when(F.col("side") == "new", F.col("h2").cast("bigint"))).alias("t_new"),
-                   F.sum(F.when(F.col("side") == "old", F.col("h2").cast("bigint"))).alias("t_old"),
-               ))
-    change = (F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed")
-              .when((F.col("n_new") != F.col("n_old")) | (F.col("s_new") != F.col("s_old"))
-                    | (F.col("t_new") != F.col("t_old")), "changed"))
-    return digests.select("id", change.alias("change")).filter(F.col("change").isNotNull())
-
+    is_new = F.col(column) == newest
+    rows = two.groupBy(*body).agg(F.max(is_new).alias("_new"), F.max(~is_new).alias("_old"))
+    ids = rows.groupBy("id").agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"), F.max(F.col("_new") != F.col("_old")).alias("_differs"))
+    change = F.when(~F.col("_old"), "added").when(~F.col("_new"), "removed").when(F.col("_differs"), "changed")
+    return ids.select("id", change.alias("change")).filter(F.col("change").isNotNull())
 
 
 def snapshot_growth(users: DataFrame, column: str = "snapshot_date") -> DataFrame:

@@ -251,7 +251,7 @@ def fit_feature_statistics(base: DataFrame, columns: Sequence[str] = ENCODED_COL
     counts.unionByName(stats).write.parquet(fit_dir)
     fitted = spark.read.parquet(fit_dir)
     params = fitted.filter(F.col("feature").isNull()).drop("feature", "value").first().asDict()
-    if params["rows"] and params["price_median"] is None:
+    if params["price_median"] is None:
         raise ValueError("no valid price remains to impute missing prices")
     n = params["rows"]
     share = F.col("rows") / F.lit(float(n)) if n else F.lit(None).cast("double")

@@ -35,10 +35,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a headered CSV folder with a declared schema, columns bound by header name."""
+    """Reads a headered CSV folder with a declared schema; text may hold line breaks.
+
+    Every file's header must name the schema's columns in order, or the read fails.
+    """
     df = (spark.read.option("header", True).option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("enforceSchema", False).schema(schema).csv(path))
+          .option("enforceSchema", False).option("multiLine", True).schema(schema).csv(path))
     return df.select(*[f.name for f in schema.fields])
 
 

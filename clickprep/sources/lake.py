@@ -140,7 +140,7 @@ def days_written_since(spark: SparkSession, root: str, before: list[tuple[int, i
 
     The day test is a partition filter, so only the new day folders are opened.
     """
-    if not path_exists(spark, root):
+    if not day_list(spark, root):
         return spark.createDataFrame([], "year int, month int, day int, rows bigint")
     lake = spark.read.parquet(root)
     if before:

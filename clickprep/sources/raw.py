@@ -22,12 +22,15 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered event CSV files, all fields read as text and selected by header name.
 
     Nothing is inferred; quotes are doubled inside fields, and text is kept with its
-    spaces, as delivered, so ``parse_raw_events`` sees exactly what was sent.
+    spaces, as delivered, so ``parse_raw_events`` sees exactly what was sent. Files below
+    ``path`` must agree on their header; one that differs makes the read fail, as its
+    values would land in other columns.
     """
-    df = (spark.read.option("header", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("nullValue", None).option("emptyValue", "")
-          .option("inferSchema", False).csv(path))
+          .option("inferSchema", False))
+    df = reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
     cols = [F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
             for c in EVENT_COLUMNS]
     return df.select(*cols)

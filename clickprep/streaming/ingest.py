@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,8 +103,9 @@ class EventBatchWriter:
 
         # Greatest passing event time per arrival time in this batch, plus the carried
         # last group: one row per delivered file group, bounded by the trigger size.
-        groups = {r["arrived_at"]: r["gmax"] for r in parsed.filter(F.col("_reason").isNull())
-                  .groupBy("arrived_at").agg(F.max("event_time").alias("gmax")).collect()}
+        # Times are carried as microseconds since 1970, which no time zone can shift.
+        groups = {r["arrived"]: r["gmax"] for r in parsed.filter(F.col("_reason").isNull())
+                  .groupBy(F.unix_micros("arrived_at").alias("arrived")).agg(F.max(F.unix_micros("event_time")).alias("gmax")).collect()}
         if prev is not None and prev["last_arrived"] is not None:
             last = prev["last_arrived"]
             groups[last] = max(v for v in (groups.get(last), prev["max_at_last"]) if v is not None)
@@ -114,16 +115,11 @@ class EventBatchWriter:
             running = groups[arrived] if running is None else max(running, groups[arrived])
 
         # Lateness per line.
-        bound_rows = spark.createDataFrame(bounds, "arrived_at timestamp, _prior timestamp")
-        lines = parsed.join(F.broadcast(bound_rows), "arrived_at", "left")
-        late = F.unix_micros("event_time") < F.unix_micros("_prior") - F.lit(self.lateness_us)
+        bound_rows = spark.createDataFrame(bounds, "_arrived bigint, _prior bigint")
+        lines = parsed.join(F.broadcast(bound_rows), F.unix_micros("arrived_at") == F.col("_arrived"), "left")
+        late = F.unix_micros("event_time") < F.col("_prior") - F.lit(self.lateness_us)
         lines = lines.withColumn("_reason", F.coalesce(F.col("_reason"), F.when(late, F.lit("late"))))
-        counted = Observation(f"ingest_batch_{batch_id}")
-        lines = lines.observe(counted,
-                              F.count_if(F.col("_reason") == "price").alias("price"),
-                              F.count_if(F.col("_reason") == "time").alias("time"),
-                              F.count_if(F.col("_reason") == "late").alias("late"),
-                              F.count_if(F.col("_reason").isNull()).alias("candidates"))
+        c = {r["_reason"]: r["count"] for r in lines.groupBy("_reason").count().collect()}
         fresh = lines.filter(F.col("_reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates()
 
         # Repeats of rows kept by earlier batches: only the recent rows can match.
@@ -143,10 +139,9 @@ class EventBatchWriter:
             (dated.hint("rebalance", *DATE_PART_COLUMNS)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
-            c = counted.get
             kept_n = fresh.count()
-            funnel = [("price", c["price"]), ("time", c["time"]), ("late", c["late"]),
-                      ("duplicate", c["candidates"] - kept_n), ("kept", kept_n)]
+            funnel = [*[(reason, c.get(reason, 0)) for reason in ("price", "time", "late")],
+                      ("duplicate", c.get(None, 0) - kept_n), ("kept", kept_n)]
             (spark.createDataFrame(funnel, "reason string, rows bigint").coalesce(1)
              .write.mode("overwrite").parquet(self._batch_dir("funnel", batch_id)))
             (fresh.select(F.date_trunc("hour", "event_time").alias("window_start"),
@@ -164,9 +159,9 @@ class EventBatchWriter:
                 state = (prev["last_arrived"], prev["max_at_last"], before) if prev is not None else (None, None, None)
             recent = fresh if recent_prev is None else fresh.unionByName(recent_prev)
             if state[2] is not None:
-                recent = recent.filter(F.col("event_time") >= F.lit(state[2] - self.lateness))
+                recent = recent.filter(F.unix_micros("event_time") >= F.lit(state[2] - self.lateness_us))
             recent.write.mode("overwrite").parquet(self._batch_dir("recent", batch_id))
-            (spark.createDataFrame([state], "last_arrived timestamp, max_at_last timestamp, max_before timestamp")
+            (spark.createDataFrame([state], "last_arrived bigint, max_at_last bigint, max_before bigint")
              .coalesce(1).write.mode("overwrite").parquet(self._batch_dir("state", batch_id)))
         finally:
             fresh.unpersist()
