@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,21 +32,30 @@ def summary_stats(df: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> Da
     return wide.select(F.inline(rows))
 
 
-def _range_stats(df: DataFrame, column: str) -> dict:
+def _weight(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
+def _range_stats(df: DataFrame, column: str, weight: str | None) -> dict:
     """Minimum, maximum, count and sample standard deviation: one row to the driver."""
     x = F.col(column).cast("double")
-    return df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.count(x).alias("n"),
-                  F.stddev_samp(x).alias("s")).first().asDict()
+    w = F.when(x.isNotNull(), _weight(weight))
+    st = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.sum(w).alias("n"), (F.sum(w * x) / F.sum(w)).alias("mean")).first().asDict()
+    if st["n"] and st["n"] > 1:
+        away = x - F.lit(st["mean"])
+        st["s"] = (df.agg(F.sum(w * away * away)).first()[0] / (st["n"] - 1)) ** 0.5
+    return st
 
 
-def histogram(df: DataFrame, column: str = "price", bins: int = 50, stats: dict | None = None) -> DataFrame:
+def histogram(df: DataFrame, column: str = "price", bins: int = 50, weight: str | None = None) -> DataFrame:
     """Equal-width bins from min to max, the last bin closed; empty bins included.
 
-    A constant column gets bins spanning ``value - 0.5`` to ``value + 0.5``. ``stats``
-    may pass the column's known ``lo`` and ``hi`` (and ``n``, ``s``) to save a pass.
+    A constant column gets bins spanning ``value - 0.5`` to ``value + 0.5``. ``weight``
+    names a column that says how many rows each row stands for.
     """
     spark = df.sparkSession
-    st = _range_stats(df, column) if stats is None else stats
+    x = F.col(column).cast("double")
+    st = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     if st["lo"] is None:
         lo_v, hi_v = 0.0, 1.0
     elif st["hi"] == st["lo"]:
@@ -54,9 +63,8 @@ def histogram(df: DataFrame, column: str = "price", bins: int = 50, stats: dict
     else:
         lo_v, hi_v = st["lo"], st["hi"]
     lo, hi = F.lit(float(lo_v)), F.lit(float(hi_v))
-    x = F.col(column).cast("double")
     b = F.least(F.floor((x - lo) * bins / (hi - lo)), F.lit(bins - 1)).cast("int")
-    counts = df.filter(x.isNotNull()).select(b.alias("bin")).groupBy("bin").agg(F.count("*").alias("rows"))
+    counts = df.filter(x.isNotNull()).select(b.alias("bin"), _weight(weight).alias("rows")).groupBy("bin").agg(F.sum("rows").alias("rows"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     width = (hi - lo) / bins
     return (grid.join(counts, "bin", "left")
@@ -66,24 +74,23 @@ def histogram(df: DataFrame, column: str = "price", bins: int = 50, stats: dict
 
 
 def kde(df: DataFrame, column: str = "price", points: int = 200, bins: int = 50,
-        stats: dict | None = None) -> DataFrame:
+        weight: str | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced from min to max.
 
     Bandwidth is Scott's rule, ``stddev * n^(-1/5)``. ``overlay`` rescales the density
     to the count scale of a ``bins``-bin histogram. A constant column has no curve.
-    ``stats`` may pass the column's known ``lo``, ``hi``, ``n`` (non-null count) and
-    ``s`` (sample standard deviation) to save a pass.
+    ``weight`` names a column that says how many rows each row stands for.
     """
     spark = df.sparkSession
-    st = _range_stats(df, column) if stats is None else stats
+    st = _range_stats(df, column, weight)
     schema = "point int, x double, density double, overlay double"
-    if st["lo"] is None or st["hi"] == st["lo"] or not st["s"]:
+    if st["lo"] is None or st["hi"] == st["lo"] or not st.get("s"):
         return spark.createDataFrame([], schema)
     lo_v, hi_v, n_v = float(st["lo"]), float(st["hi"]), float(st["n"])
     h_v = float(st["s"]) * n_v ** -0.2
     step_v = (hi_v - lo_v) / (points - 1)
     x = F.col(column).cast("double")
-    values = df.filter(x.isNotNull()).groupBy(x.alias("p")).agg(F.count("*").alias("c"))
+    values = df.filter(x.isNotNull()).groupBy(x.alias("p")).agg(F.sum(_weight(weight)).alias("c"))
     grid = values.select("p", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     z = (F.lit(lo_v) + F.col("point") * F.lit(step_v) - F.col("p")) / F.lit(h_v)
     sums = grid.groupBy("point").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
@@ -105,10 +112,13 @@ def hourly_activity(df: DataFrame, column: str = "hour_of_day") -> DataFrame:
         "hour", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"))
 
 
-def value_counts(df: DataFrame, column: str, name: str = "rows", keep_null: bool = False) -> DataFrame:
-    """Rows per value of ``column``; nulls left out unless ``keep_null``."""
+def value_counts(df: DataFrame, column: str, name: str = "rows", keep_null: bool = False, weight: str | None = None) -> DataFrame:
+    """Rows per value of ``column``; nulls left out unless ``keep_null``.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
     src = df if keep_null else df.filter(F.col(column).isNotNull())
-    return src.groupBy(column).agg(F.count("*").alias(name))
+    return src.groupBy(column).agg((F.sum(weight) if weight else F.count("*")).alias(name))
 
 
 def event_type_counts(df: DataFrame) -> DataFrame:
@@ -116,14 +126,14 @@ def event_type_counts(df: DataFrame) -> DataFrame:
     return value_counts(df, "event_type")
 
 
-def top_values(df: DataFrame, column: str, k: int = 10, name: str = "rows") -> DataFrame:
+def top_values(df: DataFrame, column: str, k: int = 10, name: str = "rows", weight: str | None = None) -> DataFrame:
     """The ``k`` most frequent values; ties at the cut go to the smaller value."""
-    return value_counts(df, column, name, keep_null=True).orderBy(F.desc(name), F.asc(column)).limit(k)
+    return value_counts(df, column, name, keep_null=True, weight=weight).orderBy(F.desc(name), F.asc(column)).limit(k)
 
 
-def top_categories(df: DataFrame, k: int = 10) -> DataFrame:
+def top_categories(df: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """The ``k`` most frequent categories, ties by category."""
-    return top_values(df, "category_code", k)
+    return top_values(df, "category_code", k, weight=weight)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:

@@ -1,15 +1,11 @@
 """Feature preparation for the recommender.
 
-The flow is: left-join events to products (the product's category, brand and price
-replace the event's), drop rows without time, normalise the event type, fill
-unknown categories and brands, add time features and weights, frequency-encode
-category and brand, impute missing prices with the exact median, min-max scale the
-price, scale the hour, project the fixed feature columns and drop exact repeats.
-
-All fitted statistics (shares, median, minimum, maximum) are taken over the rows
-before the final de-duplication. Scalar statistics enter the row expressions as one
-scalar subquery; frequency tables are joined back, and adaptive execution turns
-those joins into broadcasts once it has measured the (small) tables.
+An event's category, brand and price are those of its product. So the timed events are
+counted per product once, and everything that is fitted (the shares of categories and
+brands, the median, minimum and maximum price) comes from that small table. The products
+are encoded, imputed and scaled there, and the events join them once. Weekday, hour and
+weight come from the event itself. Exact repeats are dropped last; the fitted statistics
+describe the rows before that.
 """
 
 from __future__ import annotations
@@ -57,11 +53,15 @@ def unmatched_product_events(events: DataFrame, products: DataFrame) -> DataFram
     """Event rows left without price by the product join: unlisted and listed-without-price."""
     listed = products.select("product_id", F.lit(True).alias("_listed"),
                              (F.col("price").isNull() | F.isnan("price")).alias("_no_price"))
-    j = events.select("product_id").join(listed, "product_id", "left")
-    return j.agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("_listed").isNull()).alias("unlisted"),
-        F.count_if(F.col("_listed") & F.col("_no_price")).alias("null_price"),
+    counts = events.groupBy("product_id").agg(F.count("*").alias("_rows")).join(listed, "product_id", "left")
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("_rows"))), F.lit(0))
+
+    return counts.agg(
+        rows(F.lit(True)).alias("rows"),
+        rows(F.col("_listed").isNull()).alias("unlisted"),
+        rows(F.col("_listed") & F.col("_no_price")).alias("null_price"),
     ).withColumn("missing_price", F.col("unlisted") + F.col("null_price"))
 
 
@@ -102,36 +102,39 @@ def one_hot(df: DataFrame, column: str, categories: Sequence[str], prefix: str |
     return df.withColumns({f"{prefix}_{v}": (F.col(column) == v).cast("tinyint") for v in categories})
 
 
-def frequency_counts(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS) -> DataFrame:
-    """``(feature, value, rows)`` for every column, in one pass with grouping sets."""
+def frequency_counts(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, weight: str | None = None) -> DataFrame:
+    """``(feature, value, rows)`` for every column, in one pass with grouping sets.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
     sets = [[F.col(c)] for c in columns]
     flags = [F.grouping(c).alias(f"_g_{c}") for c in columns]
-    counts = df.groupingSets(sets, *columns).agg(F.count("*").alias("rows"), *flags)
+    rows = F.sum(weight) if weight else F.count("*")
+    counts = df.groupingSets(sets, *columns).agg(rows.alias("_rows"), *flags)
     feature = F.coalesce(*[F.when(F.col(f"_g_{c}") == 0, F.lit(c)) for c in columns])
     value = F.coalesce(*[F.when(F.col(f"_g_{c}") == 0, F.col(c)) for c in columns])
-    return counts.select(feature.alias("feature"), value.alias("value"), F.col("rows"))
+    return counts.select(feature.alias("feature"), value.alias("value"), F.col("_rows").alias("rows"))
 
 
-def frequency_tables(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, total: int | None = None) -> DataFrame:
+def frequency_tables(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, total: int | None = None,
+                     weight: str | None = None) -> DataFrame:
     """``(feature, value, rows, share)``: each value's share of all rows, per column.
 
     ``total`` is the row count of ``df``; it is counted when not given.
     """
     if total is None:
-        total = df.count()
+        total = df.agg(F.sum(weight) if weight else F.count("*")).first()[0]
     share = F.col("rows") / F.lit(float(total)) if total else F.lit(None).cast("double")
-    return frequency_counts(df, columns).withColumn("share", share)
+    return frequency_counts(df, columns, weight).withColumn("share", share)
 
 
 def frequency_encode(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, total: int | None = None,
-                     table: DataFrame | None = None) -> DataFrame:
+                     weight: str | None = None) -> DataFrame:
     """Adds ``<col>_encoded``: the share of rows carrying the row's value (0.0 for no match).
 
-    Null values never match; fill them first when they should count as a value. The
-    frequency tables (``table``, computed when not given) are joined back; adaptive
-    execution broadcasts them when small.
+    Null values never match; fill them first when they should count as a value.
     """
-    table = frequency_tables(df, columns, total) if table is None else table
+    table = frequency_tables(df, columns, total, weight)
     out = df
     for c in columns:
         enc = table.filter(F.col("feature") == c).select(F.col("value").alias(c), F.col("share").alias(f"{c}_encoded"))
@@ -140,59 +143,52 @@ def frequency_encode(df: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS, to
     return out
 
 
-def price_statistics(df: DataFrame, column: str = "price", approx: bool = False) -> DataFrame:
+def price_statistics(df: DataFrame, column: str = "price", weight: str | None = None) -> DataFrame:
     """One row: rows, imputed (null prices), exact median of present prices, and the
     minimum and maximum after nulls are filled with that median."""
     p = F.col(column)
-    median = F.percentile_approx(p, 0.5, 10000).cast("double") if approx else F.median(p)
+    w = F.col(weight) if weight else F.lit(1).cast("long")
     base = df.agg(
-        F.count("*").alias("rows"),
-        F.count_if(p.isNull()).alias("imputed"),
-        median.alias("price_median"),
+        F.coalesce(F.sum(w), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(p.isNull(), w)), F.lit(0)).alias("imputed"),
+        F.percentile(p, F.lit(0.5), w).alias("price_median"),
         F.min(p).alias("_min"),
         F.max(p).alias("_max"),
-        F.avg(p).alias("_mean"),
-        F.var_samp(p).alias("_var"),
-    )
-    has_null = F.col("imputed") > 0
-    return base.select(
-        "rows", "imputed", "price_median",
-        F.when(has_null, F.least("_min", "price_median")).otherwise(F.col("_min")).alias("price_min"),
-        F.when(has_null, F.greatest("_max", "price_median")).otherwise(F.col("_max")).alias("price_max"),
-        F.col("_mean").alias("present_mean"), F.col("_var").alias("present_var"),
     )
+    # The median lies between the extremes, so filling nulls with it moves neither.
+    return base.select("rows", "imputed", "price_median", F.col("_min").alias("price_min"), F.col("_max").alias("price_max"))
 
 
-def filled_price_stddev(params: dict) -> float | None:
-    """Sample standard deviation of the prices after imputation, from fitted moments.
+def count_by_product(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The products of the timed events, each with the number of its events in ``rows``.
 
-    The filled prices are the present ones plus ``imputed`` copies of the median, so
-    their variance follows from the present prices' mean and variance.
+    Unknown categories and brands are filled. Unlisted products and events without a
+    product id have rows of their own, with a null price.
     """
-    n, k, med = params["rows"], params["imputed"], params["price_median"]
-    m = n - k
-    if n is None or n < 2 or med is None:
-        return None
-    mean_p = params["present_mean"] if m else 0.0
-    var_p = params["present_var"] if m > 1 and params["present_var"] is not None else 0.0
-    mean_f = (m * mean_p + k * med) / n
-    ss = (m - 1) * var_p + m * (mean_p - mean_f) ** 2 + k * (med - mean_f) ** 2
-    return max(ss / (n - 1), 0.0) ** 0.5
+    require_columns(events, CLICKSTREAM_REQUIRED, "clickstream")
+    require_columns(products, PRODUCT_REQUIRED, "products")
+    rows = events.filter(F.col("event_time").isNotNull()).groupBy("product_id").agg(F.count("*").alias("rows"))
+    joined = rows.join(products.select(*PRODUCT_REQUIRED), "product_id", "left")
+    return coerce_numeric(fill_unknown(joined, list(ENCODED_COLUMNS)), "price")
 
 
-def feature_base(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Joined, timed, normalised, filled and weighted rows; not encoded, prices not imputed.
+def fit_products(events: DataFrame, products: DataFrame) -> DataFrame:
+    """``count_by_product`` with encoded categories and brands, and imputed and scaled prices.
 
-    NaN prices are turned into nulls here, so later steps see one kind of missing price.
+    The table is written below the shared folder, so its size is known when the events
+    join it. Fails when no valid price remains.
     """
-    require_columns(events, CLICKSTREAM_REQUIRED, "clickstream")
-    require_columns(products, PRODUCT_REQUIRED, "products")
-    df = enrich_with_products(events, products).filter(F.col("event_time").isNotNull())
-    df = normalize_event_type(df)
-    df = fill_unknown(df, list(ENCODED_COLUMNS))
-    df = coerce_numeric(df, "price")
-    df = add_time_features(df)
-    return encode_event_weight(df)
+    spark = events.sparkSession
+    folder = new_run_dir(spark, "feature_fit")
+    count_by_product(events, products).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    fit = price_statistics(counts, weight="rows").first()
+    if fit["price_median"] is None:
+        raise ValueError("no valid price remains to impute missing prices")
+    fitted = frequency_encode(counts, total=fit["rows"], weight="rows")
+    fitted = minmax_scale(impute_median(fitted, "price", fit["price_median"]), "price", fit["price_min"], fit["price_max"])
+    fitted.write.parquet(f"{folder}/products")
+    return spark.read.parquet(f"{folder}/products")
 
 
 def coerce_numeric(df: DataFrame, column: str = "price") -> DataFrame:
@@ -222,63 +218,18 @@ def fixed_range_scale(df: DataFrame, column: str, hi: float = HOUR_SCALE, output
     return df.withColumn(output, F.col(column) / F.lit(float(hi)))
 
 
-def impute_and_scale(base: DataFrame, params: dict) -> DataFrame:
-    """Fills null prices with the fitted median, min-max scales price, scales the hour."""
-    df = impute_median(base, "price", params["price_median"])
-    df = minmax_scale(df, "price", params["price_min"], params["price_max"])
-    return fixed_range_scale(df, "hour_of_day", HOUR_SCALE, "hour_normalized")
-
-
-def fit_feature_statistics(base: DataFrame, columns: Sequence[str] = ENCODED_COLUMNS,
-                           approx_median: bool = False) -> tuple[dict, DataFrame]:
-    """Fits the price parameters and the frequency tables of ``base`` in one job.
-
-    The frequency counts of all encoded columns (each row counted under its value of
-    every column) and the one-row price statistics are written together to a fresh
-    folder below the shared folder; the statistics row has a null feature. Both
-    encodings then join that small table instead of recounting, and the parameters
-    are read from it. Fails when rows exist but no valid price remains.
-    """
-    spark = base.sparkSession
-    keys = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns]
-    counts = (base.select(F.explode(F.array(*keys)).alias("_k")).select("_k.feature", "_k.value")
-              .groupBy("feature", "value").agg(F.count("*").alias("rows")))
-    stats = price_statistics(base, approx=approx_median).select(
-        F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("value"), "*")
-    for c in ("imputed", "price_median", "price_min", "price_max", "present_mean", "present_var"):
-        counts = counts.withColumn(c, F.lit(None).cast(stats.schema[c].dataType))
-    fit_dir = new_run_dir(spark, "feature_fit")
-    counts.unionByName(stats).write.parquet(fit_dir)
-    fitted = spark.read.parquet(fit_dir)
-    params = fitted.filter(F.col("feature").isNull()).drop("feature", "value").first().asDict()
-    if params["price_median"] is None:
-        raise ValueError("no valid price remains to impute missing prices")
-    n = params["rows"]
-    share = F.col("rows") / F.lit(float(n)) if n else F.lit(None).cast("double")
-    tables = fitted.filter(F.col("feature").isNotNull()).select("feature", "value", "rows", share.alias("share"))
-    return params, tables
-
-
-def prepared_rows_with_parameters(events: DataFrame, products: DataFrame,
-                                  approx_median: bool = False) -> tuple[DataFrame, dict]:
-    """``prepared_rows`` and its fitted parameters, the filled prices' range, count and
-    standard deviation included, so statistics over the prices need no extra pass."""
-    base = feature_base(events, products)
-    params, tables = fit_feature_statistics(base, approx_median=approx_median)
-    params["price_stddev"] = filled_price_stddev(params)
-    df = frequency_encode(base, table=tables)
-    df = impute_and_scale(df, params)
-    return one_hot(df, "day_of_week", WEEKDAYS), params
-
-
-def prepared_rows(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:
+def prepared_rows(events: DataFrame, products: DataFrame) -> DataFrame:
     """All feature columns, before the final de-duplication, plus ``day_of_week``.
 
     This is the frame the fitted statistics and the exploratory tables describe. The
-    price parameters and frequency tables are fitted first (one small job); the
-    result stays lazy.
+    products are fitted first; the result stays lazy.
     """
-    return prepared_rows_with_parameters(events, products, approx_median)[0]
+    fitted = fit_products(events, products).drop("rows").withColumnRenamed("product_id", "_product")
+    timed = drop_partition_columns(events).drop(*fitted.columns).filter(F.col("event_time").isNotNull())
+    df = timed.join(fitted, F.col("product_id").eqNullSafe(F.col("_product")), "left").drop("_product")
+    df = encode_event_weight(add_time_features(normalize_event_type(df)))
+    df = fixed_range_scale(df, "hour_of_day", HOUR_SCALE, "hour_normalized")
+    return one_hot(df, "day_of_week", WEEKDAYS)
 
 
 def feature_columns(df: DataFrame) -> list[str]:
@@ -295,15 +246,14 @@ def select_features(df: DataFrame) -> DataFrame:
     return df.select(*feature_columns(df))
 
 
-def prepare_features(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:
+def prepare_features(events: DataFrame, products: DataFrame) -> DataFrame:
     """Feature rows: prepared, projected, then one row per distinct output row."""
-    return select_features(prepared_rows(events, products, approx_median)).dropDuplicates()
+    return select_features(prepared_rows(events, products)).dropDuplicates()
 
 
-def scaling_parameters(events: DataFrame, products: DataFrame, approx_median: bool = False) -> DataFrame:
+def scaling_parameters(events: DataFrame, products: DataFrame) -> DataFrame:
     """The fitted imputation and scaling parameters: rows, imputed, median, min and max."""
-    stats = price_statistics(feature_base(events, products), approx=approx_median)
-    return stats.select("rows", "imputed", "price_median", "price_min", "price_max")
+    return price_statistics(count_by_product(events, products), weight="rows")
 
 
 # Reference SQL (DuckDB) for the prepared rows before imputation: lake events joined

@@ -98,37 +98,34 @@ def feature_summary_stats(spark, data_dir):
     return eda.summary_stats(_prepared(spark, data_dir))
 
 
-def _prepared_prices(spark, data_dir):
-    df, params = features.prepared_rows_with_parameters(_lake_events(spark, data_dir), _listings(spark, data_dir))
-    stats = {"lo": params["price_min"], "hi": params["price_max"], "n": params["rows"], "s": params["price_stddev"]}
-    return df, stats
-
-
 def price_histogram(spark, data_dir):
     """Fifty equal-width bins of prepared prices, empty bins included."""
-    df, stats = _prepared_prices(spark, data_dir)
-    return eda.histogram(df, "price", 50, stats)
+    return eda.histogram(features.fit_products(_lake_events(spark, data_dir), _listings(spark, data_dir)), "price", 50, "rows")
 
 
 def price_density(spark, data_dir):
     """Gaussian kernel density of prepared prices on 200 points, with its histogram overlay."""
-    df, stats = _prepared_prices(spark, data_dir)
-    return eda.kde(df, "price", 200, 50, stats)
+    return eda.kde(features.fit_products(_lake_events(spark, data_dir), _listings(spark, data_dir)), "price", 200, 50, "rows")
+
+
+def _timed_events(spark, data_dir):
+    return _lake_events(spark, data_dir).filter(F.col("event_time").isNotNull())
 
 
 def hourly_activity(spark, data_dir):
     """Prepared events per UTC hour, all 24 hours present."""
-    return eda.hourly_activity(_prepared(spark, data_dir))
+    return eda.hourly_activity(features.add_time_features(_timed_events(spark, data_dir)))
 
 
 def event_type_counts(spark, data_dir):
     """Prepared events per normalised event type."""
-    return eda.event_type_counts(_prepared(spark, data_dir))
+    return eda.event_type_counts(features.normalize_event_type(_timed_events(spark, data_dir)))
 
 
 def top_categories(spark, data_dir):
     """The ten most frequent categories of the prepared rows."""
-    return eda.top_categories(_prepared(spark, data_dir), 10)
+    counts = features.count_by_product(_lake_events(spark, data_dir), _listings(spark, data_dir))
+    return eda.top_categories(counts, 10, weight="rows")
 
 
 def feature_correlations(spark, data_dir):
@@ -160,8 +157,9 @@ def latest_catalog_products(spark, data_dir):
 
 def frequency_encoding(spark, data_dir):
     """Each category and brand value's share of the prepared rows."""
-    base = features.feature_base(_lake_events(spark, data_dir), _listings(spark, data_dir))
-    return features.frequency_tables(base)
+    out = new_run_dir(spark, "product_counts")
+    features.count_by_product(_lake_events(spark, data_dir), _listings(spark, data_dir)).write.parquet(out)
+    return features.frequency_tables(spark.read.parquet(out), weight="rows")
 
 
 def feature_scaling_parameters(spark, data_dir):
@@ -173,19 +171,17 @@ def top_categories_valid_events(spark, data_dir):
     """Categories drawing the most validated events, by the products derived from events."""
     events = _lake_events(spark, data_dir)
     products = dimensions.build_products(events)
-    valid = cleaning.clean_events(events, AS_OF)
-    joined = features.enrich_with_products(valid, products)
-    filled = cleaning.fill_unknown(joined, ["category_code"])
-    return eda.top_values(filled, "category_code", 10, "events")
+    counts = features.count_by_product(cleaning.clean_events(events, AS_OF), products)
+    return eda.top_values(counts, "category_code", 10, "events", weight="rows")
 
 
 def validated_features(spark, data_dir):
     """Writes features built from validated events and derived products, and returns them."""
     events = _lake_events(spark, data_dir)
-    products = dimensions.build_products(events)
-    valid = cleaning.clean_events(events, AS_OF)
-    out = new_run_dir(spark, "validated_features")
-    return pipelines.write_features(valid, products, out)
+    run = new_run_dir(spark, "validated_features")
+    cleaning.clean_events(events, AS_OF).write.parquet(f"{run}/events")
+    dimensions.build_products(events).write.parquet(f"{run}/products")
+    return pipelines.write_features(spark.read.parquet(f"{run}/events"), spark.read.parquet(f"{run}/products"), f"{run}/features")
 
 
 # ---- ingestion -------------------------------------------------------------------
