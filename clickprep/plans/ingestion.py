@@ -1,16 +1,15 @@
 """Batch ingestion of delivered event files and of the user dimension.
 
-Cleaning order is price, then time, then exact repeats. The funnel is recorded with
-the cleaned table: per-rule counts are observed (``DataFrame.observe``) during the
-write itself, and the kept count comes from the written table, so recording it adds
-neither a second scan nor a second shuffle.
+Cleaning order is price, then time, then exact repeats. The recorded funnel is counted
+from data: the rules from the prices and times of the delivered lines, the kept rows from
+the written table. A task that runs again after a lost executor cannot count twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.functions.parsing import parse_decimal, parse_event_time, utc_instant
@@ -63,22 +62,17 @@ def ingest_events(raw: DataFrame, output: str, as_of, funnel_output: str | None
                   quarantine_output: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleans delivered lines and replaces the table at ``output``.
 
-    The per-rule counts are observed while the cleaned table is written (one scan of
-    the input); ``kept`` is the written row count and ``duplicate`` the rest of the
-    lines that passed both rules. Returns the written events (read back) and the
+    ``kept`` is the written row count and ``duplicate`` the rest of the lines that passed
+    both rules. Returns the written events (read back) and the
     funnel, which is also written as JSON to ``funnel_output`` when given. Rejected
     lines go to ``quarantine_output`` verbatim.
     """
     spark = raw.sparkSession
     reason = first_failed_rule(ingestion_rules(as_of))
-    observed = Observation("ingest_funnel")
-    parsed = parse_raw_events(raw).select(*EVENT_COLUMNS).observe(
-        observed,
-        F.count_if(reason == "price").alias("price"),
-        F.count_if(reason == "time").alias("time"),
-        F.count_if(reason.isNull()).alias("passed"))
+    parsed = parse_raw_events(raw).select(*EVENT_COLUMNS)
     apply_rules(parsed, ingestion_rules(as_of)).dropDuplicates().write.mode("overwrite").parquet(output)
-    counts = observed.get
+    counts = parsed.agg(F.count_if(reason == "price").alias("price"), F.count_if(reason == "time").alias("time"),
+                        F.count_if(reason.isNull()).alias("passed")).first()
     written = spark.read.parquet(output)
     kept = written.count()
     rows = [("price", counts["price"]), ("time", counts["time"]),

@@ -77,7 +77,7 @@ def _prepared(spark, data_dir):
 # ---- approximate statistics -------------------------------------------------------
 
 def approx_distinct_users_daily(spark, data_dir):
-    """Distinct users per lake day from a sketch, small days recounted exactly."""
+    """Distinct users per lake day from one sketch per day."""
     return approx.approx_distinct_users_daily(_lake(spark, data_dir))
 
 
@@ -386,9 +386,12 @@ def quality_summary(spark, data_dir):
 
 def quality_findings(spark, data_dir):
     """Writes the quality report and returns its findings."""
-    results = _results(spark, data_dir)
-    run = new_run_dir(spark, "quality_report")
-    return write_quality_report(results, run)
+    return write_quality_report(_results(spark, data_dir), new_run_dir(spark, "quality_report"))[0]
+
+
+def quality_report_document(spark, data_dir):
+    """Writes the quality report and returns its text, summary and findings in one document."""
+    return write_quality_report(_results(spark, data_dir), new_run_dir(spark, "quality_report"))[1]
 
 
 def duplicate_user_ids(spark, data_dir):

@@ -1,52 +1,77 @@
-"""The data-quality report: the summary and findings rendered as a Markdown document.
-
-The inputs are the quality results, a few dozen metric rows, so the document is
-assembled as a small DataFrame of ordered lines and written as one text file.
-"""
+"""The data-quality report: stored results, their findings, and one readable document."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickprep.operators.features import PRODUCT_REQUIRED
 from clickprep.operators.quality import quality_findings, quality_summary
+from clickprep.schemas import EVENT_COLUMNS, USER_COLUMNS
+from clickprep.sources.files import load_quality_results, save_quality_results
 
-_SECTION_TITLES = {
-    "missing_values": "Missing values",
-    "duplicates": "Duplicates",
-    "schema_issues": "Schema issues",
-    "range_issues": "Range issues",
+# Per table: its columns in order, and each reported check with its result.
+_COLUMNS = {"events": EVENT_COLUMNS, "users": [*USER_COLUMNS, "city_from_address"], "products": PRODUCT_REQUIRED}
+_CHECKS = {
+    "events": {
+        "Fully duplicate rows found": "events_full_duplicates",
+        "- Invalid event types": "invalid_event_type_count",
+        "- Price not numeric": "price_not_numeric",
+        "- Price <= 0": "invalid_price_count",
+        "- Future event_time": "future_event_count",
+        "- Empty user_session": "empty_session_count",
+    },
+    "users": {
+        "Duplicate user IDs found": "users_duplicate_ids",
+        "- Age not numeric": "age_not_numeric",
+        "- Age outside 0-100 range": "invalid_age_count",
+    },
+    "products": {"Duplicate product IDs found": "products_duplicate_ids"},
 }
 
 
-def report_lines(results: DataFrame) -> DataFrame:
-    """``(k, line)``: the report's lines with their order key."""
-    spark = results.sparkSession
-    summary = quality_summary(results)
-    findings = quality_findings(results)
-    head = spark.createDataFrame(
-        [(0, 0, "# Data quality report"), (0, 1, ""), (0, 2, "| table | original | cleaned | dropped | drop % |"),
-         (0, 3, "| --- | --- | --- | --- | --- |")], "s int, r int, line string")
-    order = F.when(F.col("table") == "events", 0).when(F.col("table") == "users", 1).otherwise(2)
-    srows = summary.select(F.lit(1).alias("s"), order.alias("r"), F.format_string(
-        "| %s | %d | %d | %d | %.2f |", "table", "original", "cleaned", "dropped", "drop_pct").alias("line"))
-    sec = F.col("section")
-    sec_order = F.when(sec == "missing_values", 0).when(sec == "duplicates", 1).when(sec == "schema_issues", 2).otherwise(3)
-    titles = F.create_map(*[x for k, v in _SECTION_TITLES.items() for x in (F.lit(k), F.lit(v))])
-    fheads = findings.select(sec_order.alias("o"), sec).distinct().select(
-        (F.lit(2) + F.col("o") * 2).alias("s"), F.lit(0).alias("r"),
-        F.concat(F.lit("\n## "), titles[sec]).alias("line"))
-    frows = findings.select((F.lit(3) + sec_order * 2).alias("s"),
-                            F.lit(0).alias("r"),
-                            F.format_string("- %s / %s: %s", "table", "metric", "finding").alias("line"))
-    return head.unionByName(srows).unionByName(fheads).unionByName(frows)
-
-
-def write_quality_report(results: DataFrame, output: str) -> DataFrame:
-    """Writes ``output/report.md`` and ``output/findings``; returns the findings read back."""
+def _percent(part: int, whole: int) -> str:
+    """To one decimal, halves up."""
+    tenths = (2000 * part + whole) // (2 * whole) if whole else 0
+    return f"{tenths // 10}.{tenths % 10}%"
+
+
+def report_document(results: DataFrame) -> str:
+    """The report's text: per table its rows, missing values and checks, then the summary.
+
+    ``results`` has one row per metric, a few dozen whatever the size of the tables.
+    """
+    values = {(r.table, r.metric): r.value for r in results.collect()}
+    findings = {(r.table, r.metric): r.finding for r in quality_findings(results).collect()}
+    summary = {r.table: r for r in quality_summary(results).collect()}
+    lines = []
+    for table, columns in _COLUMNS.items():
+        lines.append(f"{table.capitalize()} Dataset")
+        if rows := summary.get(table):
+            lines += [f"Total rows read: {rows.original}", f"Rows after cleaning: {rows.cleaned}", f"Rows dropped: {rows.dropped}"]
+        else:
+            lines.append(f"Total unique products: {values[table, 'products']}")
+        lines.append(f"Missing Values in {table.capitalize()}")
+        lines += [f"{c}: {values[table, c]}" for c in columns if values.get((table, c))]
+        for title, metric in _CHECKS[table].items():
+            lines.append(f"{title}: {(findings if title.startswith('-') else values)[table, metric]}")
+    lines.append("Summary")
+    for table in ("events", "users", "total"):
+        rows = summary[table]
+        lines.append(f"{table}: {rows.original} read, {rows.dropped} dropped ({_percent(rows.dropped, rows.original)})")
+    return "\n".join(lines)
+
+
+def write_quality_report(results: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Stores the quality results, their findings and the document; returns the last two read back.
+
+    The tables are profiled once: findings and document come from the stored results.
+    """
     spark = results.sparkSession
-    findings = quality_findings(results)
-    findings.write.mode("overwrite").parquet(f"{output}/findings")
-    lines = report_lines(results).orderBy("s", "r", "line").select("line")
-    lines.coalesce(1).write.mode("overwrite").text(f"{output}/report.md")
-    return spark.read.parquet(f"{output}/findings")
+    save_quality_results(results, f"{output}/quality_results")
+    stored = load_quality_results(spark, f"{output}/quality_results")
+    quality_findings(stored).write.mode("overwrite").parquet(f"{output}/findings")
+    document = spark.createDataFrame([(report_document(stored),)], "document string")
+    document.coalesce(1).write.mode("overwrite").text(f"{output}/report")
+    text = spark.read.text(f"{output}/report", wholetext=True).select(F.rtrim("value", F.lit("\n")).alias("document"))
+    return spark.read.parquet(f"{output}/findings"), text
