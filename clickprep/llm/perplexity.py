@@ -2,7 +2,8 @@
 
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing over four
 characters. Its counts live in tables, not in memory: each block of documents lists its
-distinct n-grams, joins fetch their probabilities, and the block scores its documents.
+distinct n-grams, joins fetch their probabilities, and the block scores its documents. The
+texts travel to their blocks compressed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from clickprep.llm.words import text_slices
 
 ORDER = 4
 BLOCK_BYTES = 16 << 20
+# A task compresses this many bytes of text at a time.
+PACK_BYTES = 32 << 20
 # A document is kept up to this quantile of the perplexities of trusted documents in its
 # language, times the tolerance. A short text says little about itself, so the threshold
 # rises by the leeway over the root of its length.
@@ -52,13 +56,44 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return gram.view(np.int64), bounds
 
 
-def _list_grams(docs: pa.Table, trusted: pa.Table) -> pa.Table:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses the documents of a task that go to the same block into one value, so that few bytes move."""
+    def pieces(docs: pa.Table) -> pa.RecordBatch:
+        docs = docs.take(np.argsort(docs["block"].to_numpy(), kind="stable"))
+        blocks, starts = np.unique(docs["block"].to_numpy(), return_index=True)
+        docs, packed = docs.drop_columns("block").combine_chunks(), []
+        for start, end in zip(starts, [*starts[1:], docs.num_rows]):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(docs.slice(start, end - start))
+            packed.append(out.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(packed, pa.binary())], names=["block", "docs"])
+
+    held, size = [], 0
+    for batch in batches:
+        for texts in text_slices(batch.column("text")):
+            held.append(batch.slice(texts.first_row, len(texts)))
+            size += len(texts.data)
+            if size > PACK_BYTES:
+                yield pieces(pa.Table.from_batches(held))
+                held, size = [], 0
+    if held:
+        yield pieces(pa.Table.from_batches(held))
+
+
+def _unpack(block: pa.Table) -> list[pa.RecordBatch]:
+    """The documents of a block; its many small pieces become one batch."""
+    parts = [pa.ipc.open_stream(docs.as_buffer()).read_all() for docs in block["docs"]] if block.num_rows else []
+    return pa.concat_tables(parts).combine_chunks().to_batches() if parts else []
+
+
+def _list_grams(block: pa.Table, trusted: pa.Table) -> pa.Table:
     """Distinct n-grams of a block, each with its count in the block's trusted documents."""
     grams, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    good = np.unique(trusted["id"].to_numpy()) if trusted.num_rows else np.zeros(0, dtype=np.int64)
-    if docs.num_rows:
-        known = np.isin(docs["id"].combine_chunks().fill_null(-1).to_numpy(zero_copy_only=False), good) & np.asarray(docs["id"].combine_chunks().is_valid())
-        for texts in text_slices(docs["text"].combine_chunks()):
+    good = trusted["id"].combine_chunks() if trusted.num_rows else pa.array([], pa.int64())
+    for part in _unpack(block):
+        known = pc.is_in(part.column("id"), value_set=good).to_numpy(zero_copy_only=False)
+        for texts in text_slices(part.column("text")):
             found, bounds = _grams(texts.data, texts.offsets)
             weight = np.repeat(known[texts.first_row:texts.first_row + len(texts)], np.diff(bounds))
             order = np.argsort(found)
@@ -68,22 +103,26 @@ def _list_grams(docs: pa.Table, trusted: pa.Table) -> pa.Table:
             counts.append(np.add.reduceat(weight, starts, dtype=np.int64) if len(starts) else counts[0])
     distinct, number = np.unique(np.concatenate(grams), return_inverse=True)
     total = np.bincount(number, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
-    home = (docs if docs.num_rows else trusted)["block"][0].as_py()
+    home = (block if block.num_rows else trusted)["block"][0].as_py()
     return pa.table({"block": pa.array(np.full(len(distinct), home, dtype=np.int32)), "gram": distinct, "count": total})
 
 
-def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+_SCORES = pa.schema([("id", pa.int64()), ("lang", pa.string()), ("perplexity", pa.float64()), ("size", pa.int64())])
+
+
+def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
     order = np.argsort(answers["gram"].to_numpy()) if answers.num_rows else np.zeros(0, dtype=np.int64)
     grams, chances = (answers[c].to_numpy()[order] for c in ("gram", "log_p")) if answers.num_rows else (order, order)
-    means, sizes = [], []
-    for texts in text_slices(docs["text"].combine_chunks()) if docs.num_rows else ():
-        found, bounds = _grams(texts.data, texts.offsets)
-        sums = np.r_[0.0, np.cumsum(chances[np.searchsorted(grams, found)])] if len(found) else np.zeros(1)
-        means.append(-(sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, np.diff(bounds)))
-        sizes.append(np.diff(bounds))
-    perplexity = np.exp(np.concatenate([*means, np.zeros(0)]))
-    return pa.table({"id": docs["id"], "lang": docs["lang"], "perplexity": perplexity,
-                     "size": np.concatenate([*sizes, np.zeros(0, dtype=np.int64)]).astype(np.int64)})
+    scored = []
+    for part in _unpack(block):
+        for texts in text_slices(part.column("text")):
+            found, bounds = _grams(texts.data, texts.offsets)
+            sums = np.r_[0.0, np.cumsum(chances[np.searchsorted(grams, found)])] if len(found) else np.zeros(1)
+            sizes = np.diff(bounds)
+            perplexity = np.exp(-(sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, sizes))
+            rows = part.slice(texts.first_row, len(texts))
+            scored.append(pa.RecordBatch.from_arrays([rows.column("id"), rows.column("lang"), pa.array(perplexity), pa.array(sizes.astype(np.int64))], schema=_SCORES))
+    return pa.Table.from_batches(scored, _SCORES)
 
 
 def _discounts(grams: DataFrame) -> Column:
@@ -129,14 +168,15 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_
     row. A null or empty text has a perplexity of 1; ids may repeat or be null.
     """
     blocks = B.block_count(docs, text, BLOCK_BYTES)
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    texts = texts.withColumn("block", B.block_of(["id"], blocks))
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    home = F.when(F.col("id").isNotNull(), B.block_of(["id"], blocks)).otherwise(B.block_of(["text"], blocks))
+    packed = texts.withColumn("block", home).mapInArrow(_pack, "block int, docs binary").groupBy("block")
     good = trusted.select(F.col(doc_id).cast("long").alias("id")).where("id is not null").distinct()
-    asked = saved(texts.groupBy("block").cogroup(good.withColumn("block", B.block_of(["id"], blocks)).groupBy("block"))
+    asked = saved(packed.cogroup(good.withColumn("block", B.block_of(["id"], blocks)).groupBy("block"))
                   .applyInArrow(_list_grams, "block int, gram long, count long"))
     model = kneser_ney(asked.groupBy("gram").agg(F.sum("count").alias("count"))).select("gram", F.log("p").alias("log_p"))
     answers = asked.select("block", "gram").join(model, "gram")
-    scored = saved(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, "id long, lang string, perplexity double, size long"))
+    scored = saved(packed.cogroup(answers.groupBy("block")).applyInArrow(_score, "id long, lang string, perplexity double, size long"))
     limits = (scored.join(good, "id", "left_semi").groupBy("lang")
               .agg((F.percentile_approx("perplexity", quantile, 10_000) * tolerance).alias("threshold")))
     limits = limits.withColumnRenamed("lang", "of")
