@@ -12,6 +12,10 @@ from clickprep.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 _TEXT_COLUMNS = ["event_type", "product_id", "category_id", "category_code", "brand", "user_session"]
 
+# Delivered CSV text is taken as it stands, with its spaces; quotes are doubled inside fields.
+DELIVERED_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                 "nullValue": None, "emptyValue": ""}
+
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """Delivered event lines stored as Parquet, every event field as text."""
@@ -26,10 +30,7 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     ``path`` must agree on their header; one that differs makes the read fail, as its
     values would land in other columns.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("nullValue", None).option("emptyValue", "")
-          .option("inferSchema", False))
+    reader = spark.read.options(**DELIVERED_CSV).option("inferSchema", False)
     df = reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
     cols = [F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
             for c in EVENT_COLUMNS]

@@ -34,18 +34,24 @@ from clickprep.functions.parsing import strip_unicode
 from clickprep.operators.cleaning import first_failed_rule, ingestion_rules
 from clickprep.schemas import DATE_PART_COLUMNS, EVENT_COLUMNS, RAW_EVENT_SCHEMA
 from clickprep.session import path_exists
-from clickprep.sources.raw import parse_raw_events
+from clickprep.sources.raw import DELIVERED_CSV, parse_raw_events
 
 STREAM_REASONS = ("price", "time", "late", "duplicate", "kept")
 
 
 def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet", files_per_batch: int = 64) -> DataFrame:
-    """New delivered files in ``landing`` as a stream, oldest first, with the raw schema."""
-    reader = (spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .option("latestFirst", False))
+    """New delivered files in ``landing`` as a stream, oldest first, with the raw schema.
+
+    CSV files hold the event columns in their fixed order, and one with another header makes
+    the stream fail. Their name and modification time stand for ``source_file`` and
+    ``arrived_at``.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(landing)
-    return reader.format(fmt).load(landing)
+        lines = reader.schema(RAW_EVENT_SCHEMA[:len(EVENT_COLUMNS)]).options(**DELIVERED_CSV).option("enforceSchema", False).csv(landing)
+        return lines.select(*EVENT_COLUMNS, F.col("_metadata.file_name").alias("source_file"),
+                            F.col("_metadata.file_modification_time").alias("arrived_at"))
+    return reader.schema(RAW_EVENT_SCHEMA).format(fmt).load(landing)
 
 
 class EventBatchWriter:
