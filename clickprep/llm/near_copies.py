@@ -8,13 +8,14 @@ are candidates; aligning their shingles decides.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickprep.llm.components import connected_components, saved
@@ -125,8 +126,11 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARI
 
 def _compare(least: float):
     def compare(group: pa.Table) -> pa.Table:
-        """Links between the components that one group's documents belong to, not every similar pair."""
-        component, stray = group["component"].to_numpy(), group["stray"].to_numpy()
+        """Links between the components that one group's documents belong to, not every similar pair.
+
+        Documents of side 0 are compared with each other, those of side 1 with those of side 2.
+        """
+        component, side = group["component"].to_numpy(), group["side"].to_numpy()
         shingles = [window_hashes(np.frombuffer(w, dtype=np.uint16).astype(np.uint64), SHINGLE_WORDS) for w in group["words"].to_pylist()]
         sizes = np.array([len(s) for s in shingles])
         starts = np.cumsum(sizes) - sizes
@@ -139,14 +143,16 @@ def _compare(least: float):
             return x
 
         links = []
-        for i in np.flatnonzero(stray).tolist():
+        for i in np.flatnonzero(side < 2).tolist():
             # What each text has in common with this one in any order bounds what it has in the same order.
             here = np.zeros(len(distinct), dtype=bool)
             here[numbers[starts[i]:starts[i] + sizes[i]]] = True
             common = np.minimum(np.add.reduceat(here[numbers], starts, dtype=np.int64), sizes[i])
             likely = common >= least * (sizes + sizes[i] - common) - 1e-6
-            likely[:i] &= ~stray[:i]
-            likely[i] = False
+            if side[i]:
+                likely &= side == 2
+            else:
+                likely[:i + 1] = False
             for j in np.flatnonzero(likely).tolist():
                 one, other = find(int(component[i])), find(int(component[j]))
                 if one != other and aligned_similarity(shingles[i], shingles[j], least) >= least:
@@ -158,11 +164,28 @@ def _compare(least: float):
 
 
 def _link(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """``members`` hold ``bucket, part, id, component, stray``."""
-    return (members.join(texts, "id").select("bucket", "part", "id", "component", "stray", "words")
+    """``members`` hold ``bucket, part, id, component, side``."""
+    return (members.join(texts, "id").select("bucket", "part", "id", "component", "side", "words")
             .groupBy("bucket", "part").applyInArrow(_compare(least), "a long, b long"))
 
 
+def _pair_parts(split: DataFrame, part_rows: int) -> DataFrame:
+    """Brings each stray together with all documents of its bucket and of about its length, two bounded parts at a time.
+
+    ``split`` holds ``bucket, id, level, component, stray``. Similar documents are at most
+    one level apart, so parts are filled in the order of levels and meet only those nearby.
+    """
+    levels = split.groupBy("bucket", "stray", "level").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("bucket", "stray").orderBy("level")) - F.col("rows")
+    place = F.col("before") + F.pmod(F.xxhash64("id", "bucket"), F.col("rows"))
+    placed = saved(split.join(levels.withColumn("before", before), ["bucket", "stray", "level"])
+                   .select("bucket", "id", "level", "component", "stray", F.struct("stray", F.floor(place / part_rows).alias("number")).alias("own")))
+    others = placed.groupBy("bucket", F.col("own").alias("other")).agg(F.min("level").alias("low"), F.max("level").alias("high"))
+    met = placed.join(others, "bucket").where("(stray or other.stray) and level between low - 1 and high + 1")
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return met.select("bucket", F.struct(F.least("own", "other"), F.greatest("own", "other")).alias("part"), "id", "component", side.alias("side"))
+
+
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_similarity: float = MIN_SIMILARITY,
                       sketches: int = SKETCHES, part_rows: int = PART_ROWS) -> DataFrame:
     """Groups documents that are copies of each other or nearly so.
@@ -176,34 +199,37 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Documents with a common sketch are first compared within parts of ``part_rows``. Where
     a sketch has several parts, those that did not join its largest component are then
-    compared with all of its documents, so that large groups lose no link and need no
-    comparison of all pairs.
+    compared with all of its documents whose length allows the similarity, two parts at a
+    time, so that large groups lose no link, and no task holds more than two parts.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    features = saved(rows.mapInArrow(_features(sketches), "id long, digest long, check long, sketches array<long>, words binary"))
+    # The shorter of two similar texts has at least ``min_similarity`` of the other's shingles:
+    # their levels differ by one at most. The small term keeps rounding from making it two.
+    shingles = F.greatest(F.length("words") / 2 - (SHINGLE_WORDS - 1), F.lit(1.0))
+    level = F.floor(F.log(shingles) / (1e-9 - math.log(max(min_similarity, 1e-9))))
+    features = saved(rows.mapInArrow(_features(sketches), "id long, digest long, check long, sketches array<long>, words binary").withColumn("level", level))
     exact = saved(features.groupBy("digest", "check").agg(F.min("id").alias("first")))
     firsts = features.join(exact, [features.digest == exact.digest, features.check == exact.check, features.id == exact["first"]], "left_semi")
     texts = firsts.select("id", "words")
 
-    places = (firsts.select("id", F.posexplode("sketches").alias("table", "sketch"))
-              .select("id", F.xxhash64("table", "sketch").alias("bucket")).distinct())
+    places = (firsts.select("id", "level", F.posexplode("sketches").alias("table", "sketch"))
+              .select("id", "level", F.xxhash64("table", "sketch").alias("bucket")).distinct())
     # Sketches shared by the very same documents give the same comparisons: one of them is enough.
     buckets = (places.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id") % 2_000_000_011).alias("members"),
                                             F.sum(F.xxhash64("id", F.lit(1)) % 2_000_000_011).alias("again"))
                .where("size > 1").groupBy("size", "members", "again").agg(F.min("bucket").alias("bucket")))
     parts = F.ceil(F.col("size") / part_rows).cast("int")
     members = saved(places.join(saved(buckets.select("bucket", "size")), "bucket")
-                    .select("bucket", "id", "size", F.pmod(F.xxhash64("id", "bucket"), parts).cast("int").alias("part")))
-    links = saved(_link(members.select("bucket", "part", "id", F.col("id").alias("component"), F.lit(True).alias("stray")), texts, min_similarity))
+                    .select("bucket", "id", "level", "size", F.pmod(F.xxhash64("id", "bucket"), parts).cast("int").alias("part")))
+    links = saved(_link(members.select("bucket", "part", "id", F.col("id").alias("component"), F.lit(0).alias("side")), texts, min_similarity))
 
     found = saved(connected_components(links))
     large = (members.where(F.col("size") > part_rows).join(found, F.col("id") == F.col("node"), "left")
-             .select("bucket", "id", "size", "part", F.coalesce("component", "id").alias("component")))
+             .select("bucket", "id", "level", F.coalesce("component", "id").alias("component")))
     main = (large.groupBy("bucket", "component").count().groupBy("bucket")
             .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("all")).where("most.count < all"))
     split = large.join(saved(main.select("bucket", F.col("most.component").alias("main"))), "bucket").withColumn("stray", F.col("component") != F.col("main"))
-    everywhere = F.when(F.col("stray"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array("part"))
-    bridges = connected_components(_link(split.withColumn("part", F.explode(everywhere)), texts, min_similarity))
+    bridges = connected_components(_link(_pair_parts(split, part_rows), texts, min_similarity))
 
     copies = features.join(exact, ["digest", "check"]).select("id", "first")
     joined = copies.join(found, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("class_id"))

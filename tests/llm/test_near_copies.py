@@ -5,6 +5,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickprep.llm import near_copies
 from clickprep.llm.near_copies import aligned_similarity, group_near_copies
 from tests.llm.test_vectors import components_by_search
 
@@ -81,3 +82,22 @@ def test_odd_rows(spark):
     got = {r.doc_id: r.class_id for r in group_near_copies(docs).collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7, 8: 7}
     assert group_near_copies(docs.limit(0)).count() == 0
+
+
+def test_unlike_documents_with_a_common_passage_meet_in_bounded_groups(spark, monkeypatch):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    footer, rows = words(60), []
+    for i in range(0, 600, 2):
+        text = words(rng.randint(40, 80)) + footer
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[3:]))]
+    largest, link = [], near_copies._link
+
+    def measured(members, *args):
+        largest.append(members.groupBy("bucket", "part").count().agg({"count": "max"}).first()[0])
+        return link(members, *args)
+
+    monkeypatch.setattr(near_copies, "_link", measured)
+    got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), part_rows=16).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+    assert len(largest) == 2 and max(largest) <= 4 * 16
