@@ -13,9 +13,13 @@ _SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
                 "option": {"option"}}
 _SPACED = frozenset(("br", "img", "wbr"))
 
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
+# A script, style or frame without an end tag goes on to the end of the page.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<(noscript|template|svg|math|object)(?=[\s/>])({_ATTRIBUTES}|[^>]*)>"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
+_HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("noscript", "template", "svg", "math", "object")}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
 
@@ -31,13 +35,15 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
     """``(path, text, share of the text in links)`` for each non-empty block, in page order.
 
     Inline elements do not end a block. Character references are decoded and white space
-    becomes one space. Scripts, styles and comments are no text.
+    becomes one space. Scripts, styles and comments are no text, nor is what stands in a
+    drawing, formula or embedded object; of one that is never closed only the tag is left out.
     """
     blocks: list[tuple[tuple[str, ...], str, float]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     path: tuple[str, ...] = ()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    never_closed: set[str] = set()
 
     def flush() -> None:
         nonlocal linked
@@ -52,12 +58,19 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
             parts.append(text)
             linked += len(text) * in_link
 
-    for m in _MARKUP.finditer(html):
+    while m := _MARKUP.search(html, at):
         add(html[at:m.start()])
         at = m.end()
-        if not m[3]:
+        if m[2]:
+            hidden = m[2].lower()
+            if hidden not in never_closed and not (hidden in ("svg", "math") and m[3].endswith("/")):
+                if end := _HIDDEN_END[hidden].search(html, at):
+                    at = end.end()
+                else:
+                    never_closed.add(hidden)
+        if not m[5]:
             continue
-        tag, closing = m[3].lower(), bool(m[2])
+        tag, closing = m[5].lower(), bool(m[4])
         if tag in _INLINE:
             in_link = not closing if tag == "a" else in_link
             if tag in _SPACED:
@@ -75,7 +88,7 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
             while stack and stack[-1][0] in _SELF_ENDING.get(tag, ()):
                 path = stack.pop()[1]
             stack.append((tag, path))
-            path = (*path, *_labels(tag, m[4]))
+            path = (*path, *_labels(tag, m[6]))
     add(html[at:])
     flush()
     return blocks

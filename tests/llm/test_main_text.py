@@ -22,6 +22,15 @@ def test_held_out_pages():
     assert sum(right) >= 0.99 * len(right)
 
 
+def test_drawings_hide_only_their_own_content():
+    texts = lambda html: [text for _, text, _ in page_blocks(html)]
+    for drawing in ('<svg class="i"/>', "<svg />", "<math/>", "<svg-icon></svg-icon>", "<object-view></object-view>", '<svg title="a>b"><text>no</text></SVG >',
+                    "<svg>", "<object data='x'>", "<script>no</script>", "<template><p>no</p></template>"):
+        assert texts(f"<p>one</p>{drawing}<p>two</p><svg-icon></svg-icon><p>three</p>") == ["one", "two", "three"], drawing
+    assert texts("<p>one</p><script>no <p>no</p>") == ["one"]
+    assert texts('<p>one</p><svg/><p>two</p><svg><text>no</text></svg><p>three</p>') == ["one", "two", "three"]
+
+
 def test_pages(spark):
     rows = [(1, PAGE, "x"), (2, None, "x"), (3, "", "x"), (4, "<html><body></body>", "x"), (5, "<article><p>" + "long " * 30_000, "x")]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, html string, text string")).collect()}
