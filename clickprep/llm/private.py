@@ -34,7 +34,10 @@ _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@\"'<>]+@[^\s/?#@\"'<>]+")
-_ACCOUNT = re.compile(r"(?:\s*[:=]\s*|\s+is\s+|\s+)[\"']?([A-Za-z0-9+/_-]{6,})")
+_BEFORE_VALUE = r"(?:\s*[:=]\s*|\s+is\s+|\s+)[\"']?"
+_ACCOUNT = re.compile(_BEFORE_VALUE + r"([A-Za-z0-9+/_-]{6,})")
+# Bank account numbers are printed in groups of four, of which the last may be shorter.
+_IBAN = re.compile(_BEFORE_VALUE + r"([A-Za-z]{2}[0-9]{2}(?:[ \u00a0]?[A-Za-z0-9]{4}){2,7}(?:[ \u00a0]?[A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])")
 
 
 @lru_cache(maxsize=1)
@@ -44,8 +47,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(sign, (sign if sign in "@+" else "0", 1))
     found.add_word("://", ("://", 3))
     for cue in ACCOUNT_CUES:
-        for form in {cue, cue.upper(), cue.capitalize(), cue.title()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -58,6 +60,20 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban(value: str) -> bool:
+    """The length and check digits of international bank account numbers."""
+    value = "".join(value.split())
+    return 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
+def _iban_span(text: str, start: int) -> tuple[int, int] | None:
+    """The account number that follows a cue, without the words after it that look like more groups."""
+    if m := _IBAN.match(text, start):
+        ends = [m.end(1), *(m.start(1) + gap.start() for gap in reversed(list(re.finditer(r"\s", m[1]))))]
+        return next(((m.start(1), end) for end in ends if iban(text[m.start(1):end])), None)
+    return None
+
+
 def _only_digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -66,7 +82,8 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by kind as in ``KINDS``, then by start."""
     found: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
     email_from = ip_from = card_from = login_from = account_from = 0
-    for last, (cue, size) in _anchors().iter(text):
+    # Cues count in any case. Of all letters only this one becomes longer in lower case.
+    for last, (cue, size) in _anchors().iter(text.replace("\u0130", "I").lower()):
         if cue == "0":
             if last >= card_from:
                 m = _CARD.match(text, last)
@@ -98,7 +115,12 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
                 login_from = m.end()
         elif last >= account_from:
             start = last - size + 1
-            if (start == 0 or not text[start - 1].isalnum()) and (m := _ACCOUNT.match(text, last + 1)):
+            if start > 0 and text[start - 1].isalnum():
+                continue
+            if span := _iban_span(text, last + 1):
+                found["account"].append(("account", *span))
+                account_from = span[1]
+            elif m := _ACCOUNT.match(text, last + 1):
                 if any("0" <= c <= "9" for c in m[1]):
                     found["account"].append(("account", m.start(1), m.end(1)))
                     account_from = m.end()

@@ -37,6 +37,19 @@ def test_cues_and_masking():
     assert mask(text, spans) == 'Log in at <login> or use token = "<account>" now; the token was lost.'
 
 
+def test_account_numbers_in_groups_and_cues_in_any_case():
+    # Specimen account numbers and a made-up key.
+    for text, want in [
+        ("IBAN: DE89 3704 0044 0532 0130 00 and more", "IBAN: <account> and more"),
+        ("iban BE68 5390 0754 7034 then pay", "iban <account> then pay"),
+        ("Iban is GB82 WEST 1234 5698 7654 32.", "Iban is <account>."),
+        ("IBAN=NO9386011117947", "IBAN=<account>"),
+        ("IBAN: DE88 3704 0044 0532 0130 00", "IBAN: DE88 3704 0044 0532 0130 00"),
+        ("\u0130 API key: a1b2c3d4, aPi_KeY=a1b2c3d4", "\u0130 API key: <account>, aPi_KeY=<account>"),
+    ]:
+        assert mask(text, find_private(text)) == want
+
+
 def test_long_runs_take_linear_time():
     for text in ("1" * 300_000, "1." * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000, "1 " * 150_000):
         find_private(text)
