@@ -13,11 +13,13 @@ BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-
 
 def canonical_url(url: Column) -> Column:
     """One form for all spellings of an address: no scheme, ``www.``, default port, fragment,
-    tracking parameters or trailing slash; lower-case host; parameters in order."""
-    host = F.regexp_replace(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1)), r"^www\.|:(80|443)?$", "")
-    path = F.regexp_replace(F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1), "/+$", "")
+    tracking parameters or trailing slash; lower-case host; parameters in order. Null if there is no host.
+
+    An address without ``//`` begins with its host."""
+    host = F.regexp_replace(F.lower(F.regexp_extract(url, r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?)?([^/?#]*)", 1)), r"^www\.|:(80|443)?$", "")
+    path = F.regexp_replace(F.regexp_extract(url, r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?[^/?#]*([^?#]*)", 1), "/+$", "")
     query = F.array_sort(F.filter(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"), lambda p: (p != "") & ~F.lower(p).rlike(TRACKING)))
-    return F.concat(host, path, F.when(F.size(query) > 0, F.concat(F.lit("?"), F.array_join(query, "&"))).otherwise(""))
+    return F.concat(F.when(host != "", host), path, F.when(F.size(query) > 0, F.concat(F.lit("?"), F.array_join(query, "&"))).otherwise(""))
 
 
 def _entries(headers: str) -> Column:

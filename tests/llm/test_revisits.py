@@ -14,6 +14,14 @@ def test_canonical_url(spark):
     assert [r[0] for r in got] == ["a.example/x?a=1&b=2"]
 
 
+def test_addresses_without_scheme_or_host(spark):
+    want = {"www.a.example/x?b=1": "a.example/x?b=1", "//A.example:443/x/": "a.example/x", "a.example:8080": "a.example:8080",
+            "dns:a.example": "dns:a.example", "a.example/to?u=http://b.example/y": "a.example/to?u=http://b.example/y",
+            "": None, "/x": None, "http:///x": None, "?a=1": None}
+    got = spark.createDataFrame([(u,) for u in want], "u string").select("u", canonical_url(F.col("u"))).collect()
+    assert {r[0]: r[1] for r in got} == want
+
+
 def test_equals_brute_force(spark):
     rng = random.Random(12)
     start = dt.datetime(2024, 5, 1)
