@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickprep.llm import bpe, main_text, near_copies, packing, perplexity, private, repeats, rules, vectors
+from clickprep.llm import alignment, bpe, main_text, near_copies, packing, perplexity, private, repeats, rules, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +73,13 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of copies and near copies that each document belongs to, and which one stays."""
     return near_copies.group_near_copies(_documents(spark, data_dir))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover each document, and how usual their pairs are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    linked = alignment.align_tokens(_documents(spark, data_dir).select("doc_id", "text"),
+                                    os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = alignment.count_links(linked.select("doc_id", *alignment.COUNT_COLUMNS, digest, "links_a", "links_b"))
+    return counted.select("doc_id", *alignment.COUNT_COLUMNS, "n_best", "count_sum", "groups_sha256")
