@@ -123,7 +123,8 @@ class Aligner:
         text_ends = np.r_[0, np.cumsum(np.array([len(r) for r in raw], dtype=np.int64) * keep)]
 
         # Between two neighbouring ends of either side lies the overlap of exactly one pair.
-        ends = np.union1d(a.ends, b.ends)
+        ends = np.sort(np.r_[a.ends, b.ends], kind="stable")
+        ends = ends[np.diff(ends, prepend=0) > 0]
         a_at, b_at = np.searchsorted(a.ends, ends), np.searchsorted(b.ends, ends)
         shared = (a.ends[a_at] == ends) & (b.ends[b_at] == ends)
         bounds = np.searchsorted(ends, text_ends, side="right")
