@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickprep.llm import alignment, bpe, main_text, near_copies, packing, perplexity, private, repeats, rules, vectors
+from clickprep.llm import alignment, bpe, languages, main_text, near_copies, packing, perplexity, private, repeats, rules, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,11 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     counted = alignment.count_links(linked.select("doc_id", *alignment.COUNT_COLUMNS, digest, "links_a", "links_b"))
     return counted.select("doc_id", *alignment.COUNT_COLUMNS, "n_best", "count_sum", "groups_sha256")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those with a known one."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+    model = languages.train(docs.where(~held_out))
+    return languages.identify_languages(docs.select("doc_id", "text", held_out), model).select("doc_id", "held_out", "lang_pred", "score")
