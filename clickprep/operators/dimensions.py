@@ -130,6 +130,55 @@ def snapshot_growth(users: DataFrame, column: str = "snapshot_date") -> DataFram
                     F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed")))
 
 
+def user_profile_history(users: DataFrame, column: str = "snapshot_date") -> DataFrame:
+    """Each distinct profile with the dates between which the snapshots hold it.
+
+    ``valid_from`` is the first snapshot of an unbroken run, ``valid_to`` the next one after
+    it, or null while the newest snapshot holds the profile. One that vanishes and returns has
+    several rows. Rows without an id are left out, but their snapshots count. One aggregation
+    by profile gathers its snapshot numbers, at most one for each date there is.
+    """
+    # One value per snapshot date, on the driver as in every partitioned read of the lake.
+    dates = sorted(r[0] for r in users.select(column).distinct().collect())
+    all_dates = F.array(*map(F.lit, dates)) if dates else F.array().cast("array<date>")
+    body = [c for c in users.columns if c != column]
+    held = (users.where(F.col("id").isNotNull()).groupBy(*body)
+            .agg(F.collect_set(F.array_position(all_dates, F.col(column)).cast("int")).alias("_held")))
+    first = F.sort_array(F.filter("_held", lambda i: ~F.array_contains("_held", i - 1)))
+    last = F.sort_array(F.filter("_held", lambda i: ~F.array_contains("_held", i + 1)))
+    runs = held.select(*body, F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("_run"))
+    return runs.select(*body, F.try_element_at(all_dates, F.col("_run.first")).alias("valid_from"),
+                       F.try_element_at(all_dates, F.col("_run.last") + 1).alias("valid_to"))
+
+
+def catalog_relistings(catalog: DataFrame) -> DataFrame:
+    """First and latest listing of every product with at least two different listings.
+
+    Among listings of one time, the one with the greatest price counts, then the greatest
+    category, null being least. A NaN price is read as null.
+    """
+    price = F.when(~F.isnan("price"), F.col("price"))
+    rows = catalog.withColumn("price", price).distinct()
+    listing = F.struct("price", "category_code", "listed_at")
+    latest = F.max_by(listing, F.struct("listed_at", "price", "category_code"))
+    # The first listing is the greatest row of the least time: times count down.
+    earliest = F.max_by(listing, F.struct(-F.unix_micros("listed_at"), "price", "category_code"))
+    ends = rows.groupBy("product_id").agg(F.count("*").alias("listings"), earliest.alias("first"), latest.alias("last")).where("listings > 1")
+    return ends.select("product_id", "listings", *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last")
+                                                   for c in ("listed_at", "category_code", "price")])
+
+
+# Reference SQL (DuckDB) for products listed more than once, first and latest listing.
+CATALOG_RELISTINGS_SQL = """
+WITH c AS (SELECT DISTINCT * REPLACE (CASE WHEN isnan(price) THEN NULL ELSE price END AS price) FROM product_catalog),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY listed_at, price DESC NULLS LAST, category_code DESC NULLS LAST) AS up,
+             row_number() OVER (PARTITION BY product_id ORDER BY listed_at DESC, price DESC NULLS LAST, category_code DESC NULLS LAST) AS down,
+             count(*) OVER (PARTITION BY product_id) AS listings FROM c)
+SELECT a.product_id, a.listings, a.listed_at AS first_listed_at, a.category_code AS first_category_code, a.price AS first_price,
+       b.listed_at AS last_listed_at, b.category_code AS last_category_code, b.price AS last_price
+FROM r a JOIN r b USING (product_id) WHERE a.up = 1 AND b.down = 1 AND a.listings > 1
+"""
+
 # Reference SQL (DuckDB) for the product dimension derived from all lake events:
 # per attribute, the present value on the latest row, the greatest value on ties.
 BUILD_PRODUCTS_SQL = """

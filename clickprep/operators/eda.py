@@ -140,11 +140,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
     """Pearson ``r`` for every ordered pair, in long form ``(a, b, r)``.
 
     Each unordered pair is one ``covar_samp`` in a single aggregate; ``r`` is null when
-    either column is constant (its standard deviation is 0), 1 on the diagonal otherwise.
+    either column is constant, 1 on the diagonal otherwise.
     """
     cols = list(columns)
     x = {c: F.col(c).cast("double") for c in cols}
     aggs = [F.stddev_samp(x[c]).alias(f"sd_{i}") for i, c in enumerate(cols)]
+    # A merged deviation of equal values may miss 0 by rounding; their extremes do not.
+    aggs += [(F.min(x[c]) < F.max(x[c])).alias(f"varies_{i}") for i, c in enumerate(cols)]
     for i in range(len(cols)):
         for j in range(i + 1, len(cols)):
             aggs.append(F.covar_samp(x[cols[i]], x[cols[j]]).alias(f"cv_{i}_{j}"))
@@ -153,7 +155,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             sd_a, sd_b = F.col(f"sd_{i}"), F.col(f"sd_{j}")
-            valid = (sd_a > 0) & (sd_b > 0)
+            valid = F.col(f"varies_{i}") & F.col(f"varies_{j}")
             if i == j:
                 r = F.when(valid, F.lit(1.0))
             else:

@@ -20,7 +20,7 @@ from clickprep.operators import approx, eda
 from clickprep.operators.cleaning import (
     clean_events_funnel, clean_users_funnel, drop_partition_columns,
 )
-from clickprep.operators import cleaning, dimensions, features, lateness, quality
+from clickprep.operators import activity, cleaning, dimensions, features, lateness, quality, sessions
 from clickprep.plans import ingestion, pipelines
 from clickprep.plans.report import write_quality_report
 from clickprep.schemas import EVENT_COLUMNS, USER_COLUMNS
@@ -399,6 +399,34 @@ def duplicate_user_ids(spark, data_dir):
     return dimensions.duplicate_user_ids(_latest_users(spark, data_dir))
 
 
+# ---- sessions, users and listings over time -----------------------------------------
+
+def related_products(spark, data_dir):
+    """For each product, the ten most alike in the sessions that touch them."""
+    return sessions.related_products(_lake_events(spark, data_dir), AS_OF)
+
+
+def session_funnel_daily(spark, data_dir):
+    """Sessions per day that viewed, then filled the cart, then bought."""
+    return sessions.session_funnel_daily(_lake_events(spark, data_dir), AS_OF)
+
+
+def user_activity_profile(spark, data_dir):
+    """Every valid user with what they did in the shop."""
+    events = cleaning.clean_events(_lake_events(spark, data_dir), AS_OF)
+    return activity.user_activity_profile(cleaning.clean_users(_latest_users(spark, data_dir)), events)
+
+
+def user_profile_history(spark, data_dir):
+    """Profile versions with the dates between which they held."""
+    return dimensions.user_profile_history(table(spark, data_dir, "user_snapshots").select(*USER_COLUMNS, "snapshot_date"))
+
+
+def catalog_relistings(spark, data_dir):
+    """First and latest listing of products that were listed more than once."""
+    return dimensions.catalog_relistings(table(spark, data_dir, "product_catalog"))
+
+
 # Reference SQL (DuckDB) for the categories drawing the most valid events: products
 # from all lake events, valid events from validation cleaning, ties by category.
 TOP_CATEGORIES_VALID_EVENTS_SQL = """

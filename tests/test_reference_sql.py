@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickprep.operators import cleaning, dimensions, features, quality
+from clickprep.operators import activity, cleaning, dimensions, features, quality, sessions
 from clickprep.plans import ingestion, jobs
 
 from .conftest import data_dir
@@ -45,6 +45,10 @@ CASES = [
     ("skipped_late_rows", jobs.skipped_late_rows, jobs.SKIPPED_LATE_ROWS_SQL),
     ("scan_event_days", jobs.scan_event_days, jobs.SCAN_EVENT_DAYS_SQL),
     ("latest_catalog_products", jobs.latest_catalog_products, jobs.LATEST_CATALOG_PRODUCTS_SQL),
+    ("related_products", jobs.related_products, sessions.RELATED_PRODUCTS_SQL),
+    ("session_funnel_daily", jobs.session_funnel_daily, sessions.SESSION_FUNNEL_DAILY_SQL),
+    ("user_activity_profile", jobs.user_activity_profile, activity.USER_ACTIVITY_PROFILE_SQL),
+    ("catalog_relistings", jobs.catalog_relistings, dimensions.CATALOG_RELISTINGS_SQL),
     ("validated_features", jobs.validated_features, jobs.VALIDATED_FEATURES_SQL),
 ]
 
