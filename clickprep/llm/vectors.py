@@ -24,15 +24,14 @@ TABLES, PROJECTIONS, CELL_WIDTH = 16, 10, 2.0
 PART_ROWS = 512
 
 
-def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, and the rows they come from; unusable vectors are left out."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    sizes = np.diff(column.offsets.to_numpy())
-    whole = np.flatnonzero(np.asarray(column.is_valid()) & (sizes > 0))
-    if not len(whole):
-        return np.zeros((0, 0)), whole
-    width = np.bincount(sizes[whole]).argmax()
-    whole = whole[sizes[whole] == width]
+def _lengths(column: pa.Array) -> np.ndarray:
+    """The length of each vector; 0 for a null."""
+    return np.where(np.asarray(column.is_valid()), np.diff(column.offsets.to_numpy()), 0)
+
+
+def _units(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of one length in double precision, and the rows they come from; unusable vectors are left out."""
+    whole = np.flatnonzero(_lengths(column) == width)
     places = column.offsets.to_numpy()[whole][:, None] + np.arange(width)
     values = column.values.cast(pa.float64()).to_numpy(zero_copy_only=False)[places]
     with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
@@ -46,22 +45,24 @@ def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _cells(tables: int, projections: int, width: float, seed: int):
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, rows = _units(batch.column("vector"))
-            if not len(rows):
-                continue
-            random = np.random.default_rng(seed)
-            lines = random.standard_normal((units.shape[1], tables * projections))
-            shifts = random.uniform(0, width, tables * projections)
-            grid = np.floor((units @ lines + shifts) / width).astype(np.int64).astype(np.uint64)
-            keys = np.zeros((len(rows), tables), dtype=np.uint64)
-            for step in range(projections):
-                keys = mix(keys * np.uint64(31) + grid[:, step::projections] + np.uint64(step))
-            flat = pa.array(keys.astype(np.int64).ravel())
-            part = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("label"), part.column("vector"),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, tables, dtype=np.int32)), flat)],
-                names=["id", "label", "vector", "cells"])
+            lengths = _lengths(batch.column("vector"))
+            for length in np.unique(lengths[lengths > 0]):
+                units, rows = _units(batch.column("vector"), length)
+                if not len(rows):
+                    continue
+                random = np.random.default_rng(seed)
+                lines = random.standard_normal((length, tables * projections))
+                shifts = random.uniform(0, width, tables * projections)
+                grid = np.floor((units @ lines + shifts) / width).astype(np.int64).astype(np.uint64)
+                keys = np.zeros((len(rows), tables), dtype=np.uint64)
+                for step in range(projections):
+                    keys = mix(keys * np.uint64(31) + grid[:, step::projections] + np.uint64(step))
+                flat = pa.array(keys.astype(np.int64).ravel())
+                part = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), part.column("label"), part.column("vector"),
+                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, tables, dtype=np.int32)), flat)],
+                    names=["id", "label", "vector", "cells"])
 
     return cells
 
@@ -75,7 +76,8 @@ def _compare(min_cosine: float):
         ids, part = group["id"].to_numpy(), group["part"].to_numpy()
         table = int(group["table"][0].as_py())
         cells = group["cells"].combine_chunks().values.to_numpy().reshape(len(ids), -1)
-        units, _ = _units(group["vector"])
+        vectors = group["vector"].combine_chunks()
+        units, _ = _units(vectors, _lengths(vectors)[0])
         linked = units @ units.T >= min_cosine
         linked &= ids[:, None] != ids[None, :]
         if group["first"][0].as_py() != group["second"][0].as_py():
@@ -102,11 +104,13 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
 
     Returns one row per id: the number of other vectors it is linked with, the smallest id
     that its links lead to, and whether that is itself (``kept``). Vectors that are null,
-    empty, zero or not finite, and those without id or label, link with nothing. All others
-    must have one length. Rows that share an id are never linked with each other; their
+    empty, zero or not finite, and those without id or label, link with nothing, and vectors
+    of different length not with each other. Rows that share an id are never linked with each other; their
     links are added up.
     """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).alias("vector"))
+    # Only vectors of one length can be alike, so the length is part of the label that they must share.
+    shared = F.concat(F.size(vector).cast("string"), F.lit(":"), F.col(label).cast("string")).alias("label")
+    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), shared, F.col(vector).alias("vector"))
     kind = rows.schema["vector"].dataType.simpleString()
     usable = rows.where("id is not null and label is not null")
     hashed = usable.mapInArrow(_cells(tables, projections, cell_width, seed), f"id long, label string, vector {kind}, cells array<long>")

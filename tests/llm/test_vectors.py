@@ -56,3 +56,9 @@ def test_links_equal_brute_force(spark):
         assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want and len(got) == len(want)
         assert all(r.kept == (r.vec_id == r.component_id) for r in got)
     assert link_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_link(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0), (3, [3.0, 1.0, 2.0], 0), (4, [3.0, 1.0, 2.0], 0), (5, [2.0, 1.0], 0), (5, [2.0, 1.0], 0), (6, [], 0)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").coalesce(1))
+    assert {tuple(r)[:3] for r in got.collect()} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)}
