@@ -26,6 +26,7 @@ from clickprep.plans.report import write_quality_report
 from clickprep.schemas import EVENT_COLUMNS, USER_COLUMNS
 from clickprep.session import ensure_utc, new_run_dir
 from clickprep.sources import files, lake, raw
+from clickprep.sources.headed import EXACT_TEXT
 
 # The run date of the standard jobs (UTC midnight).
 AS_OF = "2024-09-16 00:00:00"
@@ -292,12 +293,17 @@ def export_validated_csv(spark, data_dir):
     """Writes the validated events, users and products as CSV folders; returns their row counts."""
     run = new_run_dir(spark, "validated_csv")
     pipelines.run_validation(_lake_events(spark, data_dir), _latest_users(spark, data_dir), AS_OF, run)
-    return (spark.read.option("header", True).csv(f"{run}/events")
-            .select(F.count("*").alias("rows"), F.lit("events").alias("table"))
-            .unionByName(spark.read.option("header", True).option("multiLine", True).csv(f"{run}/users")
-                         .select(F.count("*").alias("rows"), F.lit("users").alias("table")))
-            .unionByName(spark.read.option("header", True).csv(f"{run}/products")
-                         .select(F.count("*").alias("rows"), F.lit("products").alias("table"))))
+    tables = [spark.read.options(header=True, **EXACT_TEXT).csv(f"{run}/{name}").select(F.count("*").alias("rows"), F.lit(name).alias("table"))
+              for name in ("events", "users", "products")]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def read_validated_csv(spark, data_dir):
+    """Writes the validated events and products as CSV and returns the events read back with their types."""
+    events, run = _lake_events(spark, data_dir), new_run_dir(spark, "validated_csv")
+    files.write_csv(cleaning.clean_events(events, AS_OF), f"{run}/events")
+    files.write_csv(dimensions.build_products(events), f"{run}/products")
+    return pipelines.read_validated(spark, run)[0]
 
 
 # ---- profiling and validation -----------------------------------------------------

@@ -6,14 +6,15 @@ wrote read back from storage, which also cuts the lineage for whatever runs next
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickprep.operators.cleaning import apply_rules, clean_users, drop_partition_columns, validation_event_rules
 from clickprep.operators.dimensions import build_products
 from clickprep.operators.features import prepare_features
 from clickprep.operators.quality import event_groups, quality_results
-from clickprep.sources.files import load_quality_results, save_quality_results, write_csv
+from clickprep.schemas import EVENT_SCHEMA, PRODUCT_SCHEMA
+from clickprep.sources.files import load_quality_results, read_csv, read_validated_csv, save_quality_results, write_csv
 from clickprep.sources.lake import (
     append_new_days, day_list, days_written_since, snapshot_path, write_user_snapshot,
 )
@@ -78,11 +79,21 @@ def run_validation(events: DataFrame, users: DataFrame, as_of, output: str) -> D
     return load_quality_results(spark, f"{output}/quality_results")
 
 
+def read_validated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The validated events and products stored as CSV in ``folder``, typed, where feature preparation starts.
+
+    Fails and names the column if a file lacks the user, product, time or type of an event, or
+    any column of a product.
+    """
+    optional = [c for c in EVENT_SCHEMA.fieldNames() if c not in ("user_id", "product_id", "event_time", "event_type")]
+    return (read_validated_csv(spark, f"{folder}/events", EVENT_SCHEMA, optional), read_validated_csv(spark, f"{folder}/products", PRODUCT_SCHEMA))
+
+
 def write_features(events: DataFrame, products: DataFrame, output: str, fmt: str = "parquet") -> DataFrame:
     """Prepares features and replaces the table at ``output``; returns it read back."""
     feats = prepare_features(events, products)
     if fmt == "csv":
         write_csv(feats, output)
-        return feats.sparkSession.read.option("header", True).csv(output)
+        return read_csv(feats.sparkSession, output, feats.schema)
     feats.write.mode("overwrite").parquet(output)
     return events.sparkSession.read.parquet(output)

@@ -7,11 +7,15 @@ is kept as it is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickprep.functions.parsing import null_if_missing
 from clickprep.schemas import QUALITY_SCHEMA
+from clickprep.sources.headed import read_headed_csv
 
 
 def flatten_nested(df: DataFrame) -> DataFrame:
@@ -28,21 +32,26 @@ def flatten_nested(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrites a headered CSV folder; nested fields become JSON text, spaces are kept."""
     (flatten_nested(df).write.mode("overwrite")
-     .option("header", True).option("escape", '"')
+     .option("header", True).option("escape", '"').option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a headered CSV folder with a declared schema; text may hold line breaks.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Reads a headered CSV folder written by ``write_csv`` into the types of ``schema``.
 
-    Every file's header must name the schema's columns in order, or the read fails.
+    Text comes back exactly, and times to the microsecond. Columns are found by each file's
+    header, in any order; a missing one is null if ``optional``, else the read fails and names it.
     """
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("enforceSchema", False).option("multiLine", True).schema(schema).csv(path))
-    return df.select(*[f.name for f in schema.fields])
+    text = read_headed_csv(spark, path, schema.fieldNames(), optional)
+    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_validated_csv(spark: SparkSession, path: str, schema: T.StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Like ``read_csv``, with the texts that stand for a missing value read as null."""
+    rows = read_csv(spark, path, schema, optional)
+    return rows.select(*[null_if_missing(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in schema.fields])
 
 
 def write_users_json(users: DataFrame, path: str) -> None:

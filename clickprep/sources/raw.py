@@ -3,38 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickprep.functions.parsing import (
     null_if_missing, parse_decimal, parse_event_time, parse_long,
 )
 from clickprep.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
+from clickprep.sources.headed import read_headed_csv
 
 _TEXT_COLUMNS = ["event_type", "product_id", "category_id", "category_code", "brand", "user_session"]
 
-# Delivered CSV text is taken as it stands, with its spaces; quotes are doubled inside fields.
-DELIVERED_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-                 "nullValue": None, "emptyValue": ""}
-
-
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """Delivered event lines stored as Parquet, every event field as text."""
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
 
 
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered event CSV files, all fields read as text and selected by header name.
+    """Event CSV files as delivered, all fields as text, found by each file's own header.
 
-    Nothing is inferred; quotes are doubled inside fields, and text is kept with its
-    spaces, as delivered, so ``parse_raw_events`` sees exactly what was sent. Files below
-    ``path`` must agree on their header; one that differs makes the read fail, as its
-    values would land in other columns.
+    Text keeps its spaces and line breaks, so ``parse_raw_events`` sees exactly what was sent.
+    An event column that a file lacks is null there; other columns are left out.
     """
-    reader = spark.read.options(**DELIVERED_CSV).option("inferSchema", False)
-    df = reader.schema(reader.csv(path).schema).option("enforceSchema", False).csv(path)
-    cols = [F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
-            for c in EVENT_COLUMNS]
-    return df.select(*cols)
+    return read_headed_csv(spark, path, EVENT_COLUMNS, optional=EVENT_COLUMNS).select(*EVENT_COLUMNS)
 
 
 def parse_raw_events(raw: DataFrame) -> DataFrame:

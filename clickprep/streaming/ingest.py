@@ -14,9 +14,9 @@ itself, which makes the output identical for any batching and across restarts:
   event time at it, greatest event time before it), stored per batch id;
 * within a batch, each arrival time's bound is a running maximum over the batch's
   arrival times (one value per delivered file group, bounded by the trigger size);
-* repeats are removed against the kept rows still inside the lateness window, which
-  each batch carries forward as a small table; a row older than that bound would be
-  late anyway, so older output is never read again.
+* repeats are removed against the rows kept earlier for the days of the batch's own new
+  rows, as equal rows fall on one day. Nothing is carried along: what a batch writes
+  depends on its own rows alone.
 
 Every write is keyed by the batch id (overwrite of that batch's folders), so a batch
 replayed after a failure replaces its own output instead of duplicating it.
@@ -34,7 +34,9 @@ from clickprep.functions.parsing import strip_unicode
 from clickprep.operators.cleaning import first_failed_rule, ingestion_rules
 from clickprep.schemas import DATE_PART_COLUMNS, EVENT_COLUMNS, RAW_EVENT_SCHEMA
 from clickprep.session import path_exists
-from clickprep.sources.raw import DELIVERED_CSV, parse_raw_events
+from clickprep.sources.headed import read_headed_csv
+from clickprep.sources.lake import day_list
+from clickprep.sources.raw import parse_raw_events
 
 STREAM_REASONS = ("price", "time", "late", "duplicate", "kept")
 
@@ -42,25 +44,23 @@ STREAM_REASONS = ("price", "time", "late", "duplicate", "kept")
 def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet", files_per_batch: int = 64) -> DataFrame:
     """New delivered files in ``landing`` as a stream, oldest first, with the raw schema.
 
-    CSV files hold the event columns in their fixed order, and one with another header makes
-    the stream fail. Their name and modification time stand for ``source_file`` and
-    ``arrived_at``.
+    CSV files hold the event columns in an order of their own, named by their headers; one
+    without a price or a time column makes the stream fail. Their name and modification time
+    stand for ``source_file`` and ``arrived_at``.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
     if fmt == "csv":
-        lines = reader.schema(RAW_EVENT_SCHEMA[:len(EVENT_COLUMNS)]).options(**DELIVERED_CSV).option("enforceSchema", False).csv(landing)
-        return lines.select(*EVENT_COLUMNS, F.col("_metadata.file_name").alias("source_file"),
-                            F.col("_metadata.file_modification_time").alias("arrived_at"))
+        optional = [c for c in EVENT_COLUMNS if c not in ("price", "event_time")]
+        return read_headed_csv(spark, landing, EVENT_COLUMNS, optional, reader, width=len(EVENT_COLUMNS))
     return reader.schema(RAW_EVENT_SCHEMA).format(fmt).load(landing)
 
 
 class EventBatchWriter:
     """``foreachBatch`` handler doing the cleaning, lateness, de-duplication and writes.
 
-    Per batch id it writes: the new rows into ``events`` (partitioned by day and batch),
-    the funnel counts, hourly partial counts, the carried bound state, and the *recent*
-    kept rows - those still inside the lateness window - which the next batch checks
-    repeats against. Nothing reads the whole output.
+    Per batch id it writes: the new rows into ``events`` (partitioned by day and batch, with
+    the file that first delivered each), the funnel counts, hourly partial counts and the
+    carried bound state. Nothing reads the whole output.
     """
 
     def __init__(self, output: str, as_of, lateness: _dt.timedelta):
@@ -77,22 +77,31 @@ class EventBatchWriter:
         return f"{self.output}/_{kind}/batch={batch_id}"
 
     def _previous(self, spark: SparkSession, batch_id: int):
-        """The state row of the latest earlier batch and that batch's id.
+        """The state row of the latest earlier batch.
 
         Micro-batch ids are consecutive, so the previous batch's folder is read
         directly; only when it is missing are the state folders listed.
         """
         if batch_id == 0:
-            return None, None
+            return None
         direct = self._batch_dir("state", batch_id - 1)
         if path_exists(spark, direct):
-            return spark.read.parquet(direct).first(), batch_id - 1
+            return spark.read.parquet(direct).first()
         root = f"{self.output}/_state"
         if not path_exists(spark, root):
-            return None, None
-        rows = (spark.read.parquet(root).filter(F.col("batch") < batch_id)
-                .orderBy(F.desc("batch")).limit(1).collect())
-        return (rows[0], rows[0]["batch"]) if rows else (None, None)
+            return None
+        return spark.read.parquet(root).filter(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
+
+    def _kept_before(self, fresh: DataFrame, batch_id: int) -> DataFrame | None:
+        """The rows that earlier batches kept for the days of ``fresh``."""
+        spark = fresh.sparkSession
+        held = set(day_list(spark, self.events_dir)) if batch_id else set()
+        # One value for each day among the new rows.
+        days = {tuple(r) for r in fresh.select(F.year("event_time"), F.month("event_time"), F.dayofmonth("event_time")).distinct().collect()} if held else set()
+        paths = [f"{self.events_dir}/year={y}/month={m:02d}/day={d:02d}" for y, m, d in sorted(held & days)]
+        if not paths:
+            return None
+        return spark.read.option("basePath", self.events_dir).parquet(*paths).where(F.col("batch") < batch_id).select(*EVENT_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -104,7 +113,7 @@ class EventBatchWriter:
             parsed.unpersist()
 
     def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
-        prev, prev_id = self._previous(spark, batch_id)
+        prev = self._previous(spark, batch_id)
         before = prev["max_before"] if prev is not None else None
 
         # Greatest passing event time per arrival time in this batch, plus the carried
@@ -126,14 +135,11 @@ class EventBatchWriter:
         late = F.unix_micros("event_time") < F.col("_prior") - F.lit(self.lateness_us)
         lines = lines.withColumn("_reason", F.coalesce(F.col("_reason"), F.when(late, F.lit("late"))))
         c = {r["_reason"]: r["count"] for r in lines.groupBy("_reason").count().collect()}
-        fresh = lines.filter(F.col("_reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates()
-
-        # Repeats of rows kept by earlier batches: only the recent rows can match.
-        recent_prev = None
-        if prev_id is not None and path_exists(spark, self._batch_dir("recent", prev_id)):
-            recent_prev = spark.read.parquet(self._batch_dir("recent", prev_id)).select(*EVENT_COLUMNS)
-            cond = [fresh[c].eqNullSafe(recent_prev[c]) for c in EVENT_COLUMNS]
-            fresh = fresh.join(recent_prev, cond, "left_anti")
+        first = F.min(F.struct(F.unix_micros("arrived_at").alias("arrived"), "source_file"))["source_file"].alias("source_file")
+        fresh = lines.filter(F.col("_reason").isNull()).groupBy(*EVENT_COLUMNS).agg(first)
+        kept = self._kept_before(fresh, batch_id)
+        if kept is not None:
+            fresh = fresh.join(kept, [fresh[c].eqNullSafe(kept[c]) for c in EVENT_COLUMNS], "left_anti")
         fresh = fresh.persist()
         try:
             dated = fresh.withColumns({
@@ -163,10 +169,6 @@ class EventBatchWriter:
                 state = (last, groups[last], max(older) if older else None)
             else:
                 state = (prev["last_arrived"], prev["max_at_last"], before) if prev is not None else (None, None, None)
-            recent = fresh if recent_prev is None else fresh.unionByName(recent_prev)
-            if state[2] is not None:
-                recent = recent.filter(F.unix_micros("event_time") >= F.lit(state[2] - self.lateness_us))
-            recent.write.mode("overwrite").parquet(self._batch_dir("recent", batch_id))
             (spark.createDataFrame([state], "last_arrived bigint, max_at_last bigint, max_before bigint")
              .coalesce(1).write.mode("overwrite").parquet(self._batch_dir("state", batch_id)))
         finally:
@@ -194,6 +196,14 @@ def stream_events(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output.rstrip('/')}/events").select(*EVENT_COLUMNS)
 
 
+def delivered_events(spark: SparkSession, output: str) -> DataFrame:
+    """The cleaned rows written so far, with the file that first delivered each.
+
+    Among files that arrive together in one micro-batch, the smallest name counts.
+    """
+    return spark.read.parquet(f"{output.rstrip('/')}/events").select(*EVENT_COLUMNS, "source_file")
+
+
 def stream_day_counts(spark: SparkSession, output: str) -> DataFrame:
     """Rows per lake day written by the stream."""
     lake = spark.read.parquet(f"{output.rstrip('/')}/events")

@@ -36,9 +36,27 @@ def test_lateness_follows_the_arrival_of_files_across_a_restart(spark):
     assert hours == [(1, 10), (5, 9), (5, 10)]
 
 
-def test_a_file_with_another_header_fails(spark):
+def test_columns_follow_each_header_across_a_restart(spark):
     run = new_run_dir(spark, "csv_stream_header")
     os.makedirs(f"{run}/landing")
-    deliver(f"{run}/landing", "a.csv", 1_700_000_000, ["2024-01-01 10:00:00 UTC"], columns=EVENT_COLUMNS[::-1])
+    first = {"event_time": "2024-01-01 10:00:00 UTC", "event_type": "click", "product_id": "prod_1", "category_id": "c1", "category_code": "a.b",
+             "brand": '"two\nlines, ""quoted"""', "price": "5.00", "user_id": "7", "user_session": "s1"}
+    # The second file has its columns the other way round, and repeats the first one's event.
+    for number, (name, columns) in enumerate((("b.csv", EVENT_COLUMNS), ("a.csv", EVENT_COLUMNS[::-1]))):
+        lines = [columns, [first[c] for c in columns], [(first | {"price": f"{number + 1}"})[c] for c in columns]]
+        path = f"{run}/landing/{name}"
+        with open(path, "w") as out:
+            out.writelines(",".join(line) + "\n" for line in lines)
+        os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+        ingest_all(spark, run)
+    got = ingest.delivered_events(spark, f"{run}/out").collect()
+    assert {(r.price, r.source_file) for r in got} == {(5.0, "b.csv"), (1.0, "b.csv"), (2.0, "a.csv")} and len(got) == 3
+    assert {(r.brand, r.user_id, r.event_time.hour) for r in got} == {('two\nlines, "quoted"', 7, 10)}
+
+
+def test_a_file_without_prices_fails(spark):
+    run = new_run_dir(spark, "csv_stream_columns")
+    os.makedirs(f"{run}/landing")
+    deliver(f"{run}/landing", "a.csv", 1_700_000_000, ["2024-01-01 10:00:00 UTC"], columns=["cost" if c == "price" else c for c in EVENT_COLUMNS])
     with pytest.raises(StreamingQueryException):
         ingest_all(spark, run)

@@ -1,5 +1,7 @@
 """Values at the edge of what the parsers, readers and comparisons accept."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from clickprep.functions.parsing import parse_decimal, parse_event_time, parse_l
 from clickprep.operators.approx import approx_distinct_users_daily
 from clickprep.operators.cleaning import dedup_by_key
 from clickprep.operators.dimensions import snapshot_user_changes
-from clickprep.schemas import EVENT_COLUMNS
+from clickprep.plans import pipelines
+from clickprep.schemas import EVENT_COLUMNS, EVENT_SCHEMA, PRODUCT_SCHEMA
 from clickprep.sources import files, lake, raw
 
 
@@ -41,9 +44,26 @@ def test_csv(spark, tmp_path):
     assert sorted(map(tuple, files.read_csv(spark, f"{tmp_path}/t", text.schema).collect())) == sorted(map(tuple, text.collect()))
     for name, columns in (("a", EVENT_COLUMNS), ("b", EVENT_COLUMNS[::-1])):
         (tmp_path / f"{name}.csv").write_text(",".join(columns) + "\n" + ",".join(columns) + "\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        raw.read_events_csv(spark, [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"]).collect()
-    assert raw.read_events_csv(spark, f"{tmp_path}/b.csv").first().asDict() == {c: c for c in EVENT_COLUMNS}
+    both = raw.read_events_csv(spark, [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"]).collect()
+    assert [r.asDict() for r in both] == [{c: c for c in EVENT_COLUMNS}] * 2
+
+
+def test_validated_csv_comes_back_exactly(spark, tmp_path):
+    # Made-up values that CSV files often lose.
+    texts = ["plain", " outer  ", "\t", 'a "quoted" one', '"', "back\\slash\\", '\\"', "a,b;c", "two\nlines", "windows\r\nlines", "\r", "naïve 漢字 🎉", "#comment", "'", "NAN", "\u00a0"]
+    missing = ["NA", "", "null", None]
+    time = dt.datetime(2024, 3, 31, 2, 30, 0, 123457, tzinfo=dt.timezone.utc)
+    rows = [(time, "click", t, "1", t, t, 0.1 + i * 1e17, 2**62 + i, t) for i, t in enumerate(texts + missing)]
+    events = spark.createDataFrame(rows * 2, EVENT_SCHEMA).repartition(3)
+    files.write_csv(events, f"{tmp_path}/events")
+    files.write_csv(spark.createDataFrame([("p", "a.b", None, 1e-7)], PRODUCT_SCHEMA), f"{tmp_path}/products")
+    back, products = pipelines.read_validated(spark, str(tmp_path))
+    expected = events.replace(["NA", "", "null"], None)
+    assert back.schema == events.schema and back.exceptAll(expected).isEmpty() and expected.exceptAll(back).isEmpty()
+    assert [tuple(r) for r in products.collect()] == [("p", "a.b", None, 1e-7)]
+    files.write_csv(events.drop("user_id", "event_type"), f"{tmp_path}/events")
+    with pytest.raises(Exception, match="event_type, user_id"):
+        pipelines.read_validated(spark, str(tmp_path))[0].collect()
 
 
 def test_empty_load_into_a_new_lake(spark, tmp_path):
