@@ -21,7 +21,7 @@ from clickprep.operators.cleaning import (
     clean_events_funnel, clean_users_funnel, drop_partition_columns,
 )
 from clickprep.operators import activity, cleaning, dimensions, features, lateness, quality, sessions
-from clickprep.plans import ingestion, pipelines
+from clickprep.plans import ingestion, pipelines, recommender
 from clickprep.plans.report import write_quality_report
 from clickprep.schemas import EVENT_COLUMNS, USER_COLUMNS
 from clickprep.session import ensure_utc, new_run_dir
@@ -423,6 +423,12 @@ def user_activity_profile(spark, data_dir):
     return activity.user_activity_profile(cleaning.clean_users(_latest_users(spark, data_dir)), events)
 
 
+def train_recommender(spark, data_dir):
+    """Learns and writes embeddings of users and products from the valid events."""
+    events = cleaning.clean_events(_lake_events(spark, data_dir), AS_OF)
+    return recommender.train_recommender(events, f"{new_run_dir(spark, 'embeddings')}/table")
+
+
 def user_profile_history(spark, data_dir):
     """Profile versions with the dates between which they held."""
     return dimensions.user_profile_history(table(spark, data_dir, "user_snapshots").select(*USER_COLUMNS, "snapshot_date"))
