@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from clickprep.llm.blocks import contains
 from clickprep.llm.page_blocks import page_blocks
-from clickprep.llm.words import Texts, find_words, hash_ranges
+from clickprep.llm.words import Texts, Words, find_words, hash_ranges
 
-TRAINING_PAGES, EPOCHS = 1200, 14
-PATH_SIZE, WORD_SIZE, HIDDEN = 192, 16, 12
+TRAINING_PAGES, EPOCHS = 3600, 12
+PATH_SIZE, WORD_SIZE, HIDDEN = 768, 384, 16
 _INPUTS = PATH_SIZE + WORD_SIZE + 3
+# Log odds from which a block is kept: doubtful ones are, as they are mostly very short paragraphs.
+LEAST_SCORE = -2.5
 # Blocks times pages that are labelled at once.
 _BATCH_BLOCKS = 16_384
 
@@ -30,11 +33,32 @@ Model = dict[str, np.ndarray]
 Block = tuple[tuple[str, ...], str, float]
 
 
+# ASCII letters in lower case; signs and digits separate words.
+_PLAIN = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)
+
+
 @lru_cache(maxsize=100_000)
 def _path_places(path: tuple[str, ...]) -> tuple[int, ...]:
     return tuple({zlib.crc32(label.encode()) % PATH_SIZE for label in path})
 
 
+def _hashed_words(raw: list[bytes]) -> tuple[Texts, Words, np.ndarray]:
+    """Texts in plain letters, their words and the words' hashes."""
+    texts = Texts(0, _PLAIN[np.frombuffer(b"".join(raw), dtype=np.uint8)], np.r_[0, np.cumsum([len(r) for r in raw], dtype=np.int64)])
+    words = find_words(texts)
+    return texts, words, hash_ranges(texts.data, words.starts, words.ends)
+
+
+@lru_cache(maxsize=1)
+def _known_words() -> np.ndarray:
+    """Hashes of the words that mean something: ordinary ones, and the longer ones of the phrases.
+
+    All others count as one, lest they pass for known ones.
+    """
+    telling = [word for phrase in _PHRASES for word in phrase.split() if len(word) > 3]
+    return np.unique(_hashed_words([f"{word} ".encode() for word in (*telling, *_WORDS)])[2])
+
+
 def _inputs(blocks: list[Block]) -> np.ndarray:
     """One row per block: its path, its words, its length and its share of links."""
     out = np.zeros((len(blocks), _INPUTS), dtype=np.float32)
@@ -42,11 +66,10 @@ def _inputs(blocks: list[Block]) -> np.ndarray:
     out[np.repeat(np.arange(len(blocks)), [len(p) for p in places]), [x for p in places for x in p]] = 1
     raw = [text.encode("utf-8", "replace") for _, text, _ in blocks]
     sizes = np.array([len(r) for r in raw])
-    texts = Texts(0, np.frombuffer(b"".join(raw), dtype=np.uint8), np.r_[0, np.cumsum(sizes)])
-    words = find_words(texts)
-    buckets = (hash_ranges(texts.data, words.starts, words.ends) % np.uint64(WORD_SIZE)).astype(np.int64)
+    _, words, hashes = _hashed_words(raw)
+    buckets = np.where(contains(_known_words(), hashes), hashes % np.uint64(WORD_SIZE - 1) + np.uint64(1), 0).astype(np.int64)
     counts = np.bincount(words.text_of() * WORD_SIZE + buckets, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE)
-    out[:, PATH_SIZE:PATH_SIZE + WORD_SIZE] = 0.2 * counts / np.maximum(1, words.counts)[:, None]
+    out[:, PATH_SIZE:PATH_SIZE + WORD_SIZE] = np.minimum(1, counts / np.sqrt(np.maximum(1, words.counts))[:, None])
     out[:, -3] = np.log1p(np.minimum(sizes, 1000)) / 10
     out[:, -2] = [share for _, _, share in blocks]
     out[:, -1] = 1
@@ -112,7 +135,12 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 _MAIN_BOXES = ['article', 'main', 'main><article', 'div class="content"', 'div class="post-content"', 'div id="main"><article', 'div class="article-body"',
-               'div class="entry"', 'section class="story"', 'div id="page"><div class="text"']
+               'div class="entry"', 'section class="story"', 'div id="page"><div class="text"', 'div class="postBody"', 'div id="mainContent"', 'div itemprop="articleBody"']
+# Boxes whose names tell nothing about what they hold.
+_PLAIN_BOXES = ['div', 'div><div', 'div class="container"', 'div class="row"><div class="col-md-8"', 'div class="row"><div class="col-lg-9"', 'div class="column is-8"',
+                'div class="css-x1"', 'div class="wrapper"><div class="inner"', 'section', 'table><tr><td', 'div class="w-full px-4"', 'div id="wrap"', 'center']
+_PLAIN_SIDES = ['div', 'p', 'div><p', 'div class="row"><div class="col-md-4"><p', 'div class="row"><div class="col-lg-3"><div', 'div class="column is-4"><p', 'ul><li', 'div class="css-x2"',
+                'section><p', 'table><tr><td', 'div class="w-full px-4"><p', 'small', 'div><ul><li']
 _TEXT_BLOCKS = ["p", "p", "p", "p", "h2", "h3", "ul><li", "ol><li", "blockquote", "blockquote><p", "pre", "table><tr><td", "figure><figcaption", "div", "section><p", "dl><dd"]
 # Boxes of the page around the article, and of things that often stand inside it.
 _AROUND = ["nav><ul><li", 'div class="menu"><ul><li', 'div id="nav"', "header", 'header class="site-header"><p', 'div class="header"', "header><h1", "header><h2",
@@ -124,6 +152,25 @@ _AROUND = ["nav><ul><li", 'div class="menu"><ul><li', 'div id="nav"', "header",
            "select><option", "textarea", "button", "dialog><p"]
 _INSIDE = [box for box in _AROUND if not box.startswith(("header", "div class=\"header", "nav", "footer"))]
 
+# What menus, notices, adverts, forms and comments usually say.
+_PHRASES = [
+    "Home", "About us", "Contact", "Contact us", "Log in", "Sign in", "Sign up", "Register", "Search", "Menu", "Skip to content", "Next page", "Previous page", "Back to top", "Read more", "Load more",
+    "Advertisement", "Advert", "Sponsored", "Sponsored content", "Promoted", "Buy now", "Shop now", "Special offer: free shipping on all orders today", "Get 20% off your first order",
+    "We use cookies to improve your experience.", "We use cookies", "This site uses cookies. By continuing you accept our cookie policy.", "Accept all cookies", "Manage your privacy settings",
+    "Subscribe to our newsletter", "Enter your email address", "Sign up for our newsletter and never miss a story", "Please enable JavaScript", "Create a free account to continue",
+    "Share this article", "Share on Facebook", "Tweet", "Follow us on Twitter", "Print", "Leave a comment", "Reply", "Post a comment", "3 comments", "Great article, thanks for sharing!", "Report this comment",
+    "Related articles", "You may also like", "Most read", "Recommended for you", "Popular posts", "Tags", "Categories", "Archive",
+    "Copyright 2024", "Privacy policy", "Terms of use", "Terms and conditions", "Imprint",
+    "Startseite", "Impressum", "Datenschutz", "Anzeige", "Wir verwenden Cookies", "Accueil", "Mentions légales", "Publicité", "Nous utilisons des cookies", "Inicio", "Aviso legal", "Publicidad", "Usamos cookies"]
+# Ordinary words, so that a known word is no sign of a notice.
+_WORDS = """the of and to in a is that it was for on are as with his they at be this from have or by one had not but what all were when we there can an your which their said if
+do will each about how up out them then she many some so these would other into has more her two like him see time could no make than first been its who now people my made over did down only
+way find use may water long little very after words called just where most know get through back much before go good new write our used me man too any day same right look think also around
+another came come work three word must because does part even place well such here take why things help put years different away again off went old number great tell men say small every found
+still between name should home big give air line set own under read last never us left end along while might next sound below saw something thought both few those always looked show large often
+together asked house world going want school important until form food keep children feet land side without boy once animals life enough took four head above kind began almost live page got earth
+river stone winter summer mill city village king mother letter music garden science war history market road bridge""".split()
+
 
 def _element(box: str, text: str) -> str:
     names = [part.split()[0] for part in box.split("><")]
@@ -131,30 +178,46 @@ def _element(box: str, text: str) -> str:
 
 
 def made_up_page(rng: random.Random) -> tuple[str, set[str]]:
-    """A page in a common layout, and the texts of its article; all words are invented."""
-    def words(least: int, most: int) -> str:
-        made = ["".join(rng.choices("abcdefghijklmnoprstuvwéäñ", k=rng.randint(2, 9))) for _ in range(rng.randint(least, most))]
-        return f"{' '.join(made)} {rng.random():.12f}"
+    """A page in a common layout, and the texts of its article.
+
+    The article has ordinary or invented words. In half of the pages it stands in a box without
+    a telling name; things around it then show by their own names, their links or their words.
+    """
+    ordinary = rng.choice([0.0, 0.5, 0.95])
+    seen: set[str] = set()
 
-    def boilerplate(boxes: list[str]) -> str:
+    def words(least: int, most: int) -> str:
+        # The first words of the list are the most frequent ones of the language.
+        common = _WORDS[:rng.choice([12, 40, len(_WORDS)])]
+        made = [rng.choice(common) if rng.random() < ordinary else "".join(rng.choices("abcdefghijklmnoprstuvwéäñ", k=rng.randint(2, 9)))
+                for _ in range(rng.randint(least, most))]
+        text = " ".join(made).capitalize() + rng.choice([".", ".", "", "?"])
+        return text if text not in seen and not seen.add(text) else words(least + 1, most + 1)
+
+    def boilerplate(boxes: list[str], plain: list[str]) -> str:
+        if rng.random() < 0.5:
+            text = rng.choice(_PHRASES)
+            return _element(rng.choice(plain if rng.random() < 0.6 else boxes), f'<a href="/x">{text}</a>' if rng.random() < 0.3 else text)
         text = words(1, rng.choice([3, 12, 30]))
-        return _element(rng.choice(boxes), f'<a href="/x">{text}</a>' if rng.random() < 0.4 else text)
+        linked = rng.random() < 0.4
+        return _element(rng.choice(plain if linked and rng.random() < 0.3 else boxes), f'<a href="/x">{text}</a>' if linked else text)
 
     main: set[str] = set()
     body = []
     for place in range(rng.choice([1, 2, 4, 8, 16])):
-        text = words(1, rng.choice([3, 20, 80]))
+        text = words(1 if place else 3, rng.choice([1, 5, 20, 80]) if place else 20)
         main.add(text)
-        body.append(_element("h1" if place == 0 and rng.random() < 0.8 else rng.choice(_TEXT_BLOCKS), text))
+        body.append(_element("h1" if place == 0 and rng.random() < 0.7 else rng.choice(_TEXT_BLOCKS), text))
         if rng.random() < 0.12:
-            body.append(boilerplate(_INSIDE))
-    article = _element(rng.choice(_MAIN_BOXES), "".join(body))
-    before = "".join(boilerplate(_AROUND) for _ in range(rng.randint(0, 5)))
-    after = "".join(boilerplate(_AROUND) for _ in range(rng.randint(0, 5)))
+            body.append(boilerplate(_INSIDE, ["p", "div", "p", "span"]))
+    article = "".join(body)
+    if rng.random() < 0.9:
+        article = _element(rng.choice(_MAIN_BOXES if rng.random() < 0.5 else _PLAIN_BOXES), article)
+    before, after = ("".join(boilerplate(_AROUND, _PLAIN_SIDES) for _ in range(rng.randint(0, 5))) for _ in range(2))
     title = f"<head><title>{words(1, 9)}</title></head>" if rng.random() < 0.8 else ""
     page = before + article + after
-    if rng.random() < 0.2:
-        page = _element(rng.choice(["div", 'div id="page"', 'div class="wrapper"']), page)
+    if rng.random() < 0.3:
+        page = _element(rng.choice(["div", 'div id="page"', 'div class="wrapper"', 'div class="container"']), page)
     return f"<html>{title}<body>{page}</body></html>", main
 
 
@@ -211,7 +274,7 @@ def label_blocks(model: Model, pages: list[list[Block]]) -> list[np.ndarray]:
             x, lengths = _padded(np.split(flat, cuts))
             scores = _scores(model, x, lengths)[0]
             for row, n in enumerate(waiting):
-                out[n] = scores[row, :lengths[row]] > 0
+                out[n] = scores[row, :lengths[row]] > LEAST_SCORE
             waiting = []
     return out
 

@@ -13,22 +13,25 @@ _SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
                 "option": {"option"}}
 _SPACED = frozenset(("br", "img", "wbr"))
 
-_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
-# A script, style or frame without an end tag goes on to the end of the page.
+# A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+# A value that is never closed does not count as one, so that the tag ends at the next sign for it.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+"
+# A comment, script, style or frame without an end goes on to the end of the page.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    rf"|<(noscript|template|svg|math|object)(?=[\s/>])({_ATTRIBUTES}|[^>]*)>"
-    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))|<(?P<script>script|style|iframe)(?=[\s/>]).*?(?:</(?P=script)\s*>|(?P<open_script>\Z))"
+    rf"|<(?P<hidden>noscript|template|svg|math|object)(?=[\s/>])(?P<inside>{_ATTRIBUTES})>"
+    rf"|<(?P<closing>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
 _HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("noscript", "template", "svg", "math", "object")}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_PART = re.compile(r"[a-z]+")
+# Words of a name such as "postBody", "site-header" or "col-md-8".
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]{1,2}(?![0-9])")
 
 
 def _labels(tag: str, attributes: str) -> tuple[str, ...]:
     """The element's name and the words in its class, id and role."""
     if "=" not in attributes:
         return (tag,)
-    return (tag, *(f".{part}" for m in _NAMES.finditer(attributes) for part in _PART.findall((m[1] or m[2] or m[3] or "").lower())))
+    return (tag, *(f".{part.lower()}" for m in _NAMES.finditer(attributes) for part in _PART.findall(m[1] or m[2] or m[3] or "")))
 
 
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
@@ -58,19 +61,24 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
             parts.append(text)
             linked += len(text) * in_link
 
-    while m := _MARKUP.search(html, at):
+    # Behind the last closing sign there is no markup; looking for its end there would take long.
+    last = html.rfind(">") + 1
+    while m := _MARKUP.search(html, at, last):
         add(html[at:m.start()])
         at = m.end()
-        if m[2]:
-            hidden = m[2].lower()
-            if hidden not in never_closed and not (hidden in ("svg", "math") and m[3].endswith("/")):
+        if m["open_comment"] is not None or m["open_script"] is not None:
+            at = len(html)
+            break
+        if m["hidden"]:
+            hidden = m["hidden"].lower()
+            if hidden not in never_closed and not (hidden in ("svg", "math") and m["inside"].endswith("/")):
                 if end := _HIDDEN_END[hidden].search(html, at):
                     at = end.end()
                 else:
                     never_closed.add(hidden)
-        if not m[5]:
+        if not m["tag"]:
             continue
-        tag, closing = m[5].lower(), bool(m[4])
+        tag, closing = m["tag"].lower(), bool(m["closing"])
         if tag in _INLINE:
             in_link = not closing if tag == "a" else in_link
             if tag in _SPACED:
@@ -88,7 +96,7 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
             while stack and stack[-1][0] in _SELF_ENDING.get(tag, ()):
                 path = stack.pop()[1]
             stack.append((tag, path))
-            path = (*path, *_labels(tag, m[6]))
+            path = (*path, *_labels(tag, m["attributes"]))
     add(html[at:])
     flush()
     return blocks
