@@ -54,9 +54,9 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return bpe.token_digests(bpe.decode_ids(encoded, rank_file))
 
 
-def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which training sequence each piece of each document goes to, and where."""
-    return packing.pack_documents(_documents(spark, data_dir))
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which training sequence each piece of each document goes to, and where, with its tokens."""
+    return packing.pack_documents(_documents(spark, data_dir), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

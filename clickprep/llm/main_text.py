@@ -25,7 +25,7 @@ TRAINING_PAGES, EPOCHS = 3600, 12
 PATH_SIZE, WORD_SIZE, HIDDEN = 768, 384, 16
 _INPUTS = PATH_SIZE + WORD_SIZE + 3
 # Log odds from which a block is kept: doubtful ones are, as they are mostly very short paragraphs.
-LEAST_SCORE = -2.5
+LEAST_SCORE = -1.5
 # Blocks times pages that are labelled at once.
 _BATCH_BLOCKS = 16_384
 

@@ -1,23 +1,29 @@
-"""Packs documents into training sequences of several permitted lengths.
+"""Packs the tokens of documents into training sequences of several permitted lengths.
 
-Each partition packs its own documents, so nothing is shuffled and no key can become hot.
-Only lengths are kept in memory; a partition's sequences waste at most a few at its end.
+Each partition packs its own documents, so nothing is shuffled and no key can become hot. A
+task holds a bounded number of tokens; each such lot wastes at most a few sequences at its end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import tiktoken
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clickprep.llm.words import find_words, text_slices
+from clickprep.llm.alignment import SPLIT_PATTERN
+from clickprep.llm.bpe import read_ranks
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 SEPARATOR = 1
+# Tokens packed together.
+LOT_TOKENS = 1 << 23
 
 
 def attention_cost(length: int) -> float:
@@ -97,45 +103,68 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...], cost: Callable[[int],
     return bins, positions, np.array(lengths)[np.searchsorted(lengths, content)]
 
 
-def _pack(doc_id: str, text: str, lengths: tuple[int, ...], cost: Callable[[int], float]):
+@lru_cache(maxsize=1)
+def _tokenizer(file_name: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding(file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(SparkFiles.get(file_name)), special_tokens={})
+
+
+def _pack_lot(ids: pa.Array, tokens: np.ndarray, counts: np.ndarray, first: int, lengths: tuple[int, ...], cost: Callable[[int], float]) -> tuple[int, Iterator[list[pa.Array]]]:
+    """The number of sequences for some documents, and their pieces in order, a few at a time."""
     most = max(lengths) - SEPARATOR
+    pieces = np.maximum(1, -(-counts // most))
+    doc = np.repeat(np.arange(len(counts)), pieces)
+    start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
+    sizes = np.minimum(most, counts[doc] - start)
+    bins, positions, bin_length = best_fit(sizes + SEPARATOR, lengths, cost)
+    order, begins = np.lexsort((positions, bins)), (np.cumsum(counts) - counts)[doc] + start
+
+    def rows() -> Iterator[list[pa.Array]]:
+        for at in range(0, len(order), 1000):
+            some = order[at:at + 1000]
+            flat = np.concatenate([tokens[a:a + n] for a, n in zip(begins[some], sizes[some])])
+            yield [pa.array(first + bins[some]), pa.array(bin_length[bins[some]]), pa.array(positions[some]), ids.take(pa.array(doc[some])), pa.array(start[some]),
+                   pa.array(sizes[some]), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes[some])], pa.int32()), pa.array(flat, pa.int32()))]
+
+    return len(bin_length), rows()
+
 
+def _pack(names: list[str], file_name: str, lengths: tuple[int, ...], cost: Callable[[int], float], lot_tokens: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, counts = [], []
-        for batch in batches:
-            ids.append(batch.column(doc_id))
-            counts += [find_words(texts).counts for texts in text_slices(batch.column(text))]
-        if not counts:
-            return
-        words = np.concatenate(counts).astype(np.int64)
-        pieces = np.maximum(1, -(-words // most))
-        doc = np.repeat(np.arange(len(words)), pieces)
-        piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        n_words = np.minimum(most, words[doc] - piece * most)
-        bins, positions, bin_length = best_fit(n_words + SEPARATOR, lengths, cost)
-        first = TaskContext.get().partitionId() << 33
-        order = np.lexsort((positions, bins))
-        owner = pa.chunked_array(ids).take(pa.array(doc[order]))
-        table = pa.table({
-            "sequence_id": first + bins[order], "sequence_length": bin_length[bins[order]], "position": positions[order],
-            doc_id: owner, "first_word": (piece * most)[order], "n_words": n_words[order]})
-        yield from table.to_batches(max_chunksize=10_000)
+        first, ids, tokens, counts, held = TaskContext.get().partitionId() << 33, [], [], [], 0
+        for batch in chain(batches, [None]):
+            for at in range(0, len(batch) if batch else 0, 500):
+                part = batch.slice(at, 500)
+                found = [_tokenizer(file_name).encode_ordinary(text or "") for text in part.column(1).to_pylist()]
+                ids.append(part.column(0))
+                counts.append(np.array([len(f) for f in found], dtype=np.int64))
+                tokens.append(np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(counts[-1].sum())))
+                held += len(tokens[-1])
+                if held < lot_tokens:
+                    continue
+                used, rows = _pack_lot(pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(counts), first, lengths, cost)
+                yield from (pa.RecordBatch.from_arrays(row, names=names) for row in rows)
+                first, ids, tokens, counts, held = first + used, [], [], [], 0
+        if ids:
+            _, rows = _pack_lot(pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(counts), first, lengths, cost)
+            yield from (pa.RecordBatch.from_arrays(row, names=names) for row in rows)
 
     return pack
 
 
-def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = SEQUENCE_LENGTHS,
-                   cost: Callable[[int], float] = attention_cost) -> DataFrame:
-    """Assigns the words of all documents to sequences of the permitted ``lengths``.
+def pack_documents(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = SEQUENCE_LENGTHS,
+                   cost: Callable[[int], float] = attention_cost, lot_tokens: int = LOT_TOKENS) -> DataFrame:
+    """Assigns the tokens of all documents to sequences of the permitted ``lengths``.
 
-    Returns one row per piece: its ``sequence_id`` and ``sequence_length``, its
-    ``position`` there, the document and the range of its words. Each piece is followed by
-    one separator. A document longer than the longest sequence is cut into full pieces and
-    a rest; every word is placed exactly once. A null or empty text takes its separator
-    only. Repeated ids are packed as separate documents.
+    ``rank_file`` lists the byte-level vocabulary. Returns one row per piece: its
+    ``sequence_id`` and ``sequence_length``, its ``position`` there, the document, the place of
+    its first token and the ``tokens``. Each piece is followed by one separator. A document
+    longer than the longest sequence is cut into full pieces and a rest; every token is placed
+    exactly once. A null or empty text takes its separator only. Repeated ids are packed as
+    separate documents.
     """
+    docs.sparkSession.sparkContext.addFile(rank_file)
+    long = T.LongType()
     schema = T.StructType([
-        T.StructField("sequence_id", T.LongType()), T.StructField("sequence_length", T.LongType()),
-        T.StructField("position", T.LongType()), T.StructField(doc_id, docs.schema[doc_id].dataType),
-        T.StructField("first_word", T.LongType()), T.StructField("n_words", T.LongType())])
-    return docs.select(doc_id, text).mapInArrow(_pack(doc_id, text, lengths, cost), schema)
+        T.StructField("sequence_id", long), T.StructField("sequence_length", long), T.StructField("position", long), T.StructField(doc_id, docs.schema[doc_id].dataType),
+        T.StructField("first_token", long), T.StructField("n_tokens", long), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
+    return docs.select(doc_id, text).mapInArrow(_pack(schema.fieldNames(), rank_file.rstrip("/").rsplit("/", 1)[-1], lengths, cost, lot_tokens), schema)

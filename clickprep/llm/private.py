@@ -35,7 +35,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@\"'<>]+@[^\s/?#@\"'<>]+")
 _BEFORE_VALUE = r"(?:\s*[:=]\s*|\s+is\s+|\s+)[\"']?"
-_ACCOUNT = re.compile(_BEFORE_VALUE + r"([A-Za-z0-9+/_-]{6,})")
+# A secret goes on to the closing quote or the next space, without the punctuation of its sentence.
+_SECRET = re.compile(r"(?:(\s*[:=]\s*)|\s+is\s+|\s+)(?:\"([^\"\n]{6,}?)\"|'([^'\n]{6,}?)'|([^\s\"'<>]{5,}[^\s\"'<>.,;:!?)]))")
+# Numbers may stand in groups and begin with letters, as those of passports do.
+_NUMBER = re.compile(_BEFORE_VALUE + r"([A-Za-z]{0,3}[0-9]+(?:[ -][0-9]{2,})*[A-Za-z]?)(?![A-Za-z0-9])")
+_UNGROUPED = re.compile(_BEFORE_VALUE + r"([A-Za-z0-9]{6,})")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[ ./-](?:[0-9]{1,2}(?:[ ./-][0-9]{1,2})?|(?:19|20)[0-9]{2}))?|[0-9]{1,2}[ ./-][0-9]{1,2}[ ./-](?:19|20)[0-9]{2}")
+_PASSWORDS, _SECRETS = ("password", "passwd", "secret"), ("token", "api_key", "apikey", "api key")
 # Bank account numbers are printed in groups of four, of which the last may be shorter.
 _IBAN = re.compile(_BEFORE_VALUE + r"([A-Za-z]{2}[0-9]{2}(?:[ \u00a0]?[A-Za-z0-9]{4}){2,7}(?:[ \u00a0]?[A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])")
 
@@ -74,6 +80,23 @@ def _iban_span(text: str, start: int) -> tuple[int, int] | None:
     return None
 
 
+def _account_span(text: str, cue: str, start: int) -> tuple[int, int] | None:
+    """The value that follows a cue: a bank account, a secret or a number. Dates and years are none.
+
+    Without a digit only a password counts, and only behind a colon or an equals sign.
+    """
+    if span := _iban_span(text, start):
+        return span
+    if cue not in _PASSWORDS + _SECRETS:
+        m = (_UNGROUPED if cue == "iban" else _NUMBER).match(text, start)
+        return m.span(1) if m and len(_only_digits(m[1])) >= 6 and not _DATE.fullmatch(m[1]) else None
+    if m := _SECRET.match(text, start):
+        group = next(g for g in (2, 3, 4) if m[g] is not None)
+        if not _DATE.fullmatch(m[group]) and (_only_digits(m[group]) or (m[1] is not None and cue in _PASSWORDS)):
+            return m.span(group)
+    return None
+
+
 def _only_digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -117,13 +140,9 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
             start = last - size + 1
             if start > 0 and text[start - 1].isalnum():
                 continue
-            if span := _iban_span(text, last + 1):
+            if span := _account_span(text, text[start:last + 1].lower(), last + 1):
                 found["account"].append(("account", *span))
                 account_from = span[1]
-            elif m := _ACCOUNT.match(text, last + 1):
-                if any("0" <= c <= "9" for c in m[1]):
-                    found["account"].append(("account", m.start(1), m.end(1)))
-                    account_from = m.end()
     return [span for kind in KINDS for span in found[kind]]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Query parameters that name where a visitor came from, not what the page is.
-TRACKING = r"^(utm_[a-z]+|ref|fbclid|gclid|sessionid)="
+TRACKING = r"^(utm_[a-z]+|fbclid|gclid|sessionid)="
 # A 304 response may update stored headers except those that describe the stored body.
 BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-type", "transfer-encoding")
 
@@ -41,7 +41,7 @@ def resolve_revisits(records: DataFrame, span_seconds: int = 3600) -> DataFrame:
     status 200 of the same canonical URL that was fetched before it; of several at one
     time, the one with the greatest id counts. ``outcome`` is "resolved"; "changed" if an
     entity tag or, without tags, a modification date contradicts that response; or
-    "unknown" if there is none. Resolved revisits carry the response's body and its
+    "unknown" if there is none. Every revisit row gives one row, repeated rows and ids included. Resolved revisits carry the response's body and its
     headers, updated by those of the revisit that a 304 response may change.
 
     The latest response is first found per URL and ``span_seconds``, and then within a span
@@ -60,18 +60,22 @@ def resolve_revisits(records: DataFrame, span_seconds: int = 3600) -> DataFrame:
     spans = spans.select("page", "span", before.alias("before"))
     earlier = F.max("full").over(Window.partitionBy("page", "span").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1))
     near = keyed.withColumn("near", earlier).where("kind = 'revisit'")
-    found = near.join(spans, ["page", "span"]).withColumn("full", F.coalesce("near", "before")).select("record_id", "full")
+    found = near.join(spans, ["page", "span"]).withColumn("full", F.coalesce("near", "before"))
+    # The answer depends on page and time alone, which also tell rows of one id apart.
+    found = found.dropDuplicates(["page", "fetched_at"]).select("page", "fetched_at", "full")
 
-    revisits = records.where("kind = 'revisit'").select("record_id", "url", "fetched_at", "headers", _header("etag").alias("etag"), _header("last-modified").alias("modified"))
+    revisits = records.where("kind = 'revisit'").select("record_id", canonical_url(F.col("url")).alias("page"), "url", "fetched_at", "headers", _header("etag").alias("etag"), _header("last-modified").alias("modified"))
     known = F.col("full").isNotNull()
     contradicts = F.coalesce(F.regexp_replace("etag", "^W/", "") != F.regexp_replace("full.etag", "^W/", ""), F.col("modified") != F.col("full.modified"), F.lit(False))
-    judged = revisits.join(found, "record_id", "left").select(
-        "record_id", "url", "fetched_at", F.col("headers").alias("new"), F.col("full.record_id").alias("response_id"),
+    judged = revisits.join(found, ["page", "fetched_at"], "left").select(
+        "record_id", "page", "url", "fetched_at", F.col("full.fetched_at").alias("stored_at"), F.col("headers").alias("new"), F.col("full.record_id").alias("response_id"),
         F.when(~known, "unknown").when(contradicts, "changed").otherwise("resolved").alias("outcome"))
-    stored = records.where("kind = 'response'").select(F.col("record_id").alias("stored_id"), F.col("headers").alias("old"), "body")
+    stored = records.where("kind = 'response' and status = 200").select(
+        canonical_url(F.col("url")).alias("page"), F.col("fetched_at").alias("stored_at"), F.col("record_id").alias("response_id"),
+        F.col("headers").alias("old"), "body", F.lit("resolved").alias("outcome")).dropDuplicates(["page", "stored_at", "response_id"])
     update = F.filter(_entries("new"), lambda e: ~e["key"].isin(*BODY_HEADERS))
     names = F.transform(update, lambda e: e["key"])
     merged = F.map_from_entries(F.concat(F.filter(_entries("old"), lambda e: ~F.array_contains(names, e["key"])), update))
     resolved = F.col("outcome") == "resolved"
-    return (judged.join(stored, resolved & (F.col("response_id") == F.col("stored_id")), "left")
+    return (judged.join(stored, ["page", "stored_at", "response_id", "outcome"], "left")
             .select("record_id", "url", "fetched_at", "response_id", "outcome", F.when(resolved, merged).alias("headers"), "body"))

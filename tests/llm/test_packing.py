@@ -1,33 +1,38 @@
+import os
 import random
 from collections import defaultdict
 
 import numpy as np
+import tiktoken
 
+from clickprep.llm.alignment import SPLIT_PATTERN
+from clickprep.llm.bpe import read_ranks
 from clickprep.llm.packing import attention_cost, best_fit, pack_documents
 
+RANK_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-def test_every_word_is_placed_once(spark):
+
+def test_every_token_is_placed_once(spark):
     rng = random.Random(2)
-    counts = {i: rng.choice([0, 1, 5, 30, 63, 64, 65, 200]) for i in range(300)}
-    rows = [(i, " ".join(["w"] * n), "x") for i, n in counts.items()] + [(300, None, "x")]
-    got = pack_documents(spark.createDataFrame(rows, "doc_id int, text string, position string"), lengths=(16, 32, 64)).collect()
-    words, bins = defaultdict(list), defaultdict(list)
-    for r in got:
-        words[r.doc_id].append((r.first_word, r.n_words))
-        bins[r.sequence_id, r.sequence_length].append((r.position, r.n_words))
-    assert len(words) == 301 and len({b for b, _ in bins}) == len(bins)
-    for doc, pieces in words.items():
-        at = 0
-        for first, n in sorted(pieces):
-            assert first == at
-            at += n
-        assert at == counts.get(doc, 0)
-    for (_, length), pieces in bins.items():
-        at = 0
-        for position, n in sorted(pieces):
-            assert position == at
-            at += n + 1
-        assert at <= length and (length == 16 or at > length // 2)
+    texts = {i: rng.choice([" word", "漢字", "é!"]) * rng.choice([0, 1, 5, 30, 63, 64, 65, 200]) for i in range(300)} | {300: None, 301: "漢" * 4000}
+    rows = [(i, text, "x") for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, position string")
+    tokens = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(RANK_FILE), special_tokens={})
+    for lot in (500, 1 << 23):
+        pieces, sequences = defaultdict(list), defaultdict(list)
+        for r in pack_documents(docs, RANK_FILE, lengths=(16, 32, 64), lot_tokens=lot).collect():
+            assert len(r.tokens) == r.n_tokens
+            pieces[r.doc_id].append((r.first_token, r.tokens))
+            sequences[r.sequence_id, r.sequence_length].append((r.position, r.n_tokens))
+        assert len({number for number, _ in sequences}) == len(sequences)
+        for doc, text in texts.items():
+            assert [t for _, piece in sorted(pieces[doc]) for t in piece] == tokens.encode_ordinary(text or "")
+        for (_, length), found in sequences.items():
+            at = 0
+            for position, n in sorted(found):
+                assert position == at
+                at += n + 1
+            assert at <= length and (length == 16 or at > length // 2)
 
 
 def test_wastes_little_and_costs_less_than_one_length():
@@ -40,4 +45,4 @@ def test_wastes_little_and_costs_less_than_one_length():
 
 
 def test_empty(spark):
-    assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), RANK_FILE).count() == 0

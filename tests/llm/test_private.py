@@ -50,8 +50,20 @@ def test_account_numbers_in_groups_and_cues_in_any_case():
         assert mask(text, find_private(text)) == want
 
 
+def test_secrets_are_masked_whole_and_dates_are_not():
+    # Made-up secrets and numbers.
+    for text, want in [
+        ("password: Summer24!xyz#9 and", "password: <account> and"), ("password: p@ss!w0rd99", "password: <account>"), ("Password = correcthorsebattery.", "Password = <account>."),
+        ('secret: "two words 77" next', 'secret: "<account>" next'), ("account number 1234 5678 9012 was", "account number <account> was"), ("passport no: none", "passport no: none"),
+        ("passport X1234567", "passport <account>"), ("ssn 078-05-1120.", "ssn <account>."), ("passport 2024-05-01", "passport 2024-05-01"), ("token 2023-2024", "token 2023-2024"),
+        ("the password changed yesterday", "the password changed yesterday"), ("token holders agreed", "token holders agreed"),
+    ]:
+        assert mask(text, find_private(text)) == want
+
+
 def test_long_runs_take_linear_time():
-    for text in ("1" * 300_000, "1." * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000, "1 " * 150_000):
+    for text in ("1" * 300_000, "1." * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000, "1 " * 150_000,
+                 "ssn " + "1" * 300_000 + "_", "password: " + "x" * 300_000 + "." * 1000, "password " * 30_000):
         find_private(text)
 
 

@@ -9,7 +9,7 @@ SCHEMA = "record_id long, kind string, url string, fetched_at timestamp, status
 
 
 def test_canonical_url(spark):
-    urls = ["http://WWW.a.example:80/x/?b=2&a=1&utm_source=n#top", "https://a.example/x?a=1&b=2", "https://me@a.example:443/x/?ref=q&a=1&b=2"]
+    urls = ["http://WWW.a.example:80/x/?b=2&a=1&utm_source=n#top", "https://a.example/x?a=1&b=2", "https://me@a.example:443/x/?gclid=q&a=1&b=2"]
     got = spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).distinct().collect()
     assert [r[0] for r in got] == ["a.example/x?a=1&b=2"]
 
@@ -52,3 +52,11 @@ def test_equals_brute_force(spark):
         got = {r.record_id: (r.response_id, r.outcome, r.headers, r.body) for r in resolve_revisits(records, span).collect()}
         assert got == want
     assert resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_ids(spark):
+    at = lambda minute: dt.datetime(2024, 5, 1, 0, minute)
+    rows = [(1, "response", "http://a.example/f?ref=main", at(0), 200, {}, "main", 0), (1, "response", "http://a.example/f?ref=dev", at(1), 200, {}, "dev", 0),
+            (2, "revisit", "http://a.example/f?ref=main", at(2), 304, {}, None, 0), (2, "revisit", "http://a.example/f?ref=dev", at(2), 304, {}, None, 0)]
+    got = resolve_revisits(spark.createDataFrame(rows * 2, SCHEMA)).collect()
+    assert sorted((r.record_id, r.url.split("=")[1], r.body) for r in got) == [(2, "dev", "dev")] * 2 + [(2, "main", "main")] * 2
