@@ -3,7 +3,8 @@
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing over four
 characters. Its counts live in tables, not in memory: each block of documents lists its
 distinct n-grams, joins fetch their probabilities, and the block scores its documents. The
-texts travel to their blocks compressed.
+texts travel to their blocks compressed. Trusted documents that the model has not seen set
+the thresholds: one for the whole text, one for its least likely letters.
 """
 
 from __future__ import annotations
@@ -24,10 +25,22 @@ ORDER = 4
 BLOCK_BYTES = 16 << 20
 # A task compresses this many bytes of text at a time.
 PACK_BYTES = 32 << 20
-# A document is kept up to this quantile of the perplexities of trusted documents in its
-# language, times the tolerance. A short text says little about itself, so the threshold
-# rises by the leeway over the root of its length.
-QUANTILE, TOLERANCE, LEEWAY = 0.99, 1.25, 2.0
+# A document is kept up to this quantile of the trusted documents in its language.
+QUANTILE = 0.995
+# A short text says little about itself, so this much over the root of its length is taken off its mean surprise.
+LEEWAY = 4.0
+# Few documents say little about the end of their distribution. The threshold rises by their
+# standard deviation times this over the root of their number.
+MARGIN = 8.0
+# One in so many trusted documents is held out from training.
+HELD_OUT = 4
+# Least likely letters of a text that are judged by themselves: this share of all letters, and at least so many.
+RARE_SHARE, RARE_LEAST = 0.002, 3
+
+# First bytes of letters in UTF-8: A to Z, a to z, and characters from U+00C0 on but for the
+# blocks of punctuation and symbols (E2), full-width forms (EF) and pictographs (F0 and above).
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(65, 91), *range(97, 123), *range(0xC3, 0xE2), *range(0xE3, 0xEF)]] = True
 
 # Characters of an n-gram take 16 bits each, the last one the lowest; rarer ones share codes.
 _BITS = 16
@@ -107,7 +120,15 @@ def _list_grams(block: pa.Table, trusted: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array(np.full(len(distinct), home, dtype=np.int32)), "gram": distinct, "count": total})
 
 
-_SCORES = pa.schema([("id", pa.int64()), ("lang", pa.string()), ("perplexity", pa.float64()), ("size", pa.int64())])
+_SCORES = pa.schema([("id", pa.int64()), ("lang", pa.string()), ("surprise", pa.float64()), ("rarest", pa.float64()), ("size", pa.int64())])
+
+
+def _rarest(surprise: np.ndarray) -> float:
+    """Mean surprise of the least likely letters of a text; missing ones count as certain."""
+    number = max(RARE_LEAST, int(len(surprise) * RARE_SHARE))
+    if len(surprise) > number:
+        surprise = np.partition(surprise, len(surprise) - number)[-number:]
+    return float(surprise.sum()) / number
 
 
 def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -117,11 +138,14 @@ def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
     for part in _unpack(block):
         for texts in text_slices(part.column("text")):
             found, bounds = _grams(texts.data, texts.offsets)
-            sums = np.r_[0.0, np.cumsum(chances[np.searchsorted(grams, found)])] if len(found) else np.zeros(1)
-            sizes = np.diff(bounds)
-            perplexity = np.exp(-(sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, sizes))
+            surprise = -chances[np.searchsorted(grams, found)] if len(found) else np.zeros(0)
+            sums, sizes = np.r_[0.0, np.cumsum(surprise)], np.diff(bounds)
+            mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, sizes)
+            letters = _LETTERS[texts.data[(texts.data & 0xC0) != 0x80]]
+            ends, surprise = np.r_[0, np.cumsum(letters)][bounds], surprise[letters]
+            rarest = np.array([_rarest(surprise[a:b]) for a, b in zip(ends[:-1], ends[1:])], dtype=np.float64)
             rows = part.slice(texts.first_row, len(texts))
-            scored.append(pa.RecordBatch.from_arrays([rows.column("id"), rows.column("lang"), pa.array(perplexity), pa.array(sizes.astype(np.int64))], schema=_SCORES))
+            scored.append(pa.RecordBatch.from_arrays([rows.column("id"), rows.column("lang"), pa.array(mean), pa.array(rarest), pa.array(sizes.astype(np.int64))], schema=_SCORES))
     return pa.Table.from_batches(scored, _SCORES)
 
 
@@ -156,31 +180,44 @@ def kneser_ney(grams: DataFrame, order: int = ORDER) -> DataFrame:
     return joined.select("gram", F.coalesce(seen, "p").alias("p"))
 
 
+def _limit(score: Column, held_out: Column, quantile: float, margin: float) -> Column:
+    """The ``quantile`` of the held-out trusted documents, or of all trusted ones where none is held out."""
+    def of(values: Column) -> Column:
+        return (F.percentile_approx(values, quantile, 10_000)
+                + F.stddev_pop(values) * margin / F.sqrt(F.count(values)))
+
+    return F.coalesce(of(F.when(held_out, score)), of(score))
+
+
 def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                        quantile: float = QUANTILE, tolerance: float = TOLERANCE, leeway: float = LEEWAY) -> DataFrame:
+                        quantile: float = QUANTILE, leeway: float = LEEWAY, margin: float = MARGIN) -> DataFrame:
     """Scores all documents by a model of the trusted ones and says which to keep.
 
-    ``trusted`` lists ids of documents known to be good; the model is trained on all of
-    them. A document is kept if its perplexity is at most ``tolerance`` times the
-    ``quantile`` of the trusted documents in its language; the threshold of a text with n
-    characters is higher by a factor of exp(``leeway`` / sqrt(n)). Where a language has no
-    trusted document, all are kept. Returns the id, language, ``perplexity``, ``threshold`` and ``kept`` for each
-    row. A null or empty text has a perplexity of 1; ids may repeat or be null.
+    ``trusted`` lists ids of documents known to be good. Most of them train the model; those
+    held out set two thresholds for their language, each at the ``quantile`` of their scores:
+    one for the ``perplexity``, one for ``rarest``, the mean surprise of the least likely
+    letters, which tells a fluent text with a few words that trusted ones never use. A document is
+    kept if it exceeds neither. Where a language has no trusted document, all are kept. Returns
+    the id, language, both scores, each with its threshold, and ``kept`` for each row. A null or
+    empty text has a perplexity of 1; ids may repeat or be null.
     """
     blocks = B.block_count(docs, text, BLOCK_BYTES)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     home = F.when(F.col("id").isNotNull(), B.block_of(["id"], blocks)).otherwise(B.block_of(["text"], blocks))
     packed = texts.withColumn("block", home).mapInArrow(_pack, "block int, docs binary").groupBy("block")
     good = trusted.select(F.col(doc_id).cast("long").alias("id")).where("id is not null").distinct()
-    asked = saved(packed.cogroup(good.withColumn("block", B.block_of(["id"], blocks)).groupBy("block"))
-                  .applyInArrow(_list_grams, "block int, gram long, count long"))
+    held_out = F.pmod(F.hash("id"), F.lit(HELD_OUT)) == 0
+    taught = good.where(~held_out).withColumn("block", B.block_of(["id"], blocks)).groupBy("block")
+    asked = saved(packed.cogroup(taught).applyInArrow(_list_grams, "block int, gram long, count long"))
     model = kneser_ney(asked.groupBy("gram").agg(F.sum("count").alias("count"))).select("gram", F.log("p").alias("log_p"))
     answers = asked.select("block", "gram").join(model, "gram")
-    scored = saved(packed.cogroup(answers.groupBy("block")).applyInArrow(_score, "id long, lang string, perplexity double, size long"))
-    limits = (scored.join(good, "id", "left_semi").groupBy("lang")
-              .agg((F.percentile_approx("perplexity", quantile, 10_000) * tolerance).alias("threshold")))
-    limits = limits.withColumnRenamed("lang", "of")
-    raised = F.col("threshold") * F.exp(leeway / F.sqrt(F.greatest("size", F.lit(1))))
-    return (scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("threshold", raised)
-            .select(F.col("id").alias(doc_id), F.col("lang").alias(lang), "perplexity", "threshold",
-                    F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept")))
+    scored = saved(packed.cogroup(answers.groupBy("block")).applyInArrow(_score, "id long, lang string, surprise double, rarest double, size long"))
+    allowed = leeway / F.sqrt(F.greatest("size", F.lit(1)))
+    limits = (scored.join(good, "id", "left_semi").groupBy(F.col("lang").alias("of"))
+              .agg(_limit(F.col("surprise") - allowed, held_out, quantile, margin).alias("limit"),
+                   _limit(F.col("rarest"), held_out, quantile, margin).alias("rarest_threshold")))
+    fits = (F.col("surprise") - allowed <= F.col("limit")) & (F.col("rarest") <= F.col("rarest_threshold"))
+    return (scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
+            .select(F.col("id").alias(doc_id), F.col("lang").alias(lang), F.exp("surprise").alias("perplexity"),
+                    F.exp(F.col("limit") + allowed).alias("threshold"), "rarest", "rarest_threshold",
+                    F.coalesce(fits, F.lit(True)).alias("kept")))

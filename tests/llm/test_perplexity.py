@@ -61,3 +61,17 @@ def test_held_out_documents(spark):
     assert kept[300] and kept[301] and kept[None] and kept[302]
     assert all(math.isfinite(r.perplexity) for r in got)
     assert judge_by_perplexity(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_fluent_texts_with_words_never_used_are_dropped(spark):
+    rng = random.Random(4)
+    # Invented prose; the words "quux" and "zyzzyx" stand for words that no trusted text has.
+    words = ["".join(rng.choices(["ba", "ter", "no", "li", "sum", "er"], k=rng.randint(1, 3))) for _ in range(80)]
+    prose = lambda n: rng.choices(words, k=n)
+    spoilt = [" ".join(rng.sample(text, len(text))) for text in (prose(300) + ["quux", "zyzzyx"] * 3 for _ in range(20))]
+    clean = [" ".join(prose(rng.choice([3, 100, 300, 5000]))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(clean + spoilt)], "doc_id long, text string, lang string")
+    got = judge_by_perplexity(docs, docs.where("doc_id < 200").select("doc_id")).collect()
+    assert not any(r.kept for r in got if r.doc_id >= 300)
+    assert sum(r.kept for r in got if 200 <= r.doc_id < 300) >= 98
+    assert all(r.kept == (r.perplexity <= r.threshold * (1 + 1e-9) and r.rarest <= r.rarest_threshold) for r in got)
