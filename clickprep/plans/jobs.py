@@ -20,7 +20,7 @@ from clickprep.operators import approx, eda
 from clickprep.operators.cleaning import (
     clean_events_funnel, clean_users_funnel, drop_partition_columns,
 )
-from clickprep.operators import activity, cleaning, dimensions, features, lateness, quality, sessions
+from clickprep.operators import accounts, activity, cleaning, dimensions, drift, features, lateness, pauses, quality, sessions
 from clickprep.plans import ingestion, pipelines, recommender
 from clickprep.plans.report import write_quality_report
 from clickprep.schemas import EVENT_COLUMNS, USER_COLUMNS
@@ -496,3 +496,18 @@ VALIDATED_FEATURES_SQL = features.PREPARE_FEATURES_SQL.replace(
     features.FEATURE_BASE_SQL[features.FEATURE_BASE_SQL.index("WITH l AS ("):features.FEATURE_BASE_SQL.index(")\nSELECT e.user_id") + 1],
     "WITH l AS ({products})".format(products=dimensions.BUILD_PRODUCTS_SQL),
 )
+
+
+def rebuild_sessions(spark, data_dir):
+    """All lake events with sessions made from each user's pauses."""
+    return pauses.rebuild_sessions(_lake_events(spark, data_dir))
+
+
+def linked_user_ids(spark, data_dir):
+    """Groups of user ids that share a social security number, over all snapshots."""
+    return accounts.linked_user_ids(table(spark, data_dir, "user_snapshots"))
+
+
+def monthly_drift(spark, data_dir):
+    """How far the valid events of each month differ from those of the month before."""
+    return drift.monthly_drift(cleaning.clean_events(_lake_events(spark, data_dir), AS_OF))

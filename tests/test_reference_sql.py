@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickprep.operators import activity, cleaning, dimensions, features, quality, sessions
+from clickprep.operators import activity, cleaning, dimensions, drift, features, pauses, quality, sessions
 from clickprep.plans import ingestion, jobs
 
 from .conftest import data_dir
@@ -49,6 +49,8 @@ CASES = [
     ("session_funnel_daily", jobs.session_funnel_daily, sessions.SESSION_FUNNEL_DAILY_SQL),
     ("user_activity_profile", jobs.user_activity_profile, activity.USER_ACTIVITY_PROFILE_SQL),
     ("catalog_relistings", jobs.catalog_relistings, dimensions.CATALOG_RELISTINGS_SQL),
+    ("rebuild_sessions", jobs.rebuild_sessions, pauses.REBUILD_SESSIONS_SQL),
+    ("monthly_drift", jobs.monthly_drift, drift.MONTHLY_DRIFT_SQL),
     ("validated_features", jobs.validated_features, jobs.VALIDATED_FEATURES_SQL),
 ]
 
