@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickprep.llm.components import connected_components, saved
 from clickprep.llm.words import find_words, hash_ranges, mix, text_slices, window_hashes
+from clickprep.operators.components import connected_components, saved
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm import blocks as B
-from clickprep.llm.components import saved
 from clickprep.llm.words import text_slices
+from clickprep.operators.components import saved
 
 ORDER = 4
 BLOCK_BYTES = 16 << 20

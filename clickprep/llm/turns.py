@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickprep.llm.components import saved
+from clickprep.operators.components import saved
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 REROLE, DELETE, INSERT, CUT_OFF = 2, 3, 2, 1

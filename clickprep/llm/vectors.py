@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickprep.llm.components import connected_components, saved
 from clickprep.llm.words import mix
+from clickprep.operators.components import connected_components, saved
 
 MIN_COSINE = 0.98
 # With these, a pair at a cosine of 0.98 shares a cell of at least one table with a
