@@ -21,10 +21,15 @@ _MESSAGE_TYPE = pa.schema([("target", pa.int32()), ("sender", pa.int32()),
                            ("hashes", pa.binary()), ("details", pa.binary())])
 
 
-def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
-    """Blocks for all of ``docs``: one per ``block_bytes`` of text, at least one per shuffle partition."""
+def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES, least_bytes: int = 0) -> int:
+    """Blocks for all of ``docs``: one per ``block_bytes`` of text, at least one per shuffle partition.
+
+    With ``least_bytes``, blocks smaller than that are not made just to fill all partitions.
+    """
     total = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if least_bytes:
+        partitions = max(1, min(partitions, total // least_bytes))
     return max(partitions, -(-total // block_bytes))
 
 

@@ -23,6 +23,8 @@ from clickprep.operators.components import saved
 
 ORDER = 4
 BLOCK_BYTES = 16 << 20
+# Every block lists its distinct n-grams, so many small blocks would list the same ones again and again.
+LEAST_BLOCK_BYTES = 4 << 20
 # A task compresses this many bytes of text at a time.
 PACK_BYTES = 32 << 20
 # A document is kept up to this quantile of the trusted documents in its language.
@@ -201,7 +203,7 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_
     the id, language, both scores, each with its threshold, and ``kept`` for each row. A null or
     empty text has a perplexity of 1; ids may repeat or be null.
     """
-    blocks = B.block_count(docs, text, BLOCK_BYTES)
+    blocks = B.block_count(docs, text, BLOCK_BYTES, LEAST_BLOCK_BYTES)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     home = F.when(F.col("id").isNotNull(), B.block_of(["id"], blocks)).otherwise(B.block_of(["text"], blocks))
     packed = texts.withColumn("block", home).mapInArrow(_pack, "block int, docs binary").groupBy("block")
