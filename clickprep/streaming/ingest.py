@@ -16,7 +16,8 @@ itself, which makes the output identical for any batching and across restarts:
   arrival times (one value per delivered file group, bounded by the trigger size);
 * repeats are removed against the rows kept earlier for the days of the batch's own new
   rows, as equal rows fall on one day. Nothing is carried along: what a batch writes
-  depends on its own rows alone.
+  depends on its own rows alone. New and kept rows meet in one grouping, so neither is
+  ever sent whole to the driver or to every executor.
 
 Every write is keyed by the batch id (overwrite of that batch's folders), so a batch
 replayed after a failure replaces its own output instead of duplicating it.
@@ -55,6 +56,20 @@ def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet", files_
     return reader.schema(RAW_EVENT_SCHEMA).format(fmt).load(landing)
 
 
+def new_events(passing: DataFrame, kept: DataFrame | None) -> DataFrame:
+    """The distinct events of ``passing`` that ``kept`` lacks, nulls equal, with the file that first delivered each.
+
+    Both sides are grouped together by the event columns, so the work is spread over the
+    executors however many rows are kept.
+    """
+    first = F.struct(F.unix_micros("arrived_at").alias("arrived"), "source_file").alias("_first")
+    rows = passing.select(*EVENT_COLUMNS, first, F.lit(False).alias("_kept"))
+    if kept is not None:
+        rows = rows.unionByName(kept.select(*EVENT_COLUMNS, F.lit(True).alias("_kept")), allowMissingColumns=True)
+    return (rows.groupBy(*EVENT_COLUMNS).agg(F.min("_first")["source_file"].alias("source_file"), F.max("_kept").alias("_kept"))
+            .filter(~F.col("_kept")).drop("_kept"))
+
+
 class EventBatchWriter:
     """``foreachBatch`` handler doing the cleaning, lateness, de-duplication and writes.
 
@@ -92,12 +107,12 @@ class EventBatchWriter:
             return None
         return spark.read.parquet(root).filter(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
 
-    def _kept_before(self, fresh: DataFrame, batch_id: int) -> DataFrame | None:
-        """The rows that earlier batches kept for the days of ``fresh``."""
-        spark = fresh.sparkSession
+    def _kept_before(self, passing: DataFrame, batch_id: int) -> DataFrame | None:
+        """The rows that earlier batches kept for the days of ``passing``."""
+        spark = passing.sparkSession
         held = set(day_list(spark, self.events_dir)) if batch_id else set()
         # One value for each day among the new rows.
-        days = {tuple(r) for r in fresh.select(F.year("event_time"), F.month("event_time"), F.dayofmonth("event_time")).distinct().collect()} if held else set()
+        days = {tuple(r) for r in passing.select(F.year("event_time"), F.month("event_time"), F.dayofmonth("event_time")).distinct().collect()} if held else set()
         paths = [f"{self.events_dir}/year={y}/month={m:02d}/day={d:02d}" for y, m, d in sorted(held & days)]
         if not paths:
             return None
@@ -135,12 +150,8 @@ class EventBatchWriter:
         late = F.unix_micros("event_time") < F.col("_prior") - F.lit(self.lateness_us)
         lines = lines.withColumn("_reason", F.coalesce(F.col("_reason"), F.when(late, F.lit("late"))))
         c = {r["_reason"]: r["count"] for r in lines.groupBy("_reason").count().collect()}
-        first = F.min(F.struct(F.unix_micros("arrived_at").alias("arrived"), "source_file"))["source_file"].alias("source_file")
-        fresh = lines.filter(F.col("_reason").isNull()).groupBy(*EVENT_COLUMNS).agg(first)
-        kept = self._kept_before(fresh, batch_id)
-        if kept is not None:
-            fresh = fresh.join(kept, [fresh[c].eqNullSafe(kept[c]) for c in EVENT_COLUMNS], "left_anti")
-        fresh = fresh.persist()
+        passing = lines.filter(F.col("_reason").isNull())
+        fresh = new_events(passing, self._kept_before(passing, batch_id)).persist()
         try:
             dated = fresh.withColumns({
                 "year": F.year("event_time").cast("string"),

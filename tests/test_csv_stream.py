@@ -60,3 +60,14 @@ def test_a_file_without_prices_fails(spark):
     deliver(f"{run}/landing", "a.csv", 1_700_000_000, ["2024-01-01 10:00:00 UTC"], columns=["cost" if c == "price" else c for c in EVENT_COLUMNS])
     with pytest.raises(StreamingQueryException):
         ingest_all(spark, run)
+
+
+def test_repeats_of_kept_events_are_found_without_a_join(spark, capsys):
+    columns = "event_time timestamp, event_type string, product_id string, category_id string, category_code string, brand string, price double, user_id bigint, user_session string"
+    event = (dt.datetime(2024, 1, 1, 10), "click", "prod_1", None, None, None, 5.0, 7, "s1")
+    other = (*event[:7], None, "s2")
+    lines = [(*event, "b.csv", dt.datetime(2024, 1, 2)), (*other, "c.csv", dt.datetime(2024, 1, 3)), (*other, "d.csv", dt.datetime(2024, 1, 2))]
+    found = ingest.new_events(spark.createDataFrame(lines, columns + ", source_file string, arrived_at timestamp"), spark.createDataFrame([event], columns))
+    assert [(r.user_session, r.source_file) for r in found.collect()] == [("s2", "d.csv")]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
