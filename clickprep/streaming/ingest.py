@@ -153,15 +153,6 @@ class EventBatchWriter:
         passing = lines.filter(F.col("_reason").isNull())
         fresh = new_events(passing, self._kept_before(passing, batch_id)).persist()
         try:
-            dated = fresh.withColumns({
-                "year": F.year("event_time").cast("string"),
-                "month": F.lpad(F.month("event_time").cast("string"), 2, "0"),
-                "day": F.lpad(F.dayofmonth("event_time").cast("string"), 2, "0"),
-                "batch": F.lit(batch_id),
-            })
-            (dated.hint("rebalance", *DATE_PART_COLUMNS)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
             kept_n = fresh.count()
             funnel = [*[(reason, c.get(reason, 0)) for reason in ("price", "time", "late")],
                       ("duplicate", c.get(None, 0) - kept_n), ("kept", kept_n)]
@@ -172,6 +163,16 @@ class EventBatchWriter:
              .filter(F.col("event_type").isNotNull())
              .groupBy("window_start", "event_type").agg(F.count("*").alias("events"))
              .write.mode("overwrite").parquet(self._batch_dir("hourly", batch_id)))
+            # Last of the uses of ``fresh``: a write to the folder that it reads drops it from the cache.
+            dated = fresh.withColumns({
+                "year": F.year("event_time").cast("string"),
+                "month": F.lpad(F.month("event_time").cast("string"), 2, "0"),
+                "day": F.lpad(F.dayofmonth("event_time").cast("string"), 2, "0"),
+                "batch": F.lit(batch_id),
+            })
+            (dated.hint("rebalance", *DATE_PART_COLUMNS)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
 
             # The state carried to the next batch.
             if groups:
