@@ -42,14 +42,19 @@ from clickprep.sources.raw import parse_raw_events
 STREAM_REASONS = ("price", "time", "late", "duplicate", "kept")
 
 
-def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet", files_per_batch: int = 64) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, fmt: str = "parquet", files_per_batch: int = 64,
+                 bytes_per_batch: int | None = None) -> DataFrame:
     """New delivered files in ``landing`` as a stream, oldest first, with the raw schema.
 
+    ``bytes_per_batch`` bounds a micro-batch by the size of its files instead of their number,
+    so that many small deliveries share one and few large ones don't.
+
     CSV files hold the event columns in an order of their own, named by their headers; one
     without a price or a time column makes the stream fail. Their name and modification time
     stand for ``source_file`` and ``arrived_at``.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("latestFirst", False)
+    bound = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {"maxFilesPerTrigger": files_per_batch}
+    reader = spark.readStream.options(**bound).option("latestFirst", False)
     if fmt == "csv":
         optional = [c for c in EVENT_COLUMNS if c not in ("price", "event_time")]
         return read_headed_csv(spark, landing, EVENT_COLUMNS, optional, reader, width=len(EVENT_COLUMNS))
@@ -190,13 +195,14 @@ class EventBatchWriter:
 def start_event_ingestion(spark: SparkSession, landing: str, output: str, checkpoint: str, as_of,
                           lateness: _dt.timedelta = _dt.timedelta(hours=24), fmt: str = "parquet",
                           files_per_batch: int = 64, available_now: bool = True,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          processing_time: str | None = None, bytes_per_batch: int | None = None) -> StreamingQuery:
     """Starts the incremental ingestion of ``landing`` into ``output``.
 
     With ``available_now`` the stream processes every file present, then stops;
-    otherwise it polls on ``processing_time``.
+    otherwise it polls on ``processing_time``. A micro-batch takes ``files_per_batch`` files,
+    or ``bytes_per_batch`` bytes of files when given.
     """
-    writer = (read_landing(spark, landing, fmt, files_per_batch).writeStream
+    writer = (read_landing(spark, landing, fmt, files_per_batch, bytes_per_batch).writeStream
               .foreachBatch(EventBatchWriter(output, as_of, lateness))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

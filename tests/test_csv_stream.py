@@ -71,3 +71,13 @@ def test_repeats_of_kept_events_are_found_without_a_join(spark, capsys):
     assert [(r.user_session, r.source_file) for r in found.collect()] == [("s2", "d.csv")]
     found.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_small_deliveries_share_a_batch_by_their_size(spark):
+    run = new_run_dir(spark, "csv_stream_small")
+    os.makedirs(f"{run}/landing")
+    for i in range(70):
+        deliver(f"{run}/landing", f"{i:02d}.csv", 1_700_000_000 + i, [f"2024-01-01 10:00:{i % 60:02d} UTC"])
+    ingest.start_event_ingestion(spark, f"{run}/landing", f"{run}/out", f"{run}/progress", dt.datetime(2024, 6, 1), fmt="csv", bytes_per_batch=1 << 20).awaitTermination()
+    assert [d for d in os.listdir(f"{run}/out/_state") if d.startswith("batch=")] == ["batch=0"]
+    assert {r.reason: r.rows for r in ingest.stream_funnel(spark, f"{run}/out").collect()} == {"price": 0, "time": 0, "late": 0, "duplicate": 10, "kept": 60}
