@@ -81,3 +81,18 @@ def test_small_deliveries_share_a_batch_by_their_size(spark):
     ingest.start_event_ingestion(spark, f"{run}/landing", f"{run}/out", f"{run}/progress", dt.datetime(2024, 6, 1), fmt="csv", bytes_per_batch=1 << 20).awaitTermination()
     assert [d for d in os.listdir(f"{run}/out/_state") if d.startswith("batch=")] == ["batch=0"]
     assert {r.reason: r.rows for r in ingest.stream_funnel(spark, f"{run}/out").collect()} == {"price": 0, "time": 0, "late": 0, "duplicate": 10, "kept": 60}
+
+
+def two_deliveries(spark, job: str) -> str:
+    """The output after a delivery and a later one that repeats an event and adds another to its hour."""
+    run = new_run_dir(spark, job)
+    os.makedirs(f"{run}/landing")
+    for i, times in enumerate((["2024-01-01 10:00:00 UTC", "2024-01-01 11:00:00 UTC"], ["2024-01-01 10:00:00 UTC", "2024-01-01 10:30:00 UTC"])):
+        deliver(f"{run}/landing", f"{i}.csv", 1_700_000_000 + i, times)
+        ingest_all(spark, run)
+    return f"{run}/out"
+
+
+def test_hours_count_a_repeated_event_once(spark):
+    counts = ingest.stream_hourly_event_types(spark, two_deliveries(spark, "csv_stream_hours")).collect()
+    assert sorted((r.window_start.hour, r.event_type, r.events) for r in counts) == [(10, "click", 2), (11, "click", 1)]
