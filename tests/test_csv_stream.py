@@ -96,3 +96,7 @@ def two_deliveries(spark, job: str) -> str:
 def test_hours_count_a_repeated_event_once(spark):
     counts = ingest.stream_hourly_event_types(spark, two_deliveries(spark, "csv_stream_hours")).collect()
     assert sorted((r.window_start.hour, r.event_type, r.events) for r in counts) == [(10, "click", 2), (11, "click", 1)]
+
+
+def test_a_later_delivery_adds_to_a_day_already_written(spark):
+    assert [tuple(r) for r in ingest.stream_day_counts(spark, two_deliveries(spark, "csv_stream_days")).collect()] == [(2024, 1, 1, 3)]
