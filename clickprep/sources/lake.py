@@ -85,21 +85,23 @@ def _write_days(df: DataFrame, root: str, mode: str, dynamic: bool = False) -> N
     w.partitionBy(*DAY).parquet(root)
 
 
-def day_list(spark: SparkSession, root: str) -> list[tuple[int, int, int]]:
+def day_list(spark: SparkSession, root: str, part: str | None = None) -> list[tuple[int, int, int]]:
     """The ``(year, month, day)`` folders of the lake, from a directory listing.
 
+    With ``part``, only those of days that hold a folder of this name.
+
     Only folder names are read (one entry per day held, like Spark's own partition
     discovery), so the cost does not grow with the files inside each day.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/year=*/month=*/day=*")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/year=*/month=*/day=*{f'/{part}' if part else ''}")
     statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
     days = set()
     for st in statuses:
         if not st.isDirectory():
             continue
-        path = st.getPath()
+        path = st.getPath().getParent() if part else st.getPath()
         d, m, y = path.getName(), path.getParent().getName(), path.getParent().getParent().getName()
         days.add((int(y.split("=", 1)[1]), int(m.split("=", 1)[1]), int(d.split("=", 1)[1])))
     return sorted(days)

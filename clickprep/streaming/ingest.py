@@ -26,6 +26,7 @@ replayed after a failure replaces its own output instead of duplicating it.
 from __future__ import annotations
 
 import datetime as _dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,17 +113,23 @@ class EventBatchWriter:
             return None
         return spark.read.parquet(root).filter(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
 
-    def _kept_before(self, passing: DataFrame, batch_id: int) -> DataFrame | None:
-        """The rows that earlier batches kept for the days of ``passing``."""
-        spark = passing.sparkSession
+    def _day_dir(self, year: int, month: int, day: int) -> str:
+        return f"{self.events_dir}/year={year}/month={month:02d}/day={day:02d}"
+
+    def _kept_before(self, spark: SparkSession, days: set[tuple[int, int, int]], batch_id: int) -> DataFrame | None:
+        """The rows that earlier batches kept for ``days``."""
         held = set(day_list(spark, self.events_dir)) if batch_id else set()
-        # One value for each day among the new rows.
-        days = {tuple(r) for r in passing.select(F.year("event_time"), F.month("event_time"), F.dayofmonth("event_time")).distinct().collect()} if held else set()
-        paths = [f"{self.events_dir}/year={y}/month={m:02d}/day={d:02d}" for y, m, d in sorted(held & days)]
+        paths = [self._day_dir(*day) for day in sorted(held & days)]
         if not paths:
             return None
         return spark.read.option("basePath", self.events_dir).parquet(*paths).where(F.col("batch") < batch_id).select(*EVENT_COLUMNS)
 
+    def _written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Time and type of the events that this batch has written."""
+        schema, part = "event_time timestamp, event_type string", f"batch={batch_id}"
+        paths = [f"{self._day_dir(*day)}/{part}" for day in day_list(spark, self.events_dir, part)]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         reason = first_failed_rule(ingestion_rules(self.as_of))
@@ -154,42 +161,46 @@ class EventBatchWriter:
         lines = parsed.join(F.broadcast(bound_rows), F.unix_micros("arrived_at") == F.col("_arrived"), "left")
         late = F.unix_micros("event_time") < F.col("_prior") - F.lit(self.lateness_us)
         lines = lines.withColumn("_reason", F.coalesce(F.col("_reason"), F.when(late, F.lit("late"))))
-        c = {r["_reason"]: r["count"] for r in lines.groupBy("_reason").count().collect()}
-        passing = lines.filter(F.col("_reason").isNull())
-        fresh = new_events(passing, self._kept_before(passing, batch_id)).persist()
-        try:
-            kept_n = fresh.count()
-            funnel = [*[(reason, c.get(reason, 0)) for reason in ("price", "time", "late")],
-                      ("duplicate", c.get(None, 0) - kept_n), ("kept", kept_n)]
-            (spark.createDataFrame(funnel, "reason string, rows bigint").coalesce(1)
-             .write.mode("overwrite").parquet(self._batch_dir("funnel", batch_id)))
-            (fresh.select(F.date_trunc("hour", "event_time").alias("window_start"),
-                          F.lower(strip_unicode("event_type")).alias("event_type"))
-             .filter(F.col("event_type").isNotNull())
-             .groupBy("window_start", "event_type").agg(F.count("*").alias("events"))
-             .write.mode("overwrite").parquet(self._batch_dir("hourly", batch_id)))
-            # Last of the uses of ``fresh``: a write to the folder that it reads drops it from the cache.
-            dated = fresh.withColumns({
-                "year": F.year("event_time").cast("string"),
-                "month": F.lpad(F.month("event_time").cast("string"), 2, "0"),
-                "day": F.lpad(F.dayofmonth("event_time").cast("string"), 2, "0"),
-                "batch": F.lit(batch_id),
-            })
-            (dated.hint("rebalance", *DATE_PART_COLUMNS)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
-
-            # The state carried to the next batch.
-            if groups:
-                last = max(groups)
-                older = [v for k, v in groups.items() if k < last] + ([before] if before is not None else [])
-                state = (last, groups[last], max(older) if older else None)
-            else:
-                state = (prev["last_arrived"], prev["max_at_last"], before) if prev is not None else (None, None, None)
-            (spark.createDataFrame([state], "last_arrived bigint, max_at_last bigint, max_before bigint")
-             .coalesce(1).write.mode("overwrite").parquet(self._batch_dir("state", batch_id)))
-        finally:
-            fresh.unpersist()
+        # One row for each reason, and for each day among the passing lines.
+        counts, days = Counter(), set()
+        passes = F.col("_reason").isNull()
+        for reason, *day, n in lines.groupBy("_reason", *[F.when(passes, part("event_time")) for part in (F.year, F.month, F.dayofmonth)]).count().collect():
+            counts[reason] += n
+            if reason is None:
+                days.add(tuple(day))
+
+        dated = new_events(lines.filter(passes), self._kept_before(spark, days, batch_id)).withColumns({
+            "year": F.year("event_time").cast("string"),
+            "month": F.lpad(F.month("event_time").cast("string"), 2, "0"),
+            "day": F.lpad(F.dayofmonth("event_time").cast("string"), 2, "0"),
+            "batch": F.lit(batch_id),
+        })
+        (dated.hint("rebalance", *DATE_PART_COLUMNS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*DATE_PART_COLUMNS, "batch").parquet(self.events_dir))
+
+        # The new events are counted where they were written, so they are found only once.
+        written = self._written(spark, batch_id)
+        kept_n = written.count()
+        funnel = [*[(reason, counts[reason]) for reason in ("price", "time", "late")],
+                  ("duplicate", counts[None] - kept_n), ("kept", kept_n)]
+        (spark.createDataFrame(funnel, "reason string, rows bigint").coalesce(1)
+         .write.mode("overwrite").parquet(self._batch_dir("funnel", batch_id)))
+        (written.select(F.date_trunc("hour", "event_time").alias("window_start"),
+                        F.lower(strip_unicode("event_type")).alias("event_type"))
+         .filter(F.col("event_type").isNotNull())
+         .groupBy("window_start", "event_type").agg(F.count("*").alias("events"))
+         .write.mode("overwrite").parquet(self._batch_dir("hourly", batch_id)))
+
+        # The state carried to the next batch.
+        if groups:
+            last = max(groups)
+            older = [v for k, v in groups.items() if k < last] + ([before] if before is not None else [])
+            state = (last, groups[last], max(older) if older else None)
+        else:
+            state = (prev["last_arrived"], prev["max_at_last"], before) if prev is not None else (None, None, None)
+        (spark.createDataFrame([state], "last_arrived bigint, max_at_last bigint, max_before bigint")
+         .coalesce(1).write.mode("overwrite").parquet(self._batch_dir("state", batch_id)))
 
 
 def start_event_ingestion(spark: SparkSession, landing: str, output: str, checkpoint: str, as_of,

@@ -100,3 +100,21 @@ def test_hours_count_a_repeated_event_once(spark):
 
 def test_a_later_delivery_adds_to_a_day_already_written(spark):
     assert [tuple(r) for r in ingest.stream_day_counts(spark, two_deliveries(spark, "csv_stream_days")).collect()] == [(2024, 1, 1, 3)]
+
+
+def test_a_small_batch_takes_few_tasks_however_many_partitions_are_set(spark):
+    run = new_run_dir(spark, "csv_stream_tasks")
+    os.makedirs(f"{run}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        for i in range(2):
+            deliver(f"{run}/landing", f"{i}.csv", 1_700_000_000 + i, ["2024-01-01 10:00:00 UTC", f"2024-01-01 11:00:0{i} UTC"])
+            query = ingest.start_event_ingestion(spark, f"{run}/landing", f"{run}/out", f"{run}/progress", dt.datetime(2024, 6, 1), fmt="csv")
+            query.awaitTermination()
+            tracker = spark.sparkContext.statusTracker()
+            stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+            assert 0 < max(s.numCompletedTasks for s in stages if s) < 60
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.reason: r.rows for r in ingest.stream_funnel(spark, f"{run}/out").collect()} == {"price": 0, "time": 0, "late": 0, "duplicate": 1, "kept": 3}
