@@ -118,3 +118,15 @@ def test_a_small_batch_takes_few_tasks_however_many_partitions_are_set(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert {r.reason: r.rows for r in ingest.stream_funnel(spark, f"{run}/out").collect()} == {"price": 0, "time": 0, "late": 0, "duplicate": 1, "kept": 3}
+
+
+def test_a_batch_that_runs_again_replaces_its_own_rows(spark):
+    run = new_run_dir(spark, "csv_stream_again")
+    columns = ", ".join(f"{c} string" for c in EVENT_COLUMNS) + ", source_file string, arrived_at timestamp"
+    writer = ingest.EventBatchWriter(f"{run}/out", dt.datetime(2024, 6, 1), dt.timedelta(hours=24))
+    for number, hours in ((0, (10, 11)), (1, (10, 12)), (1, (10, 12))):
+        lines = [(f"2024-01-01 {h}:00:00", "click", "prod_1", "c1", "a.b", "acme", "5.00", "7", "s1", f"{number}.csv", dt.datetime(2024, 1, 2 + number)) for h in hours]
+        writer(spark.createDataFrame(lines, columns), number)
+    assert [tuple(r) for r in ingest.stream_day_counts(spark, f"{run}/out").collect()] == [(2024, 1, 1, 3)]
+    assert sorted((r.window_start.hour, r.events) for r in ingest.stream_hourly_event_types(spark, f"{run}/out").collect()) == [(10, 1), (11, 1), (12, 1)]
+    assert {r.reason: r.rows for r in ingest.stream_funnel(spark, f"{run}/out").collect()} == {"price": 0, "time": 0, "late": 0, "duplicate": 1, "kept": 3}
